@@ -21,7 +21,7 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -65,7 +65,17 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(t):
-    return tuple((0, "") if v is None else (1, repr(v)) if not isinstance(v, (int, float)) else (1, f"{float(v):+.6e}") for v in t)
+    out = []
+    for v in t:
+        if v is None:
+            out.append((0, 0, ""))
+        elif isinstance(v, bool):
+            out.append((1, int(v), ""))
+        elif isinstance(v, (int, float)):
+            out.append((1, v, ""))
+        else:
+            out.append((2, 0, repr(v)))
+    return tuple(out)
 
 
 def _close(a, b) -> bool:

@@ -43,4 +43,5 @@ def fixed_point_text(text: Column, places: int) -> Column:
 
 def epoch_ms_text(ms: Column, pattern: str = "yyyy/MM/dd HH:mm:ss") -> Column:
     """Epoch milliseconds as UTC wall time; sub-second digits are dropped."""
-    return F.date_format(F.timestamp_millis(ms), pattern)
+    from tidemark.functions.timecols import millis_to_timestamp
+    return F.date_format(millis_to_timestamp(ms), pattern)
