@@ -141,3 +141,32 @@ def rate_chunk_seconds(df: DataFrame, ts: str, rows_per_chunk: int = 2_000_000,
         return min_seconds
     span_s = max(1.0, (stats["hi"] - stats["lo"]) / 1e6)
     return max(min_seconds, span_s * rows_per_chunk / stats["n"])
+
+
+def running_tail(df: DataFrame, key: Sequence[str], order: Sequence[str], chunk: Column,
+                 value: Column, n: int, name: str) -> DataFrame:
+    """The last ``n`` values of each key up to and including each row, oldest first.
+
+    Chunked like ``running``: each chunk hands on its own last ``n - 1``
+    values; a row combines the tails of the ``n - 1`` preceding chunks (every
+    chunk holds at least one row, so they cover the ``n - 1`` values before
+    the chunk) with the values of its own chunk. Every list is bounded by n.
+    """
+    keep = n - 1
+    d = df.withColumns({"_tc": chunk, "_tv": value, "_to": F.struct(*[F.col(c) for c in order])})
+    in_chunk = Window.partitionBy(*key, "_tc").orderBy(*order)
+    d = d.withColumn("_tw", F.collect_list("_tv").over(in_chunk.rowsBetween(-keep, 0)))
+    if keep == 0:
+        return d.withColumn(name, F.col("_tw")).drop("_tc", "_tv", "_to", "_tw")
+    from_end = Window.partitionBy(*key, "_tc").orderBy(*[F.col(c).desc() for c in order])
+    tails = (d.withColumn("_tr", F.row_number().over(from_end)).filter(F.col("_tr") <= keep)
+             .groupBy(*key, "_tc").agg(F.array_sort(F.collect_list(F.struct("_to", "_tv"))).alias("_tl"))
+             .withColumn("_tl", F.transform("_tl", lambda x: x["_tv"])))
+    over_chunks = Window.partitionBy(*key).orderBy("_tc").rowsBetween(-keep, -1)
+    prefix = tails.select(*key, "_tc", F.flatten(F.collect_list("_tl").over(over_chunks)).alias("_tp"))
+    joined = d.join(prefix, on=[*key, "_tc"], how="inner")
+    combined = F.concat(F.coalesce(F.col("_tp"), F.array().cast(
+        "array<" + d.schema["_tv"].dataType.simpleString() + ">")), F.col("_tw"))
+    out = joined.withColumn(name, F.slice(combined, F.greatest(F.size(combined) - F.lit(n) + 1, F.lit(1)),
+                                          F.lit(n)))
+    return out.drop("_tc", "_tv", "_to", "_tw", "_tp")

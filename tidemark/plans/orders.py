@@ -223,3 +223,21 @@ def orders_to_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue messages after publishing every non-null payload."""
     return read_topic(spark, base_dir, "orders", ["msg_id", "topic", "payload"]).filter(
         F.col("payload").isNotNull()).select(F.col("payload").alias("body"))
+
+
+def province_hourly_totals(spark: SparkSession, base_dir: str, delay_s: int = 600) -> DataFrame:
+    """Order count and exact money per province and hour of producer time.
+
+    Arrival order is msg_id; an order is dropped once the watermark (greatest
+    earlier producer time minus the delay) has closed its hour window.
+    """
+    from tidemark.operators import windows
+    hour = 3600 * 1_000_000
+    o = orders(spark, base_dir).select("msg_id", "kafka_ts", "province_code", "money")
+    assigned = windows.tumbling(o, "kafka_ts", hour, end=None)
+    kept = windows.drop_closed(assigned, ["msg_id"], o.select("msg_id", "kafka_ts"), "kafka_ts",
+                               delay_s * 1_000_000, hour)
+    return kept.groupBy("province_code", "window_start").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum(exact_money(F.col("money"))), F.lit(0).cast("decimal(38,6)")).cast("double")
+        .alias("money_total"))

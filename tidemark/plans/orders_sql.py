@@ -124,3 +124,32 @@ SELECT msg_id, province_code,
   CAST(coalesce(sum(CAST(money AS DECIMAL(38,6))) OVER (PARTITION BY province_code ORDER BY msg_id
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS DOUBLE) AS total
 FROM orders"""
+
+FOLDED_PROVINCE_STATE_SQL = f"""WITH RECURSIVE {parsed_orders_cte()},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY province_code ORDER BY msg_id) AS rn FROM orders),
+fold(key_province, rn, msg_id, province_code, city_code, user_id, money) AS (
+  SELECT province_code, rn, msg_id, province_code, city_code, user_id,
+         CAST(money AS DECIMAL(38,6)) FROM numbered WHERE rn = 1
+  UNION ALL
+  SELECT f.key_province, v.rn, v.msg_id,
+         CASE WHEN f.city_code = v.city_code THEN f.province_code ELSE 0 END,
+         CASE WHEN f.city_code = v.city_code THEN f.city_code ELSE 0 END,
+         NULL,
+         CASE WHEN f.city_code = v.city_code
+              THEN coalesce(f.money, 0) + coalesce(CAST(v.money AS DECIMAL(38,6)), 0) END
+  FROM fold f JOIN numbered v ON v.province_code = f.key_province AND v.rn = f.rn + 1)
+SELECT msg_id, key_province, province_code, city_code, user_id, CAST(money AS DOUBLE) AS money FROM fold"""
+
+PROVINCE_HOURLY_TOTALS_SQL = f"""WITH {parsed_orders_cte()},
+wm AS (
+  SELECT *, epoch_us(kafka_ts) AS ts_us,
+         max(epoch_us(kafka_ts)) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - 600000000 AS wm_us
+  FROM orders),
+kept AS (
+  SELECT *, ts_us - ((ts_us % 3600000000) + 3600000000) % 3600000000 AS ws FROM wm)
+SELECT province_code, make_timestamp(ws) AS window_start, count(*) AS order_count,
+       CAST(coalesce(sum(CAST(money AS DECIMAL(38,6))), 0) AS DOUBLE) AS money_total
+FROM kept WHERE wm_us IS NULL OR wm_us < ws + 3600000000 - 1000
+GROUP BY province_code, ws"""
