@@ -33,7 +33,7 @@ def _norm_value(v):
     if isinstance(v, np.datetime64):
         return _norm_value(pd.Timestamp(v))
     if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
-        return v.isoformat()
+        return pd.Timestamp(v.year, v.month, v.day).value // 1000
     if hasattr(v, "hour") and hasattr(v, "year"):
         return _norm_value(pd.Timestamp(v))
     if isinstance(v, (list, tuple, np.ndarray)):

@@ -68,3 +68,48 @@ SELECT msg_id,
   CASE WHEN regexp_full_match(lat, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
        THEN CAST(round(CAST(lat AS DECIMAL(38,18)), 6) AS DECIMAL(38,6))::VARCHAR END AS lat_text
 FROM pos"""
+
+_POSITIONS_CTE = """
+rec AS (
+  SELECT msg_id, any_value(payload) AS payload FROM vehicle_positions GROUP BY msg_id),
+pos AS (
+  SELECT msg_id, json_extract_string(payload, '$.user') AS "user",
+         CASE WHEN regexp_full_match(json_extract_string(payload, '$.timestamp'), '-?[0-9]+')
+              THEN try_cast(json_extract_string(payload, '$.timestamp') AS BIGINT) END AS ts,
+         json_extract_string(payload, '$.lng') AS lng, json_extract_string(payload, '$.lat') AS lat
+  FROM rec WHERE coalesce(ltrim(payload) LIKE '{%' AND json_valid(payload), false))"""
+
+GEOCODED_POSITIONS_SQL = f"""WITH {_POSITIONS_CTE},
+latest AS (
+  SELECT * FROM geocoder_replies QUALIFY row_number() OVER (PARTITION BY lng, lat ORDER BY reply_id DESC) = 1),
+j AS (
+  SELECT p.*, r.reply_id, r.http_status, r.latency_ms, r.body,
+         coalesce(ltrim(r.body) LIKE '{{%' AND json_valid(r.body), false) AS is_obj
+  FROM pos p LEFT JOIN latest r ON r.lng = p.lng AND r.lat = p.lat),
+f AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.status') END AS st,
+    CASE WHEN is_obj AND json_type(body, '$.regeocode') = 'OBJECT'
+              AND json_type(body, '$.regeocode.formatted_address') = 'VARCHAR'
+              AND length(json_extract_string(body, '$.regeocode.formatted_address')) > 0
+         THEN json_extract_string(body, '$.regeocode.formatted_address') END AS fa
+  FROM j),
+s AS (
+  SELECT *, CASE WHEN reply_id IS NULL OR latency_ms > 3000 THEN 'timeout'
+                 WHEN http_status <> 200 THEN 'http_error'
+                 WHEN st IS NULL OR st <> '1' THEN 'service_error'
+                 WHEN fa IS NULL THEN 'empty' ELSE 'ok' END AS status
+  FROM f)
+SELECT msg_id, "user", ts, lng, lat, CASE WHEN status = 'ok' THEN fa ELSE '没找到' END AS address, status
+FROM s"""
+
+TRIPS_SQL = f"""WITH {_POSITIONS_CTE},
+ordered AS (
+  SELECT *, lag(ts) OVER (PARTITION BY "user" ORDER BY ts, msg_id) AS prev FROM pos
+  WHERE "user" IS NOT NULL AND ts IS NOT NULL),
+trips AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 600 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY "user" ORDER BY ts, msg_id) AS trip FROM ordered)
+SELECT "user", make_timestamp(min(ts) * 1000000) AS session_start,
+       make_timestamp((max(ts) + 600) * 1000000) AS session_end, count(*) AS positions
+FROM trips GROUP BY "user", trip"""
