@@ -286,3 +286,10 @@ def format_time(spark: SparkSession, base_dir: str) -> DataFrame:
     text = epoch_ms_text(F.col("ts_ms"))
     return w.select("line_id", "word", text.alias("ts_text"),
                     F.concat_ws("_", F.col("word"), text).alias("joined"))
+
+
+def word_session_counts(spark: SparkSession, base_dir: str, gap_s: float = 5.0) -> DataFrame:
+    """Rows per word in event-time sessions closed by a 5 s gap, as a watermarked stream emits them."""
+    from tidemark.operators.sessions import watermark_sessions
+    w = words(spark, base_dir).select("line_id", "arrived_at", "word", "ts")
+    return watermark_sessions(w, "word", ARRIVAL, "ts", int(gap_s * SECOND), 0, _chunk_seconds(w))
