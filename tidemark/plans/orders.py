@@ -165,13 +165,18 @@ def orders_to_clickhouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_rows(orders(spark, base_dir))
 
 
-def index_documents(o: DataFrame) -> DataFrame:
-    """Search documents: the four order fields, all as text."""
-    return o.select(
+def index_document_columns() -> list:
+    """The four order fields as document text; a null reads ``null``."""
+    return [
         F.col("province_code").cast("string").alias("province_code"),
         F.col("city_code").cast("string").alias("city_code"),
         F.coalesce(F.col("user_id"), F.lit("null")).alias("user_id"),
-        double_text(F.col("money"), "null").alias("money"))
+        double_text(F.col("money"), "null").alias("money")]
+
+
+def index_documents(o: DataFrame) -> DataFrame:
+    """Search documents: the four order fields, all as text."""
+    return o.select(*index_document_columns())
 
 
 def orders_to_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
