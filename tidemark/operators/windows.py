@@ -117,3 +117,36 @@ def count_windows(df: DataFrame, key: Sequence[str], order: Sequence[str], n: in
         F.max_by("line_id", ordered).alias("last_line_id"),
         F.count(F.lit(1)).alias("row_count"))
     return grouped.filter(F.col("row_count") == F.lit(n))
+
+
+def fire_every_n(kept: DataFrame, key: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+    """A firing on every n-th kept row of each (key, window), never purging.
+
+    Each firing carries its pane index k, the row that fired it and the
+    cumulative count k*n; a window gives no result at its end.
+    """
+    numbered = number_in_window(kept, key, order, "_pos")
+    fired = numbered.filter(F.col("_pos") % n == 0)
+    return fired.withColumns({"pane_index": (F.col("_pos") / n).cast("long"),
+                              "cumulative_count": F.col("_pos")})
+
+
+def threshold_alerts(kept: DataFrame, key: Sequence[str], order: Sequence[str], hit: Column,
+                     every: int) -> DataFrame:
+    """One alert per ``every``-th hit of each (key, window), with the rows buffered so far.
+
+    Hits are counted per key and window, never across them.
+    """
+    w = Window.partitionBy(*key, "_ws").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = kept.withColumns({"_hit": F.coalesce(hit, F.lit(False))}).withColumns({
+        "_hits": F.count(F.when(F.col("_hit"), 1)).over(w),
+        "buffered_rows": F.count(F.lit(1)).over(w)})
+    fired = counted.filter(F.col("_hit") & (F.col("_hits") % every == 0))
+    return fired.withColumn("alert_index", (F.col("_hits") / every).cast("long"))
+
+
+def keep_last_duration(kept: DataFrame, key: Sequence[str], ts: str, keep_us: int) -> DataFrame:
+    """Evict rows at or before max(ts) - keep, per (key, window), before the window function."""
+    us = F.unix_micros(F.col(ts))
+    with_max = kept.withColumn("_max", F.max(us).over(Window.partitionBy(*key, "_ws")))
+    return with_max.filter(us > F.col("_max") - F.lit(keep_us)).drop("_max")

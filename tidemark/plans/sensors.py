@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import records, windows
@@ -52,16 +52,9 @@ def sensor_threshold_alerts(spark: SparkSession, base_dir: str, threshold: int =
                             every: int = 2) -> DataFrame:
     """An alert on every second reading above 50 per device and 10 s window."""
     kept = _kept(readings(spark, base_dir), 10 * SECOND)
-    w = Window.partitionBy("device", "_ws").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, 0)
-    hit = F.col("temp") > F.lit(threshold)
-    counted = kept.withColumns({
-        "_hits": F.count(F.when(hit, 1)).over(w),
-        "_rows": F.count(F.lit(1)).over(w),
-        "_hit": hit,
-    })
-    fired = counted.filter(F.col("_hit") & (F.col("_hits") % every == 0))
-    return fired.select("device", "window_start", (F.col("_hits") / every).cast("long").alias("alert_index"),
-                        F.col("line_id").alias("fired_line_id"), F.col("_rows").alias("buffered_rows"))
+    fired = windows.threshold_alerts(kept, ["device"], ARRIVAL, F.col("temp") > F.lit(threshold), every)
+    return fired.select("device", "window_start", "alert_index",
+                        F.col("line_id").alias("fired_line_id"), "buffered_rows")
 
 
 def aggregating_state_concat(spark: SparkSession, base_dir: str, max_items: int = 8) -> DataFrame:

@@ -8,7 +8,7 @@ the window's end - 1 ms, as a stream processor drops rows for closed windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.formatting import epoch_ms_text
@@ -176,10 +176,9 @@ def window_fold_words(spark: SparkSession, base_dir: str, seed: str = "words->")
 def emit_every_n(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
     """A cumulative count on every n-th kept row of a word's 3 s window."""
     kept = kept_tumbling(words(spark, base_dir), 3 * SECOND)
-    numbered = windows.number_in_window(kept, ["word"], ARRIVAL, "_pos")
-    fired = numbered.filter(F.col("_pos") % n == 0)
-    return fired.select("word", "window_start", (F.col("_pos") / n).cast("long").alias("pane_index"),
-                        F.col("line_id").alias("fired_line_id"), F.col("_pos").alias("cumulative_count"))
+    fired = windows.fire_every_n(kept, ["word"], ARRIVAL, n)
+    return fired.select("word", "window_start", "pane_index",
+                        F.col("line_id").alias("fired_line_id"), "cumulative_count")
 
 
 def emit_early_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,9 +198,8 @@ def emit_and_purge(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_last_duration(spark: SparkSession, base_dir: str, keep_us: int = 1 * SECOND) -> DataFrame:
     """Rows within the last second of each 4 s window when it fires (strict bound)."""
     kept = kept_tumbling(words(spark, base_dir), 4 * SECOND)
-    us = F.unix_micros(F.col("ts"))
-    with_max = kept.withColumn("_max", F.max(us).over(Window.partitionBy("word", "_ws")))
-    return with_max.filter(us > F.col("_max") - F.lit(keep_us)).select("line_id", "word", "window_start", "ts")
+    remaining = windows.keep_last_duration(kept, ["word"], "ts", keep_us)
+    return remaining.select("line_id", "word", "window_start", "ts")
 
 
 # ---------------------------------------------------------------- processing-time windows
