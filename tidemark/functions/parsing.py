@@ -48,18 +48,27 @@ def _string_member_ok(text: Column, member: str) -> Column:
     return ~text.rlike(f'"{member}"\\s*:\\s*[-0-9tf\\[{{]')
 
 
-def parse_order_payload(payload: Column) -> Column:
+ORDER_JSON = f"provinceCode STRING, cityCode STRING, userId STRING, money STRING, {_CORRUPT} STRING"
+MALL_JSON = f"userId STRING, timeStamp STRING, itemId STRING, moneyCost STRING, {_CORRUPT} STRING"
+POSITION_JSON = f"user STRING, timestamp STRING, lng STRING, lat STRING, address STRING, {_CORRUPT} STRING"
+
+
+def json_fields(payload: Column, schema: str) -> Column:
+    """Parse a JSON object's members as raw text (any value type keeps its text)."""
+    return F.from_json(payload, schema, _JSON_OPTS)
+
+
+def parse_order_payload(payload: Column, parsed: Column | None = None) -> Column:
     """Order JSON ``{provinceCode, cityCode, userId, money}`` to typed fields.
 
     Codes are integers written plain or quoted; missing or null gives 0.
     ``userId`` is kept exactly as written; missing or null gives null.
     ``money`` is a number, plain or quoted; missing or null gives null.
     Any other value type, or text that is not one JSON object, is unreadable.
+    ``parsed`` is ``json_fields(payload, ORDER_JSON)`` already held in a
+    column, so that the JSON text is parsed once per row.
     """
-    parsed = F.from_json(
-        payload,
-        f"provinceCode STRING, cityCode STRING, userId STRING, money STRING, {_CORRUPT} STRING",
-        _JSON_OPTS)
+    parsed = json_fields(payload, ORDER_JSON) if parsed is None else parsed
     province, province_ok = _int_field(parsed["provinceCode"])
     city, city_ok = _int_field(parsed["cityCode"])
     money, money_ok = _double_field(parsed["money"])
@@ -74,17 +83,14 @@ def parse_order_payload(payload: Column) -> Column:
     )
 
 
-def parse_mall_payload(payload: Column) -> Column:
+def parse_mall_payload(payload: Column, parsed: Column | None = None) -> Column:
     """Mall order JSON ``{userId, timeStamp, itemId, moneyCost}``.
 
     ``itemId`` and ``timeStamp`` are required integers (plain or quoted);
     ``timeStamp`` is epoch seconds, so values above 10^11 are unreadable.
     ``moneyCost`` null or missing counts as 0.
     """
-    parsed = F.from_json(
-        payload,
-        f"userId STRING, timeStamp STRING, itemId STRING, moneyCost STRING, {_CORRUPT} STRING",
-        _JSON_OPTS)
+    parsed = json_fields(payload, MALL_JSON) if parsed is None else parsed
     item, item_ok = _int_field(parsed["itemId"])
     stamp, stamp_ok = _int_field(parsed["timeStamp"], "bigint")
     cost, cost_ok = _double_field(parsed["moneyCost"])
@@ -101,16 +107,13 @@ def parse_mall_payload(payload: Column) -> Column:
     )
 
 
-def parse_position_payload(payload: Column) -> Column:
+def parse_position_payload(payload: Column, parsed: Column | None = None) -> Column:
     """Vehicle position JSON ``{user, timestamp, lng, lat, address}``.
 
     Fields are read as written; only text that is not a JSON object is
     unreadable. ``timestamp`` is epoch seconds (plain or quoted integer).
     """
-    parsed = F.from_json(
-        payload,
-        f"user STRING, timestamp STRING, lng STRING, lat STRING, address STRING, {_CORRUPT} STRING",
-        _JSON_OPTS)
+    parsed = json_fields(payload, POSITION_JSON) if parsed is None else parsed
     stamp = F.when(parsed["timestamp"].rlike(INT_TEXT), parsed["timestamp"].try_cast("bigint"))
     return F.struct(
         parsed["user"].alias("user"),
@@ -122,7 +125,7 @@ def parse_position_payload(payload: Column) -> Column:
     )
 
 
-def parse_word_line(line: Column) -> Column:
+def parse_word_line(line: Column, parsed: Column | None = None) -> Column:
     """Socket text ``WORD_EPOCHMS``.
 
     ``word`` is the text before the first ``_`` exactly as written and must be
@@ -146,13 +149,14 @@ def parse_word_line(line: Column) -> Column:
 SENSOR_TIME = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def parse_sensor_line(line: Column) -> Column:
+def parse_sensor_line(line: Column, parsed: Column | None = None) -> Column:
     """Socket text ``DEVICE_TEMP_yyyy/MM/dd HH:mm:ss`` (UTC wall time).
 
     Fields after the third are ignored; the device must be non-empty and the
     temperature an integer that fits INT (999 and negatives are readings).
+    ``parsed`` may hold ``F.split(line, "_")`` already.
     """
-    parts = F.split(line, "_")
+    parts = F.split(line, "_") if parsed is None else parsed
     device = F.get(parts, 0)
     temp_text = F.get(parts, 1)
     time_text = F.get(parts, 2)
@@ -168,16 +172,22 @@ def parse_sensor_line(line: Column) -> Column:
     )
 
 
-def geocoder_reply_fields(body: Column) -> Column:
+REPLY_JSON = f"status STRING, regeocode STRING, {_CORRUPT} STRING"
+REGEOCODE_JSON = f"formatted_address STRING, {_CORRUPT} STRING"
+
+
+def geocoder_reply_fields(body: Column, top: Column | None = None, inner: Column | None = None) -> Column:
     """Top-level ``status`` and ``regeocode.formatted_address`` of a reply.
 
     The address is null unless ``regeocode`` is a non-empty object whose
-    ``formatted_address`` member is a non-empty string.
+    ``formatted_address`` member is a non-empty string. ``top`` and ``inner``
+    may hold the two parses (``REPLY_JSON`` of the body, ``REGEOCODE_JSON`` of
+    its regeocode text) already, so each is done once per row.
     """
-    top = F.from_json(body, f"status STRING, regeocode STRING, {_CORRUPT} STRING", _JSON_OPTS)
+    top = json_fields(body, REPLY_JSON) if top is None else top
     is_obj = _is_json_object(body, top)
     regeo = top["regeocode"]
-    inner = F.from_json(regeo, f"formatted_address STRING, {_CORRUPT} STRING", _JSON_OPTS)
+    inner = json_fields(regeo, REGEOCODE_JSON) if inner is None else inner
     address_is_string = regeo.rlike(r'"formatted_address"\s*:\s*"')
     address = F.when(
         is_obj & F.ltrim(regeo).startswith("{") & inner[_CORRUPT].isNull()

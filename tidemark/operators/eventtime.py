@@ -65,20 +65,26 @@ def crossing_index(ts_us: Column, delay_us: int, step_us: int, shift_us: int = 0
 
 
 def first_crossings(events: DataFrame, arrival_cols: Sequence[str], ts_us: Column,
-                    query_index: DataFrame, delay_us: int, step_us: int,
-                    shift_us: int = 0) -> DataFrame:
+                    query_index: DataFrame | None, delay_us: int, step_us: int,
+                    shift_us: int = 0, asked: Column | None = None) -> DataFrame:
     """For each queried grid index k: the first arrival at which the watermark
     reached ``k * step - 1 ms + shift`` (null if it never did).
 
-    ``query_index`` has one column ``_idx``. The result has ``_idx, _first``.
+    Queried indexes come from ``query_index`` (column ``_idx``) or, when the
+    rows are their own events, from the ``asked`` expression evaluated on
+    ``events`` in the same pass. The result has ``_idx, _first``.
     """
     arr = arrival(arrival_cols)
-    reached = (events.select(crossing_index(ts_us, delay_us, step_us, shift_us).alias("_idx"),
-                             arr.alias("_m"))
-               .groupBy("_idx").agg(F.min("_m").alias("_m")))
-    asked = query_index.select("_idx").distinct().withColumn(
-        "_m", F.lit(None).cast(reached.schema["_m"].dataType))
-    grid = reached.unionByName(asked).groupBy("_idx").agg(F.min("_m").alias("_m"))
+    reached = crossing_index(ts_us, delay_us, step_us, shift_us)
+    if asked is not None:
+        both = F.array(F.struct(reached.alias("_idx"), arr.alias("_m")),
+                       F.struct(asked.alias("_idx"), F.lit(None).cast(events.select(arr).schema[0].dataType).alias("_m")))
+        grid = events.select(F.explode(both).alias("_g")).select("_g._idx", "_g._m")
+    else:
+        got = events.select(reached.alias("_idx"), arr.alias("_m"))
+        grid = got.unionByName(query_index.select("_idx").withColumn(
+            "_m", F.lit(None).cast(got.schema["_m"].dataType)))
+    grid = grid.groupBy("_idx").agg(F.min("_m").alias("_m"))
     # Suffix minimum over the grid index: a running minimum in descending order.
     grid = grid.withColumn("_neg", -F.col("_idx"))
     scanned = running(grid, [], ["_neg"], floor_div(F.col("_neg"), INDEX_BLOCK),
@@ -87,7 +93,7 @@ def first_crossings(events: DataFrame, arrival_cols: Sequence[str], ts_us: Colum
 
 
 def mark_closed(rows: DataFrame, end_us: Column, arrival_cols: Sequence[str],
-                events: DataFrame, event_ts_us: Column, *, delay_us: int, step_us: int,
+                events: DataFrame | None, event_ts_us: Column, *, delay_us: int, step_us: int,
                 shift_us: int = 0, out: str = "_closed",
                 event_arrival_cols: Sequence[str] | None = None) -> DataFrame:
     """Flag rows whose window end ``end_us`` was behind the watermark on arrival.
@@ -95,12 +101,17 @@ def mark_closed(rows: DataFrame, end_us: Column, arrival_cols: Sequence[str],
     The watermark is the one produced by ``events`` (greatest event time minus
     ``delay``) over arrivals strictly before the row. A row is flagged when it
     had reached ``end - 1 ms + shift``. Window ends must lie on multiples of
-    ``step_us``.
+    ``step_us``. With ``events=None`` the rows are their own events, and the
+    crossing table is built in the same pass over them.
     """
     event_arrival_cols = list(event_arrival_cols or arrival_cols)
     with_idx = rows.withColumn("_idx", floor_div(end_us, step_us))
-    firsts = first_crossings(events, event_arrival_cols, event_ts_us, with_idx,
-                             delay_us, step_us, shift_us)
+    if events is None:
+        firsts = first_crossings(rows, arrival_cols, event_ts_us, None, delay_us, step_us, shift_us,
+                                 asked=floor_div(end_us, step_us))
+    else:
+        firsts = first_crossings(events, event_arrival_cols, event_ts_us, with_idx,
+                                 delay_us, step_us, shift_us)
     joined = with_idx.join(firsts, on="_idx", how="left")
     flag = F.coalesce(F.col("_first") < arrival(arrival_cols), F.lit(False))
     return joined.withColumn(out, flag).drop("_idx", "_first")

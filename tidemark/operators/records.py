@@ -14,8 +14,28 @@ from tidemark.functions import parsing
 ORDER_FIELDS = ["province_code", "city_code", "user_id", "money"]
 
 
-def with_parsed(df: DataFrame, parser, source_col: str, name: str = "_p") -> DataFrame:
-    return df.withColumn(name, parser(F.col(source_col)))
+def with_parsed(df: DataFrame, parser, source_col: str, name: str = "_p", raw=None) -> DataFrame:
+    """Add the parser's struct as ``name``.
+
+    ``raw`` is the costly first step (a JSON parse or a split); it is put in
+    its own column first and handed to the parser, so Spark evaluates it
+    once per row rather than once per field that uses it.
+    """
+    src = F.col(source_col)
+    if raw is not None:
+        df = hold(df, raw(src), "_raw")
+        return hold(df, parser(src, F.col("_raw")), name).drop("_raw")
+    return hold(df, parser(src), name)
+
+
+def hold(df: DataFrame, expr, name: str) -> DataFrame:
+    """Add ``expr`` as a column that later steps read instead of recomputing.
+
+    A one-element explode is a generator node: the optimizer cannot merge
+    the projections on either side of it, so an expression used by several
+    fields and filters is still evaluated once per row.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
 def split_parsed(df: DataFrame, keep: list[str], fields: list[str],
@@ -33,7 +53,8 @@ def parse_orders(records: DataFrame,
     The quarantine holds the records that cannot be read, with msg_id and
     payload.
     """
-    parsed = with_parsed(records, parsing.parse_order_payload, "payload")
+    parsed = with_parsed(records, parsing.parse_order_payload, "payload",
+                         raw=lambda c: parsing.json_fields(c, parsing.ORDER_JSON))
     return split_parsed(parsed, list(keep), ORDER_FIELDS, ["msg_id", "payload"])
 
 
@@ -46,18 +67,20 @@ def parse_words(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_sensors(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sensor lines to (readings, quarantine); readings carry device, temp, ts."""
-    parsed = with_parsed(lines, parsing.parse_sensor_line, "line")
+    parsed = with_parsed(lines, parsing.parse_sensor_line, "line", raw=lambda c: F.split(c, "_"))
     return split_parsed(parsed, ["line_id", "arrived_at"], ["device", "temp", "ts"],
                         ["line_id", "line"])
 
 
 def parse_mall_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = with_parsed(records, parsing.parse_mall_payload, "payload")
+    parsed = with_parsed(records, parsing.parse_mall_payload, "payload",
+                         raw=lambda c: parsing.json_fields(c, parsing.MALL_JSON))
     return split_parsed(parsed, ["msg_id", "kafka_ts"],
                         ["user_id", "time_stamp", "item_id", "money_cost"], ["msg_id", "payload"])
 
 
 def parse_positions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = with_parsed(records, parsing.parse_position_payload, "payload")
+    parsed = with_parsed(records, parsing.parse_position_payload, "payload",
+                         raw=lambda c: parsing.json_fields(c, parsing.POSITION_JSON))
     return split_parsed(parsed, ["msg_id", "kafka_ts"], ["user", "ts", "lng", "lat", "address"],
                         ["msg_id", "payload"])

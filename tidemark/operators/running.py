@@ -93,12 +93,14 @@ def running(df: DataFrame, key: Sequence[str | Column], order: Sequence[str],
     key_cols = [F.col(k) if isinstance(k, str) else k for k in key] or [F.lit(0)]
     knames = [f"_rk{i}" for i in range(len(key_cols))]
     vnames = {a.name: f"_rv_{a.name}" for a in aggs}
+    # One exchange of the rows by (key, chunk); the per-chunk aggregate, the
+    # join with the prefixes and the in-chunk window all reuse it.
     d = df.withColumns({
         **dict(zip(knames, key_cols)),
         "_rc": chunk,
         "_ro": F.struct(*[F.col(c) for c in order]),
         **{vnames[a.name]: a.expr for a in aggs},
-    })
+    }).repartition(*knames, "_rc")
     per_chunk = d.groupBy(*knames, "_rc").agg(
         *[_chunk_agg(a.kind, F.col(vnames[a.name]), F.col("_ro")).alias(f"_ra_{a.name}") for a in aggs])
     wc = Window.partitionBy(*knames).orderBy("_rc")

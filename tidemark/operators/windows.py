@@ -44,11 +44,12 @@ def sliding(df: DataFrame, ts: str, size_us: int, slide_us: int, start: str = "w
     return out.withColumns(cols).withColumn("_we", F.col("_ws") + F.lit(size_us))
 
 
-def drop_closed(assigned: DataFrame, arrival_cols: Sequence[str], events: DataFrame, ts: str,
+def drop_closed(assigned: DataFrame, arrival_cols: Sequence[str], events: DataFrame | None, ts: str,
                 delay_us: int, step_us: int) -> DataFrame:
     """Drop (row, window) pairs whose window had closed before the row arrived.
 
-    A window closes once the watermark of ``events`` reaches its end - 1 ms.
+    A window closes once the watermark of ``events`` reaches its end - 1 ms;
+    ``events=None`` means the rows themselves drive the watermark.
     ``assigned`` carries ``_we`` (window end, epoch microseconds).
     """
     marked = eventtime.mark_closed(assigned, F.col("_we"), arrival_cols, events,

@@ -20,14 +20,21 @@ DECLARED_FIELDS = ["province_code", "city_code", "user_id", "money"]
 
 def orders(spark: SparkSession, base_dir: str, topics="orders",
            keep=("msg_id", "topic", "kafka_ts")) -> DataFrame:
-    good, _ = records.parse_orders(read_topic(spark, base_dir, topics,
-                                              ["msg_id", "topic", "kafka_ts", "payload"]), keep)
-    return good
+    """Readable orders, one per msg_id.
+
+    Copies of a record are whole-row repeats, so parsing before collapsing
+    them gives the same rows; the shuffle then carries parsed fields rather
+    than payload text, and every consumer of it reuses one parse.
+    """
+    raw = read_topic(spark, base_dir, topics, ["msg_id", "topic", "kafka_ts", "payload"], dedup=False)
+    good, _ = records.parse_orders(raw, keep)
+    return good.dropDuplicates(["msg_id"])
 
 
 def order_quarantine(spark: SparkSession, base_dir: str, topics="orders") -> DataFrame:
-    _, bad = records.parse_orders(read_topic(spark, base_dir, topics, ["msg_id", "topic", "kafka_ts", "payload"]))
-    return bad
+    raw = read_topic(spark, base_dir, topics, ["msg_id", "topic", "kafka_ts", "payload"], dedup=False)
+    _, bad = records.parse_orders(raw)
+    return bad.dropDuplicates(["msg_id"])
 
 
 def parse_orders(spark: SparkSession, base_dir: str, topic: str = "orders") -> DataFrame:
@@ -240,7 +247,7 @@ def province_hourly_totals(spark: SparkSession, base_dir: str, delay_s: int = 60
     hour = 3600 * 1_000_000
     o = orders(spark, base_dir).select("msg_id", "kafka_ts", "province_code", "money")
     assigned = windows.tumbling(o, "kafka_ts", hour, end=None)
-    kept = windows.drop_closed(assigned, ["msg_id"], o.select("msg_id", "kafka_ts"), "kafka_ts",
+    kept = windows.drop_closed(assigned, ["msg_id"], None, "kafka_ts",
                                delay_s * 1_000_000, hour)
     return kept.groupBy("province_code", "window_start").agg(
         F.count(F.lit(1)).alias("order_count"),

@@ -14,17 +14,19 @@ SECOND = 1_000_000
 
 
 def sensor_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "sensor_lines", ["line_id", "arrived_at", "line"]).dropDuplicates(["line_id"])
+    """Sensor lines as read, repeated rows included."""
+    return read_table(spark, base_dir, "sensor_lines", ["line_id", "arrived_at", "line"])
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readable readings, one per line_id; copies are collapsed after parsing."""
     good, _ = records.parse_sensors(sensor_lines(spark, base_dir))
-    return good
+    return good.dropDuplicates(["line_id"])
 
 
 def sensor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     _, bad = records.parse_sensors(sensor_lines(spark, base_dir))
-    return bad
+    return bad.dropDuplicates(["line_id"])
 
 
 def sensor_readings_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def sensor_readings_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _kept(r: DataFrame, size_us: int) -> DataFrame:
     assigned = windows.tumbling(r, "ts", size_us)
-    return windows.drop_closed(assigned, ARRIVAL, r.select(*ARRIVAL, "ts"), "ts", 0, size_us)
+    return windows.drop_closed(assigned, ARRIVAL, None, "ts", 0, size_us)
 
 
 def sensor_window_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:

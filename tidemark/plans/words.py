@@ -23,18 +23,23 @@ MS = 1_000
 
 
 def word_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Socket lines, one row per line_id (repeated rows are one line)."""
-    return read_table(spark, base_dir, "word_lines", ["line_id", "arrived_at", "line"]).dropDuplicates(["line_id"])
+    """Socket lines as read, repeated rows included."""
+    return read_table(spark, base_dir, "word_lines", ["line_id", "arrived_at", "line"])
 
 
 def words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readable word lines, one per line_id (repeated rows are one line).
+
+    Repeats are whole-row copies, so they are collapsed after parsing, on
+    the narrower parsed rows.
+    """
     good, _ = records.parse_words(word_lines(spark, base_dir))
-    return good
+    return good.dropDuplicates(["line_id"])
 
 
 def word_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     _, bad = records.parse_words(word_lines(spark, base_dir))
-    return bad
+    return bad.dropDuplicates(["line_id"])
 
 
 def word_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def classify_lateness(w: DataFrame, size_us: int = 10 * SECOND, lateness_us: int
     """
     assigned = windows.tumbling(w, "ts", size_us)
     ts_us = F.unix_micros(F.col("ts"))
-    events = w.select(*ARRIVAL, "ts")
+    events = None
     marked = eventtime.mark_closed(assigned, F.col("_we"), ARRIVAL, events, ts_us,
                                    delay_us=delay_us, step_us=size_us, out="_past_end")
     marked = eventtime.mark_closed(marked, F.col("_we"), ARRIVAL, events, ts_us,
@@ -117,12 +122,12 @@ def word_lateness_hourly_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 def kept_tumbling(w: DataFrame, size_us: int, delay_us: int = 0) -> DataFrame:
     assigned = windows.tumbling(w, "ts", size_us)
-    return windows.drop_closed(assigned, ARRIVAL, w.select(*ARRIVAL, "ts"), "ts", delay_us, size_us)
+    return windows.drop_closed(assigned, ARRIVAL, None, "ts", delay_us, size_us)
 
 
 def kept_sliding(w: DataFrame, size_us: int, slide_us: int, delay_us: int = 0) -> DataFrame:
     assigned = windows.sliding(w, "ts", size_us, slide_us)
-    return windows.drop_closed(assigned, ARRIVAL, w.select(*ARRIVAL, "ts"), "ts", delay_us, slide_us)
+    return windows.drop_closed(assigned, ARRIVAL, None, "ts", delay_us, slide_us)
 
 
 def word_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:

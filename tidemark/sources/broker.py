@@ -24,11 +24,15 @@ def one_per_id(df: DataFrame, id_col: str = "msg_id") -> DataFrame:
 
 
 def read_topic(spark: SparkSession, base_dir: str, topics: str | Sequence[str] = "orders",
-               columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """All records of one or more topics, from the earliest offset, once each."""
+               columns: Sequence[str] = RECORD_COLUMNS, dedup: bool = True) -> DataFrame:
+    """All records of one or more topics, from the earliest offset, once each.
+
+    With ``dedup=False`` copies are left in, for callers that first narrow
+    the rows (parse them) and then keep one row per id on the smaller data.
+    """
     topics = [topics] if isinstance(topics, str) else list(topics)
-    df = read_table(spark, base_dir, "order_messages", list(columns))
-    return one_per_id(df.filter(F.col("topic").isin(topics)))
+    df = read_table(spark, base_dir, "order_messages", list(columns)).filter(F.col("topic").isin(topics))
+    return one_per_id(df) if dedup else df
 
 
 def read_topic_stream(spark: SparkSession, base_dir: str, topics: str | Sequence[str] = "orders",
