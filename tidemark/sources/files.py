@@ -20,5 +20,5 @@ def split_file_lines(files: DataFrame, text: str = "value", path: str = "file_pa
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` read as UTF-8 text, one row per line."""
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     return split_file_lines(files.withColumn("file_path", F.input_file_name()))

@@ -36,12 +36,16 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     """Replay one table's files as a stream.
 
     Tables share a folder, so the stream reads the folder and keeps only the
-    table's own file through ``pathGlobFilter``; the schema comes from a batch
-    read of the same file, as file streams need a fixed schema.
+    table's own files (``<name>*.parquet``) through ``pathGlobFilter``; files
+    added later are picked up by the next run. The schema comes from a batch
+    read of one of the files, as file streams need a fixed schema.
     """
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
+    import glob
+    import os
+    parts = sorted(glob.glob(os.path.join(base_dir, f"{name}*.parquet")))
+    schema = spark.read.parquet(parts[0] if parts else table_path(base_dir, name)).schema
     reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base_dir)

@@ -89,7 +89,7 @@ def text_files_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint
     are not read again after a restart.
     """
     from tidemark.sources.files import split_file_lines
-    src = spark.readStream.option("wholetext", "true").text(folder)
+    src = spark.readStream.text(folder, wholetext=True)
     lines = split_file_lines(src.withColumn("file_path", F.input_file_name()))
     from tidemark.streaming.runner import run_available_now
     run_available_now(lines, checkpoint, sink_path=out_dir)
