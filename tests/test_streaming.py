@@ -109,3 +109,25 @@ def test_first_deliveries_assigns_ids(spark):
         .selectExpr("delivery_id", "timestamp_seconds(t) AS received_at", "correlation_id", "body")
     out = sorted((r.delivery_id, r.correlation_id) for r in first_deliveries(df).collect())
     assert out == [(2, "c1"), (3, "generated-3"), (4, "generated-4")]
+
+
+def test_native_window_counts_stream(spark, tmp_path):
+    # Rows are made up for the test: in order, then a far-future row that closes every window.
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from datetime import datetime, timedelta, timezone
+    base = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    times = [base + timedelta(seconds=s) for s in (0, 1, 2, 61, 62, 130)] + [base + timedelta(days=1)]
+    words = ["A", "A", "B", "A", "A", "B", "Z"]
+    pq.write_table(pa.table({"word": words, "ts": pa.array(times, pa.timestamp("us", tz="UTC"))}),
+                   str(inbox / "w.parquet"))
+    src = spark.readStream.schema("word string, ts timestamp").parquet(str(inbox))
+    out = str(tmp_path / "out")
+    jobs.windowed_counts_stream(src, "word", "ts", "60 seconds", "0 seconds", out, str(tmp_path / "ck"))
+    # A second run with no new input lets the advanced watermark close the windows.
+    jobs.windowed_counts_stream(spark.readStream.schema("word string, ts timestamp").parquet(str(inbox)),
+                                "word", "ts", "60 seconds", "0 seconds", out, str(tmp_path / "ck"))
+    got = sorted((r.word, r.window_start.minute, r.row_count) for r in spark.read.parquet(out).collect())
+    assert got == [("A", 0, 2), ("A", 1, 2), ("B", 0, 1), ("B", 2, 1)]

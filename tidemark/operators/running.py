@@ -90,31 +90,44 @@ def running(df: DataFrame, key: Sequence[str | Column], order: Sequence[str],
     ``chunk`` must not decrease along it. With ``include_current=False`` the
     value covers strictly earlier rows only.
     """
+    return running_passes(df, key, order, chunk, [(list(aggs), include_current)])
+
+
+def running_passes(df: DataFrame, key: Sequence[str | Column], order: Sequence[str], chunk: Column,
+                   passes: Sequence[tuple[Sequence[Running], bool]]) -> DataFrame:
+    """Several dependent running passes over one partitioning.
+
+    Each pass is (specs, include_current); a pass's expressions may use the
+    columns earlier passes added. The rows are exchanged by (key, chunk) once;
+    every pass's per-chunk aggregate, prefix join and in-chunk window reuse
+    that partitioning, so k passes cost one shuffle of the rows, not k.
+    """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in key] or [F.lit(0)]
     knames = [f"_rk{i}" for i in range(len(key_cols))]
-    vnames = {a.name: f"_rv_{a.name}" for a in aggs}
-    # One exchange of the rows by (key, chunk); the per-chunk aggregate, the
-    # join with the prefixes and the in-chunk window all reuse it.
+    # One exchange of the rows by (key, chunk); the per-chunk aggregates, the
+    # joins with the prefixes and the in-chunk windows all reuse it.
     d = df.withColumns({
         **dict(zip(knames, key_cols)),
         "_rc": chunk,
         "_ro": F.struct(*[F.col(c) for c in order]),
-        **{vnames[a.name]: a.expr for a in aggs},
     }).repartition(*knames, "_rc")
-    per_chunk = d.groupBy(*knames, "_rc").agg(
-        *[_chunk_agg(a.kind, F.col(vnames[a.name]), F.col("_ro")).alias(f"_ra_{a.name}") for a in aggs])
     wc = Window.partitionBy(*knames).orderBy("_rc")
     prev = wc.rowsBetween(Window.unboundedPreceding, -1)
     upto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefix = per_chunk.select(*knames, "_rc", *[
-        _prefix(a.kind, F.col(f"_ra_{a.name}"), prev, upto).alias(f"_rp_{a.name}") for a in aggs])
-    joined = d.join(prefix, on=[*knames, "_rc"], how="inner")
-    wr = Window.partitionBy(*knames, "_rc").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    out = joined.withColumns({
-        a.name: _finish(a.kind, F.col(vnames[a.name]), F.col(f"_rp_{a.name}"), wr) for a in aggs})
-    drop = [*knames, "_rc", "_ro", *vnames.values(), *[f"_rp_{a.name}" for a in aggs]]
-    return out.drop(*drop)
+    for aggs, include_current in passes:
+        vnames = {a.name: f"_rv_{a.name}" for a in aggs}
+        d = d.withColumns({vnames[a.name]: a.expr for a in aggs})
+        per_chunk = d.groupBy(*knames, "_rc").agg(
+            *[_chunk_agg(a.kind, F.col(vnames[a.name]), F.col("_ro")).alias(f"_ra_{a.name}") for a in aggs])
+        prefix = per_chunk.select(*knames, "_rc", *[
+            _prefix(a.kind, F.col(f"_ra_{a.name}"), prev, upto).alias(f"_rp_{a.name}") for a in aggs])
+        joined = d.join(prefix, on=[*knames, "_rc"], how="inner")
+        wr = Window.partitionBy(*knames, "_rc").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if include_current else -1)
+        d = joined.withColumns({
+            a.name: _finish(a.kind, F.col(vnames[a.name]), F.col(f"_rp_{a.name}"), wr) for a in aggs})
+        d = d.drop(*vnames.values(), *[f"_rp_{a.name}" for a in aggs])
+    return d.drop(*knames, "_rc", "_ro")
 
 
 def id_chunk(col: str, ids_per_chunk: int = 1 << 20) -> Column:

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.running import Running, running, time_chunk
+from tidemark.operators.running import Running, running, running_passes, time_chunk
 
 MS = 1000
 
@@ -62,11 +62,12 @@ def watermark_sessions(rows: DataFrame, key: str, arrival_cols: Sequence[str], t
     d = rows.select(key, *arrival_cols, us.alias("_ts"))
     d = running(d, [], arrival_cols, chunk, [Running("_wm", F.col("_ts"), "max")], include_current=False)
     d = d.withColumn("_wm", F.col("_wm") - F.lit(delay_us))
-    d = running(d, [key], arrival_cols, chunk, [Running("_kmax", F.col("_ts"), "max")], include_current=False)
     cut = F.col("_kmax").isNull() | (F.col("_wm").isNotNull()
                                      & (F.col("_kmax") + F.lit(gap_us - MS) <= F.col("_wm")))
-    d = running(d.withColumn("_cut", cut.cast("int")), [key], arrival_cols, chunk,
-                [Running("_seg", F.col("_cut"), "sum")])
+    d = running_passes(d, [key], arrival_cols, chunk, [
+        ([Running("_kmax", F.col("_ts"), "max")], False),
+        ([Running("_seg", cut.cast("int"), "sum")], True),
+    ])
     order_cols = list(arrival_cols)
 
     def per_partition(batches):

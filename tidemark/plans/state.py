@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.formatting import MONEY_DECIMAL, exact_money
-from tidemark.operators.running import Running, id_chunk, running
+from tidemark.operators.running import Running, id_chunk, running, running_passes
 from tidemark.plans.orders import orders
 
 ORDER = ["msg_id"]
@@ -81,20 +81,17 @@ def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     values, each chunked by msg_id.
     """
     o = _orders(spark, base_dir)
-    chunk = id_chunk("msg_id")
-    key = ["province_code"]
     money0 = F.coalesce(exact_money(F.col("money")), F.lit(0).cast(MONEY_DECIMAL))
-    p1 = running(o, key, ORDER, chunk, [
-        Running("_pos", F.lit(1), "count"),
-        Running("_c1", F.col("city_code"), "first"),
-        Running("_s", money0, "sum")])
-    p2 = running(p1, key, ORDER, chunk, [
-        Running("_mis", (F.col("city_code") != F.col("_c1")).cast("int"), "sum")])
     first_mismatch = (F.col("city_code") != F.col("_c1")) & (F.col("_mis") == 1)
     phase2 = F.col("_mis") > 0
     blank = phase2 & (first_mismatch | (F.col("city_code") != 0))
-    p3 = running(p2.withColumn("_blank", blank), key, ORDER, chunk, [
-        Running("_b", F.when(F.col("_blank"), F.col("_s")), "last")])
+    p3 = running_passes(o, ["province_code"], ORDER, id_chunk("msg_id"), [
+        ([Running("_pos", F.lit(1), "count"),
+          Running("_c1", F.col("city_code"), "first"),
+          Running("_s", money0, "sum")], True),
+        ([Running("_mis", (F.col("city_code") != F.col("_c1")).cast("int"), "sum")], True),
+        ([Running("_b", F.when(blank, F.col("_s")), "last")], True),
+    ]).withColumn("_blank", blank)
     first_row = F.col("_pos") == 1
     money = (F.when(first_row, F.col("money"))
              .when(~phase2, F.col("_s").cast("double"))

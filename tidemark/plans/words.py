@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.formatting import epoch_ms_text
 from tidemark.functions.timecols import floor_to
 from tidemark.operators import eventtime, records, windows
-from tidemark.operators.running import Running, rate_chunk_seconds, running, time_chunk
+from tidemark.operators.running import Running, rate_chunk_seconds, running_passes, time_chunk
 from tidemark.sources.tables import read_table
 
 ARRIVAL = ["arrived_at", "line_id"]
@@ -24,7 +24,7 @@ MS = 1_000
 
 def word_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Socket lines as read, repeated rows included."""
-    return read_table(spark, base_dir, "word_lines", ["line_id", "arrived_at", "line"])
+    return read_table(spark, base_dir, "word_lines", ["line_id", "arrived_at", "line"], spread_by="line_id")
 
 
 def words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,15 +47,17 @@ def word_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return words(spark, base_dir).select("line_id", "arrived_at", "word", "ts_ms", "ts")
 
 
-def _chunk_seconds(df: DataFrame) -> float:
-    return rate_chunk_seconds(df, "arrived_at")
+def _chunk_seconds(spark: SparkSession, base_dir: str) -> float:
+    """Arrival-time chunk length for running aggregates, from the raw clock column only."""
+    clock = read_table(spark, base_dir, "word_lines", ["arrived_at"], spread=False)
+    return rate_chunk_seconds(clock, "arrived_at")
 
 
 def watermark_delay(spark: SparkSession, base_dir: str, delay_s: float = 1.0) -> DataFrame:
     """The watermark after every word: running max event time minus a delay."""
     w = words(spark, base_dir).select("line_id", "arrived_at", "ts")
     out = eventtime.running_watermark(w, ARRIVAL, "ts", int(delay_s * SECOND), before=None,
-                                      after="wm_after", chunk_seconds=_chunk_seconds(w))
+                                      after="wm_after", chunk_seconds=_chunk_seconds(spark, base_dir))
     return out.select("line_id", "ts", "wm_after")
 
 
@@ -63,7 +65,7 @@ def watermark_at_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watermarks emitted at the source with zero delay, before and after each row."""
     w = words(spark, base_dir).select("line_id", "arrived_at", "ts")
     out = eventtime.running_watermark(w, ARRIVAL, "ts", 0, before="wm_before", after="wm_after",
-                                      chunk_seconds=_chunk_seconds(w))
+                                      chunk_seconds=_chunk_seconds(spark, base_dir))
     return out.select("line_id", "ts", "wm_before", "wm_after")
 
 
@@ -256,7 +258,7 @@ def keep_last_n(spark: SparkSession, base_dir: str, size_us: int = 4 * SECOND,
 def word_count_windows(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """Windows of every n rows per word in arrival order; complete ones only."""
     w = words(spark, base_dir).select("line_id", "arrived_at", "word")
-    chunk = time_chunk("arrived_at", _chunk_seconds(w))
+    chunk = time_chunk("arrived_at", _chunk_seconds(spark, base_dir))
     return windows.count_windows(w, ["word"], ARRIVAL, n, chunk).select(
         "word", "window_index", "first_line_id", "last_line_id", "row_count")
 
@@ -273,14 +275,15 @@ def state_ttl(spark: SparkSession, base_dir: str, ttl_s: float = 10.0) -> DataFr
     the count again at 1. Both passes are chunked running aggregates.
     """
     w = words(spark, base_dir).select("line_id", "arrived_at", "word")
-    chunk = time_chunk("arrived_at", _chunk_seconds(w))
+    chunk = time_chunk("arrived_at", _chunk_seconds(spark, base_dir))
     us = F.unix_micros(F.col("arrived_at"))
-    step1 = running(w, ["word"], ARRIVAL, chunk, [Running("_prev", us, "last")], include_current=False)
-    step1 = running(step1, ["word"], ARRIVAL, chunk, [Running("_pos", F.lit(1), "count")])
     restart = F.col("_prev").isNull() | (us - F.col("_prev") >= F.lit(int(ttl_s * SECOND)))
-    step2 = running(step1, ["word"], ARRIVAL, chunk,
-                    [Running("_start", F.when(restart, F.col("_pos")), "last")])
-    return step2.select("line_id", "word", (F.col("_pos") - F.col("_start") + 1).alias("state_count"))
+    out = running_passes(w, ["word"], ARRIVAL, chunk, [
+        ([Running("_prev", us, "last")], False),
+        ([Running("_pos", F.lit(1), "count")], True),
+        ([Running("_start", F.when(restart, F.col("_pos")), "last")], True),
+    ])
+    return out.select("line_id", "word", (F.col("_pos") - F.col("_start") + 1).alias("state_count"))
 
 
 def format_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -295,4 +298,4 @@ def word_session_counts(spark: SparkSession, base_dir: str, gap_s: float = 5.0)
     """Rows per word in event-time sessions closed by a 5 s gap, as a watermarked stream emits them."""
     from tidemark.operators.sessions import watermark_sessions
     w = words(spark, base_dir).select("line_id", "arrived_at", "word", "ts")
-    return watermark_sessions(w, "word", ARRIVAL, "ts", int(gap_s * SECOND), 0, _chunk_seconds(w))
+    return watermark_sessions(w, "word", ARRIVAL, "ts", int(gap_s * SECOND), 0, _chunk_seconds(spark, base_dir))

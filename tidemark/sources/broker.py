@@ -31,7 +31,8 @@ def read_topic(spark: SparkSession, base_dir: str, topics: str | Sequence[str] =
     the rows (parse them) and then keep one row per id on the smaller data.
     """
     topics = [topics] if isinstance(topics, str) else list(topics)
-    df = read_table(spark, base_dir, "order_messages", list(columns)).filter(F.col("topic").isin(topics))
+    df = read_table(spark, base_dir, "order_messages", list(columns), spread_by="msg_id") \
+        .filter(F.col("topic").isin(topics))
     return one_per_id(df) if dedup else df
 
 
@@ -51,4 +52,25 @@ def read_topic_stream(spark: SparkSession, base_dir: str, topics: str | Sequence
 def read_feed(spark: SparkSession, base_dir: str, table: str,
               columns: Sequence[str] = ("msg_id", "kafka_ts", "payload")) -> DataFrame:
     """A single-topic feed table (mall orders, vehicle positions), once per id."""
-    return one_per_id(read_table(spark, base_dir, table, list(columns)))
+    return one_per_id(read_table(spark, base_dir, table, list(columns), spread_by="msg_id"))
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
+               starting_offsets: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
+    """A live topic through Spark's broker connector, as the order log's columns.
+
+    Reading starts at ``earliest``; offsets are tracked in the streaming
+    query's checkpoint and never committed to the broker, so a restart
+    resumes exactly where the last committed micro-batch ended. Values are
+    read as UTF-8 text, unchanged.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    raw = reader.load()
+    return raw.select(
+        F.col("topic"), F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("kafka_ts"), F.col("value").cast("string").alias("payload"))

@@ -14,20 +14,23 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: list[str] | None = None, spread: bool = True) -> DataFrame:
+               columns: list[str] | None = None, spread: bool = True,
+               spread_by: str | None = None) -> DataFrame:
     """Batch read of one table, optionally pruned to ``columns``.
 
     With ``spread`` a scan with fewer splits than the cluster has cores (a
-    small file or a single row group) is spread round-robin first, so the
-    parsing that follows uses every core; a large input already has enough
-    splits and is left as it is.
+    small file or a single row group) is spread first, so the parsing that
+    follows uses every core; a large input already has enough splits and is
+    left as it is. ``spread_by`` hashes the spread on the record id, so a
+    later one-row-per-id step finds the rows already placed and needs no
+    second exchange.
     """
     df = spark.read.parquet(table_path(base_dir, name))
     df = df.select(*columns) if columns else df
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores, spread_by) if spread_by else df.repartition(cores)
     return df
 
 

@@ -161,3 +161,33 @@ def line_count_stream(spark: SparkSession, source: DataFrame, out_dir: str, dead
     from tidemark.streaming.runner import run_available_now
     run_available_now(counted, checkpoint + "/counts", sink_path=out_dir)
     run_available_now(source.filter(poison).select("line_id", "line"), checkpoint + "/dead", sink_path=dead_dir)
+
+
+# ---------------------------------------------------------------- native streaming windows
+
+def windowed_counts_stream(stream: DataFrame, key: str, ts: str, size: str, delay: str,
+                           out_dir: str, checkpoint: str, slide: str | None = None) -> None:
+    """Rows per key and event-time window, each window written once when it closes.
+
+    Spark keeps one state row per open (key, window) and emits it in append
+    mode once the watermark (greatest event time seen minus ``delay``) passes
+    the window end; rows for windows already closed are dropped.
+    """
+    win = F.window(ts, size, slide) if slide else F.window(ts, size)
+    counts = (stream.withWatermark(ts, delay).groupBy(F.col(key), win.alias("w"))
+              .agg(F.count(F.lit(1)).alias("row_count"))
+              .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count"))
+    from tidemark.streaming.runner import run_available_now
+    run_available_now(counts, checkpoint, sink_path=out_dir)
+
+
+def global_totals_stream(stream: DataFrame, key: str, checkpoint: str, every: str = "2 seconds",
+                         query_name: str = "global_totals"):
+    """One endless window per key, its total re-emitted every ``every`` of wall clock.
+
+    Runs in complete mode into an in-memory table named ``query_name``; the
+    caller stops the returned query.
+    """
+    totals = stream.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+    return (totals.writeStream.outputMode("complete").format("memory").queryName(query_name)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
