@@ -131,3 +131,20 @@ def test_native_window_counts_stream(spark, tmp_path):
                                 "word", "ts", "60 seconds", "0 seconds", out, str(tmp_path / "ck"))
     got = sorted((r.word, r.window_start.minute, r.row_count) for r in spark.read.parquet(out).collect())
     assert got == [("A", 0, 2), ("A", 1, 2), ("B", 0, 1), ("B", 2, 1)]
+
+
+def test_lateness_stream_matches_one_pass_across_batches(spark, small_dir, tmp_path):
+    from tidemark.plans.words import word_lateness_class
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    rest = _split_table(spark, small_dir, "word_lines", str(inbox), "arrived_at")
+    schema = spark.read.parquet(str(inbox / "word_lines.parquet")).schema
+    src = lambda: spark.readStream.schema(schema).option("pathGlobFilter", "word_lines*.parquet").parquet(str(inbox))
+    main, late, state, ck = (str(tmp_path / n) for n in ("main", "late", "state", "ck"))
+    jobs.lateness_stream(spark, src(), main, late, state, ck)
+    _add_rest(rest, str(inbox), "word_lines")
+    jobs.lateness_stream(spark, src(), main, late, state, ck)
+    got = {r.line_id: r["class"] for r in _read_all(spark, main).collect()}
+    got.update({r.line_id: "too_late" for r in _read_all(spark, late).collect()})
+    want = {r.line_id: r["class"] for r in word_lateness_class(spark, small_dir).collect()}
+    assert got == want

@@ -8,9 +8,9 @@ the order (``chunk``), and the running value is computed in two phases:
 1. one aggregate per (key, chunk), with map-side partial aggregation;
 2. an exclusive prefix of those aggregates over each key's chunks, on a
    table of one row per (key, chunk);
-3. the rows, hash-partitioned by (key, chunk), are joined to their chunk's
-   prefix and finished with a window inside the chunk. The join and that
-   window share one exchange.
+3. the rows are joined to their chunk's prefix (the prefix table is small
+   and is broadcast once its size is measured) and finished with a window
+   inside the chunk, which is the one exchange of the rows, by (key, chunk).
 
 The largest task is bounded by the chunk size, not by the hottest key.
 Supported kinds are associative: ``sum``, ``count``, ``max``, ``min``,
@@ -98,19 +98,23 @@ def running_passes(df: DataFrame, key: Sequence[str | Column], order: Sequence[s
     """Several dependent running passes over one partitioning.
 
     Each pass is (specs, include_current); a pass's expressions may use the
-    columns earlier passes added. The rows are exchanged by (key, chunk) once;
-    every pass's per-chunk aggregate, prefix join and in-chunk window reuse
-    that partitioning, so k passes cost one shuffle of the rows, not k.
+    columns earlier passes added. The rows are exchanged by (key, chunk) once,
+    by the first pass's window; later windows reuse that partitioning. Each
+    pass's per-chunk aggregate reads the previous pass's output again, so the
+    in-chunk window work of pass i is repeated up to 2^(k-i) times for k
+    passes (k is at most 3 here): CPU traded for row shuffles.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in key] or [F.lit(0)]
     knames = [f"_rk{i}" for i in range(len(key_cols))]
-    # One exchange of the rows by (key, chunk); the per-chunk aggregates, the
-    # joins with the prefixes and the in-chunk windows all reuse it.
+    # No explicit exchange: the per-chunk aggregate shuffles only its partial
+    # results, the small prefix table is joined (broadcast once measured), and
+    # the in-chunk window exchanges the rows by (key, chunk). Later passes keep
+    # the same key and chunk columns, so their windows need no new exchange.
     d = df.withColumns({
         **dict(zip(knames, key_cols)),
         "_rc": chunk,
         "_ro": F.struct(*[F.col(c) for c in order]),
-    }).repartition(*knames, "_rc")
+    })
     wc = Window.partitionBy(*knames).orderBy("_rc")
     prev = wc.rowsBetween(Window.unboundedPreceding, -1)
     upto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -191,3 +191,50 @@ def global_totals_stream(stream: DataFrame, key: str, checkpoint: str, every: st
     totals = stream.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
     return (totals.writeStream.outputMode("complete").format("memory").queryName(query_name)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
+# ---------------------------------------------------------------- lateness with a side output
+
+def _latest_state(spark: SparkSession, state_dir: str, before_batch: int):
+    """The watermark input (greatest event time) stored by the last batch before ``before_batch``."""
+    done = [p for p in _list_batches(state_dir)
+            if int(os.path.basename(p)[len("batch="):]) < before_batch]
+    if not done:
+        return None
+    return spark.read.parquet(done[-1]).first()["max_ts"]
+
+
+def lateness_stream(spark: SparkSession, source: DataFrame, main_dir: str, late_dir: str, state_dir: str,
+                    checkpoint: str, size_us: int = 10_000_000, lateness_us: int = 1_000_000) -> None:
+    """Classify word rows per micro-batch, exactly as one ordered pass would.
+
+    Each batch starts from the greatest event time of all earlier batches,
+    stored under its batch id (so a replayed batch reads the same value), and
+    classifies its own rows in arrival order. On-time and accepted rows go to
+    the main output, too-late rows to the late side output.
+    """
+    from tidemark.plans.words import classify_lateness
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        good, _ = records.parse_words(batch)
+        words = good.dropDuplicates(["line_id"]).select("line_id", "arrived_at", "word", "ts")
+        carried = _latest_state(spark, state_dir, batch_id)
+        rows = words.withColumn("_carried", F.lit(False))
+        if carried is not None:
+            seed = spark.createDataFrame([(-1, None, None, carried)], words.schema) \
+                .withColumn("arrived_at", F.lit("0001-01-01 00:00:00").cast("timestamp")) \
+                .withColumn("_carried", F.lit(True))
+            rows = rows.unionByName(seed)
+        classed = classify_lateness(rows, size_us, lateness_us).filter(~F.col("_carried")).persist()
+        write_batch(classed.filter(F.col("class") != "too_late")
+                    .select("line_id", "word", "ts", "window_start", "class"), main_dir, batch_id)
+        write_batch(classed.filter(F.col("class") == "too_late")
+                    .select("line_id", "word", "ts", "arrived_at", "window_start"), late_dir, batch_id)
+        top = words.agg(F.max("ts").alias("m")).first()["m"]
+        newest = max([t for t in (carried, top) if t is not None], default=None)
+        state = spark.createDataFrame([(newest,)], "max_ts timestamp")
+        write_batch(state, state_dir, batch_id)
+        classed.unpersist()
+
+    from tidemark.streaming.runner import run_available_now
+    run_available_now(source, checkpoint, foreach_batch=sink)
