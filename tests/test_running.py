@@ -34,11 +34,13 @@ def _brute(rows, kinds):
                     res[name] = nn[-1] if nn else None
                 elif kind == "first":
                     res[name] = seen[0]
+                elif kind == "first_nonnull":
+                    res[name] = nn[0] if nn else None
             out[seq] = res
     return out
 
 
-KINDS = {"s": "sum", "c": "count", "mx": "max", "mn": "min", "l": "last", "f": "first"}
+KINDS = {"s": "sum", "c": "count", "mx": "max", "mn": "min", "l": "last", "f": "first", "fn": "first_nonnull"}
 
 
 @settings(max_examples=8, deadline=None)

@@ -14,8 +14,8 @@ the order (``chunk``), and the running value is computed in two phases:
 
 The largest task is bounded by the chunk size, not by the hottest key.
 Supported kinds are associative: ``sum``, ``count``, ``max``, ``min``,
-``last`` (last non-null value so far) and ``first`` (value of the key's first
-row, null included).
+``last`` (last non-null value so far), ``first`` (value of the key's first
+row, null included) and ``first_nonnull`` (earliest non-null value so far).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KINDS = ("sum", "count", "max", "min", "last", "first")
+KINDS = ("sum", "count", "max", "min", "last", "first", "first_nonnull")
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,8 @@ def _chunk_agg(kind: str, v: Column, order: Column) -> Column:
         return F.min(v)
     if kind == "last":
         return F.max_by(v, F.when(v.isNotNull(), order))
+    if kind == "first_nonnull":
+        return F.min_by(v, F.when(v.isNotNull(), order))
     return F.min_by(v, order)
 
 
@@ -63,6 +65,8 @@ def _prefix(kind: str, a: Column, prev, upto) -> Column:
         return F.min(a).over(prev)
     if kind == "last":
         return F.last(a, ignorenulls=True).over(prev)
+    if kind == "first_nonnull":
+        return F.first(a, ignorenulls=True).over(prev)
     return F.first(a).over(upto)
 
 
@@ -79,6 +83,8 @@ def _finish(kind: str, v: Column, p: Column, w) -> Column:
         return F.least(p, F.min(v).over(w))
     if kind == "last":
         return F.coalesce(F.last(v, ignorenulls=True).over(w), p)
+    if kind == "first_nonnull":
+        return F.coalesce(p, F.first(v, ignorenulls=True).over(w))
     return p
 
 

@@ -18,3 +18,5 @@ FROM kv_snapshots WHERE field IS NOT NULL"""
 RUNNING_LINE_COUNTS_SQL = """
 SELECT line_id, line, row_number() OVER (PARTITION BY line ORDER BY line_id) AS running_count
 FROM text_lines WHERE NOT starts_with(line, 'bug')"""
+
+POISON_LINES_SQL = "SELECT line_id, line FROM text_lines WHERE starts_with(line, 'bug')"

@@ -153,3 +153,6 @@ SELECT province_code, make_timestamp(ws) AS window_start, count(*) AS order_coun
        CAST(coalesce(sum(CAST(money AS DECIMAL(38,6))), 0) AS DOUBLE) AS money_total
 FROM kept WHERE wm_us IS NULL OR wm_us < ws + 3600000000 - 1000
 GROUP BY province_code, ws"""
+
+UNREADABLE_ORDERS_SQL = f"""WITH {parsed_orders_cte()}
+SELECT msg_id, payload FROM rec WHERE msg_id NOT IN (SELECT msg_id FROM orders)"""

@@ -65,3 +65,6 @@ tails AS (
 SELECT line_id, device,
        device || ':' || array_to_string(list_transform(list_reverse(tail), lambda t: t || '>'), '') AS result
 FROM tails"""
+
+UNREADABLE_SENSOR_LINES_SQL = f"""WITH {READINGS_CTE}
+SELECT line_id, line FROM lines WHERE line_id NOT IN (SELECT line_id FROM readings)"""

@@ -72,32 +72,40 @@ def reducing_state_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province, fold orders: sum money while the city matches, else blank.
 
-    The state starts as the province's first order. A later order of the same
-    city adds its money (nulls as 0) and clears the user; any other city turns
-    the state into the blank record (0, 0, null, null), whose city 0 only
-    orders of city 0 match again. So once a mismatch has happened the state's
-    city stays 0, and its money is the sum over city-0 orders since the last
-    blanking order. That is expressed with running counts, sums and "last"
-    values, each chunked by msg_id.
+    The state starts as the province's first order (city c1). A later order
+    of the same city adds its money (nulls as 0) and clears the user; any
+    other city turns the state into the blank record (0, 0, null, null),
+    whose city 0 only orders of city 0 match again. So from the first
+    mismatch m on, the state's city is 0, and blanking happens at m and at
+    every later order with a non-zero city. The money of a city-0 state is
+    the running money total S minus S at the last blanking order, which is
+    the later of m and the last non-zero-city order. Two chunked running
+    passes over msg_id: (position, c1, S), then (mismatches so far, position
+    and S at m, position and S at the last non-zero-city order).
     """
     o = _orders(spark, base_dir)
     money0 = F.coalesce(exact_money(F.col("money")), F.lit(0).cast(MONEY_DECIMAL))
-    first_mismatch = (F.col("city_code") != F.col("_c1")) & (F.col("_mis") == 1)
-    phase2 = F.col("_mis") > 0
-    blank = phase2 & (first_mismatch | (F.col("city_code") != 0))
-    p3 = running_passes(o, ["province_code"], ORDER, id_chunk("msg_id"), [
+    mismatch = F.col("city_code") != F.col("_c1")
+    nonzero = F.col("city_code") != 0
+    out = running_passes(o, ["province_code"], ORDER, id_chunk("msg_id"), [
         ([Running("_pos", F.lit(1), "count"),
           Running("_c1", F.col("city_code"), "first"),
           Running("_s", money0, "sum")], True),
-        ([Running("_mis", (F.col("city_code") != F.col("_c1")).cast("int"), "sum")], True),
-        ([Running("_b", F.when(blank, F.col("_s")), "last")], True),
-    ]).withColumn("_blank", blank)
+        ([Running("_mis", mismatch.cast("int"), "sum"),
+          Running("_pm", F.when(mismatch, F.col("_pos")), "first_nonnull"),
+          Running("_sm", F.when(mismatch, F.col("_s")), "first_nonnull"),
+          Running("_pnz", F.when(nonzero, F.col("_pos")), "last"),
+          Running("_snz", F.when(nonzero, F.col("_s")), "last")], True),
+    ])
+    phase2 = F.col("_mis") > 0
+    blank = phase2 & (nonzero | (F.col("_pos") == F.col("_pm")))
+    last_blank_s = F.when(F.col("_pnz") >= F.col("_pm"), F.col("_snz")).otherwise(F.col("_sm"))
     first_row = F.col("_pos") == 1
     money = (F.when(first_row, F.col("money"))
              .when(~phase2, F.col("_s").cast("double"))
-             .when(F.col("_blank"), F.lit(None))
-             .otherwise((F.col("_s") - F.col("_b")).cast("double")))
-    return p3.select(
+             .when(blank, F.lit(None))
+             .otherwise((F.col("_s") - last_blank_s).cast("double")))
+    return out.select(
         "msg_id", F.col("province_code").alias("key_province"),
         F.when(phase2, F.lit(0)).otherwise(F.col("province_code")).alias("province_code"),
         F.when(phase2, F.lit(0)).otherwise(F.col("city_code")).alias("city_code"),

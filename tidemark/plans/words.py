@@ -272,18 +272,19 @@ def state_ttl(spark: SparkSession, base_dir: str, ttl_s: float = 10.0) -> DataFr
     """A running count per word whose state expires after ``ttl`` without access.
 
     A row whose gap since the word's previous row is at least the TTL starts
-    the count again at 1. Both passes are chunked running aggregates.
+    the count again at 1. Two chunked running passes: the previous arrival and
+    the rows before, then the position of the latest restart.
     """
     w = words(spark, base_dir).select("line_id", "arrived_at", "word")
     chunk = time_chunk("arrived_at", _chunk_seconds(spark, base_dir))
     us = F.unix_micros(F.col("arrived_at"))
     restart = F.col("_prev").isNull() | (us - F.col("_prev") >= F.lit(int(ttl_s * SECOND)))
+    position = F.col("_before") + 1
     out = running_passes(w, ["word"], ARRIVAL, chunk, [
-        ([Running("_prev", us, "last")], False),
-        ([Running("_pos", F.lit(1), "count")], True),
-        ([Running("_start", F.when(restart, F.col("_pos")), "last")], True),
+        ([Running("_prev", us, "last"), Running("_before", F.lit(1), "count")], False),
+        ([Running("_start", F.when(restart, position), "last")], True),
     ])
-    return out.select("line_id", "word", (F.col("_pos") - F.col("_start") + 1).alias("state_count"))
+    return out.select("line_id", "word", (position - F.col("_start") + 1).alias("state_count"))
 
 
 def format_time(spark: SparkSession, base_dir: str) -> DataFrame:

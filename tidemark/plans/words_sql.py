@@ -191,3 +191,6 @@ FROM segs"""
 FORMATTED_TIME_SQL = f"""WITH {WORDS_CTE}
 SELECT line_id, word, strftime(ts, '%Y/%m/%d %H:%M:%S') AS ts_text,
        word || '_' || strftime(ts, '%Y/%m/%d %H:%M:%S') AS joined FROM words"""
+
+UNREADABLE_WORD_LINES_SQL = f"""WITH {WORDS_CTE}
+SELECT line_id, line FROM lines WHERE line_id NOT IN (SELECT line_id FROM words)"""
