@@ -115,3 +115,37 @@ def mark_closed(rows: DataFrame, end_us: Column, arrival_cols: Sequence[str],
     joined = with_idx.join(firsts, on="_idx", how="left")
     flag = F.coalesce(F.col("_first") < arrival(arrival_cols), F.lit(False))
     return joined.withColumn(out, flag).drop("_idx", "_first")
+
+
+def mark_closed_many(rows: DataFrame, end_us: Column, arrival_cols: Sequence[str], ts_us: Column,
+                     *, step_us: int, families: dict) -> DataFrame:
+    """Several window-closing flags from one crossing table.
+
+    ``families`` maps an output column to (events, delay_us, shift_us), where
+    ``events`` is a boolean Column choosing which rows drive that watermark
+    (None: all rows). Each flag is set when that watermark, over arrivals
+    strictly before the row, had reached ``end - 1 ms + shift``. One pass over
+    the rows feeds every family's table; the suffix minimum runs keyed by
+    family, and one join brings all flags back.
+    """
+    arr = arrival(arrival_cols)
+    arr_type = rows.select(arr).schema[0].dataType
+    asked = floor_div(end_us, step_us)
+    names = list(families)
+    entries = []
+    for i, name in enumerate(names):
+        events, delay_us, shift_us = families[name]
+        reached = crossing_index(ts_us, delay_us, step_us, shift_us)
+        mark = F.when(events, arr) if events is not None else arr
+        entries.append(F.struct(F.lit(i).alias("_fam"), reached.alias("_idx"), mark.alias("_m")))
+        entries.append(F.struct(F.lit(i).alias("_fam"), asked.alias("_idx"), F.lit(None).cast(arr_type).alias("_m")))
+    grid = (rows.select(F.explode(F.array(*entries)).alias("_g")).select("_g._fam", "_g._idx", "_g._m")
+            .groupBy("_fam", "_idx").agg(F.min("_m").alias("_m"))
+            .withColumn("_neg", -F.col("_idx")))
+    scanned = running(grid, ["_fam"], ["_neg"], floor_div(F.col("_neg"), INDEX_BLOCK),
+                      [Running("_first", F.col("_m"), "min")])
+    wide = scanned.groupBy("_idx").agg(*[
+        F.min(F.when(F.col("_fam") == i, F.col("_first"))).alias(f"_first{i}") for i in range(len(names))])
+    joined = rows.withColumn("_idx", asked).join(wide, on="_idx", how="left")
+    flags = {name: F.coalesce(F.col(f"_first{i}") < arr, F.lit(False)) for i, name in enumerate(names)}
+    return joined.withColumns(flags).drop("_idx", *[f"_first{i}" for i in range(len(names))])

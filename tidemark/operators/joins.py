@@ -21,18 +21,13 @@ def keep_open_windows(rows: DataFrame, side_col: str, sides: Sequence[str], arri
                       ts: str, size_us: int, delay_us: int) -> DataFrame:
     """Tumbling windows on ``ts``; rows whose window the join watermark had closed are dropped."""
     assigned = windows.tumbling(rows, ts, size_us)
-    flags = []
-    for i, side in enumerate(sides):
-        events = rows.filter(F.col(side_col) == F.lit(side)).select(*arrival_cols, ts)
-        name = f"_closed{i}"
-        assigned = eventtime.mark_closed(assigned, F.col("_we"), arrival_cols, events,
-                                         F.unix_micros(F.col(ts)), delay_us=delay_us,
-                                         step_us=size_us, out=name)
-        flags.append(F.col(name))
-    closed = flags[0]
-    for f in flags[1:]:
-        closed = closed & f
-    return assigned.filter(~closed).drop(*[f"_closed{i}" for i in range(len(sides))])
+    families = {f"_closed{i}": (F.col(side_col) == F.lit(side), delay_us, 0) for i, side in enumerate(sides)}
+    marked = eventtime.mark_closed_many(assigned, F.col("_we"), arrival_cols, F.unix_micros(F.col(ts)),
+                                        step_us=size_us, families=families)
+    closed = F.lit(True)
+    for name in families:
+        closed = closed & F.col(name)
+    return marked.filter(~closed).drop(*families)
 
 
 def window_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:

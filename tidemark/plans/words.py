@@ -79,13 +79,9 @@ def classify_lateness(w: DataFrame, size_us: int = 10 * SECOND, lateness_us: int
     ``accepted`` within the allowed lateness after it, ``too_late`` beyond.
     """
     assigned = windows.tumbling(w, "ts", size_us)
-    ts_us = F.unix_micros(F.col("ts"))
-    events = None
-    marked = eventtime.mark_closed(assigned, F.col("_we"), ARRIVAL, events, ts_us,
-                                   delay_us=delay_us, step_us=size_us, out="_past_end")
-    marked = eventtime.mark_closed(marked, F.col("_we"), ARRIVAL, events, ts_us,
-                                   delay_us=delay_us, step_us=size_us, shift_us=lateness_us,
-                                   out="_past_lateness")
+    marked = eventtime.mark_closed_many(
+        assigned, F.col("_we"), ARRIVAL, F.unix_micros(F.col("ts")), step_us=size_us,
+        families={"_past_end": (None, delay_us, 0), "_past_lateness": (None, delay_us, lateness_us)})
     cls = (F.when(F.col("_past_lateness"), "too_late")
            .when(F.col("_past_end"), "accepted").otherwise("on_time"))
     return marked.withColumn("class", cls).drop("_past_end", "_past_lateness")
