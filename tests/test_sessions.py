@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.session_reference import sessions as reference
+from tests.session_replay import sessions as replay
 from tidemark.operators.sessions import watermark_sessions
 
 S = 1_000_000
@@ -39,6 +39,6 @@ def test_random_streams_match_replay(spark):
         ts = t - (rnd.randint(0, 30 * S) if rnd.random() < 0.2 else rnd.randint(0, S))
         rows.append((i, rnd.choice(["a", "a", "a", "b", "c"]), ts))
     got = _run(spark, rows)
-    want = reference([((i,), w, ts) for i, w, ts in rows], 5 * S)
+    want = replay([((i,), w, ts) for i, w, ts in rows], 5 * S)
     assert got == [(k, s / S, e / S, n) for k, s, e, n in want]
     assert len(got) > 20

@@ -23,8 +23,8 @@ def test_upsert_hash_writes_every_field(spark, tmp_path):
 def test_put_cells_and_publish(spark, tmp_path):
     cells = spark.createDataFrame([("U1", "province", "11000", "5.0")], "row_key string, family string, qualifier string, value string")
     (tmp_path / "cells").mkdir()
-    put_cells(cells, functools.partial(FakeWideColumn, str(tmp_path / "cells")), "flink-hbase")
-    assert read_log(str(tmp_path / "cells")) == [["flink-hbase", "U1", "province", "11000", "5.0"]]
+    put_cells(cells, functools.partial(FakeWideColumn, str(tmp_path / "cells")), "order_cells")
+    assert read_log(str(tmp_path / "cells")) == [["order_cells", "U1", "province", "11000", "5.0"]]
     bodies = spark.createDataFrame([("a",), (None,), ("",)], "body string")
     (tmp_path / "q").mkdir()
     publish_queue(bodies, functools.partial(FakeQueue, str(tmp_path / "q")), "orders")
