@@ -107,7 +107,7 @@ def queue_ingest_stream(spark: SparkSession, source: DataFrame, out_dir: str, se
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         kept = first_deliveries(batch)
-        seen_files = [p for p in _list_batches(seen_dir) if not p.endswith(f"batch={batch_id:012d}")]
+        seen_files = [p for p in _list_batches(seen_dir, spark) if not p.endswith(f"batch={batch_id:012d}")]
         if seen_files:
             seen = spark.read.parquet(*seen_files)
             kept = kept.join(seen, on="correlation_id", how="left_anti")
@@ -120,11 +120,25 @@ def queue_ingest_stream(spark: SparkSession, source: DataFrame, out_dir: str, se
     run_available_now(source, checkpoint, foreach_batch=sink)
 
 
-def _list_batches(root: str) -> list[str]:
-    if not os.path.isdir(root):
+def _list_batches(root: str, spark: SparkSession | None = None) -> list[str]:
+    """Completed per-batch folders under ``root``, oldest first.
+
+    Listed through Hadoop's FileSystem API, so shared folders on HDFS or
+    object stores work as well as local ones. A folder counts once its
+    ``_SUCCESS`` marker exists, i.e. once its write committed.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return []
-    return sorted(os.path.join(root, d) for d in os.listdir(root)
-                  if d.startswith("batch=") and os.path.exists(os.path.join(root, d, "_SUCCESS")))
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(f"{root.rstrip('/')}/{name}")
+    return sorted(out)
 
 
 # ---------------------------------------------------------------- recoverable counting
@@ -197,7 +211,7 @@ def global_totals_stream(stream: DataFrame, key: str, checkpoint: str, every: st
 
 def _latest_state(spark: SparkSession, state_dir: str, before_batch: int):
     """The watermark input (greatest event time) stored by the last batch before ``before_batch``."""
-    done = [p for p in _list_batches(state_dir)
+    done = [p for p in _list_batches(state_dir, spark)
             if int(os.path.basename(p)[len("batch="):]) < before_batch]
     if not done:
         return None
