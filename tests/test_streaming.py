@@ -148,3 +148,19 @@ def test_lateness_stream_matches_one_pass_across_batches(spark, small_dir, tmp_p
     got.update({r.line_id: "too_late" for r in _read_all(spark, late).collect()})
     want = {r.line_id: r["class"] for r in word_lateness_class(spark, small_dir).collect()}
     assert got == want
+
+
+def test_refreshing_lookup_stream_matches_batch(spark, small_dir, tmp_path):
+    from tidemark.plans.lookups import city_lookup_refreshing
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    rest = _split_table(spark, small_dir, "order_messages", str(inbox), "msg_id")
+    snapshots = lambda: spark.read.parquet(os.path.join(small_dir, "kv_snapshots.parquet"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.refreshing_lookup_stream(spark, str(inbox), snapshots, out, ck)
+    _add_rest(rest, str(inbox), "order_messages")
+    jobs.refreshing_lookup_stream(spark, str(inbox), snapshots, out, ck)
+    got = _read_all(spark, out).drop("batch")
+    want = city_lookup_refreshing(spark, small_dir)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0

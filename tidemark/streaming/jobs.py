@@ -252,3 +252,38 @@ def lateness_stream(spark: SparkSession, source: DataFrame, main_dir: str, late_
 
     from tidemark.streaming.runner import run_available_now
     run_available_now(source, checkpoint, foreach_batch=sink)
+
+
+# ---------------------------------------------------------------- refreshing lookup
+
+def refreshing_lookup_stream(spark: SparkSession, base_dir: str, load_snapshots, out_dir: str,
+                             checkpoint: str, topic: str = "orders") -> None:
+    """City names for streamed orders from a lookup map replaced whole at each poll.
+
+    ``load_snapshots()`` returns every poll stored so far as (snapshot_id,
+    polled_at, field, value) rows; it is called again for every micro-batch,
+    so new polls take effect as they land. Polls are immutable versions and
+    each order picks the one in force at its producer time, so a replayed
+    batch resolves to the same names.
+    """
+    from tidemark.operators import lookup
+
+    src = read_table_stream(spark, base_dir, "order_messages")
+    recs = src.filter(F.col("topic") == topic).select("msg_id", "topic", "kafka_ts", "payload") \
+        .dropDuplicates(["msg_id"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        good, _ = records.parse_orders(batch)
+        entries = load_snapshots().filter(F.col("field").isNotNull())
+        polls = entries.select("snapshot_id", "polled_at").distinct()
+        versioned = lookup.as_of_version(good.select("msg_id", "kafka_ts", "city_code"), "kafka_ts",
+                                         lookup.snapshot_intervals(polls, "snapshot_id", "polled_at"),
+                                         "snapshot_id")
+        names = entries.select(F.col("snapshot_id").alias("_sid"), F.col("field").alias("_lk"),
+                               F.col("value").alias("city_name"))
+        named = versioned.withColumns({"_sid": F.col("snapshot_id"), "_lk": F.col("city_code").cast("string")}) \
+            .join(names, on=["_sid", "_lk"], how="left")
+        write_batch(named.select("msg_id", "city_code", "snapshot_id", "city_name"), out_dir, batch_id)
+
+    from tidemark.streaming.runner import run_available_now
+    run_available_now(recs, checkpoint, foreach_batch=sink)
