@@ -164,3 +164,18 @@ def test_refreshing_lookup_stream_matches_batch(spark, small_dir, tmp_path):
     want = city_lookup_refreshing(spark, small_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_running_totals_stream_matches_batch_fold(spark, small_dir, tmp_path):
+    from tidemark.plans.state import reducing_state_sum
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    rest = _split_table(spark, small_dir, "order_messages", str(inbox), "msg_id")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.running_totals_stream(spark, jobs.order_stream(spark, str(inbox)), "province_code", "msg_id", "money", out, ck)
+    _add_rest(rest, str(inbox), "order_messages")
+    jobs.running_totals_stream(spark, jobs.order_stream(spark, str(inbox)), "province_code", "msg_id", "money", out, ck)
+    got = {r.msg_id: r.running_total for r in _read_all(spark, out).collect()}
+    want = {r.msg_id: r.total for r in reducing_state_sum(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)

@@ -287,3 +287,61 @@ def refreshing_lookup_stream(spark: SparkSession, base_dir: str, load_snapshots,
 
     from tidemark.streaming.runner import run_available_now
     run_available_now(recs, checkpoint, foreach_batch=sink)
+
+
+# ---------------------------------------------------------------- per-row keyed state in streams
+
+TOTALS_STATE = "count long, total string"
+
+
+def _running_totals(order_col: str, key_col: str, value_col: str):
+    from decimal import Decimal
+
+    def update(key, pdfs, state: GroupState):
+        count, total = (state.get[0], Decimal(state.get[1])) if state.exists else (0, Decimal(0))
+        parts = list(pdfs)
+        if not parts:
+            return
+        pdf = pd.concat(parts).sort_values(order_col)
+        counts, totals = [], []
+        for v in pdf[value_col]:
+            count += 1
+            if v is not None and not pd.isna(v):
+                total += Decimal(repr(float(v)))
+            counts.append(count)
+            totals.append(float(total))
+        state.update((count, str(total)))
+        yield pd.DataFrame({order_col: pdf[order_col].astype("int64").to_numpy(),
+                            key_col: pdf[key_col].to_numpy(),
+                            "running_count": pd.Series(counts, dtype="int64").to_numpy(),
+                            "running_total": pd.Series(totals, dtype="float64").to_numpy()})
+    return update
+
+
+def running_totals_stream(spark: SparkSession, source: DataFrame, key_col: str, order_col: str,
+                          value_col: str, out_dir: str, checkpoint: str) -> None:
+    """One output row per input row: the key's running count and exact running sum.
+
+    The per-key (count, total) is keyed state kept in the checkpoint; within
+    a micro-batch a key's rows are folded in ``order_col`` order, so the
+    output equals one ordered pass when batches follow that order. Nulls add
+    nothing to the sum.
+    """
+    from tidemark.session import ship_package
+    ship_package(spark)
+    key_type = source.schema[key_col].dataType.simpleString()
+    out_schema = f"{order_col} long, {key_col} {key_type}, running_count long, running_total double"
+    folded = source.select(order_col, key_col, value_col).groupBy(key_col).applyInPandasWithState(
+        _running_totals(order_col, key_col, value_col), out_schema, TOTALS_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    from tidemark.streaming.runner import run_available_now
+    run_available_now(folded, checkpoint, sink_path=out_dir)
+
+
+def order_stream(spark: SparkSession, base_dir: str, topic: str = "orders") -> DataFrame:
+    """Parsed orders of a topic as a stream, one per msg_id, quarantine excluded."""
+    src = read_table_stream(spark, base_dir, "order_messages")
+    recs = src.filter(F.col("topic") == topic).select("msg_id", "topic", "kafka_ts", "payload") \
+        .dropDuplicates(["msg_id"])
+    good, _ = records.parse_orders(recs)
+    return good
