@@ -75,22 +75,23 @@ def early_panes(kept: DataFrame, key: Sequence[str], t_col: str, size_us: int, t
 
     The pane at tick t holds rows with time < t; with ``purge`` only those
     since the previous tick. ``kept`` carries ``_ws``/``_we`` (µs). Rows are
-    first counted per (key, window, tick bucket), so each window's tick list is
-    joined against at most size/tick buckets.
+    counted per (key, window, tick bucket); a window has at most
+    size/tick buckets, so they are gathered into one short array per window
+    and every tick's pane is computed from it without another join.
     """
     us = F.unix_micros(F.col(t_col))
     bucketed = kept.withColumn("_b", floor_to(us, tick_us) + F.lit(tick_us))
     per_bucket = bucketed.groupBy(*key, "_ws", "_we", "_b").agg(
         F.count(F.lit(1)).alias("_n"), F.min(us).alias("_first"))
-    windows = per_bucket.groupBy(*key, "_ws", "_we").agg(F.min("_first").alias("_first"))
-    ticks = windows.select(*key, "_ws", "_we", F.explode(
+    per_window = per_bucket.groupBy(*key, "_ws", "_we").agg(
+        F.min("_first").alias("_first"), F.collect_list(F.struct("_b", "_n")).alias("_bs"))
+    ticks = per_window.select(*key, "_ws", "_bs", F.explode(
         ticks_for(F.col("_ws"), F.col("_we"), F.col("_first"), tick_us)).alias("_t"))
-    joined = ticks.join(per_bucket.select(*key, "_ws", "_b", "_n"), on=[*key, "_ws"], how="left")
-    cond = (F.col("_b") == F.col("_t")) if purge else (F.col("_b") <= F.col("_t"))
-    panes = joined.groupBy(*key, "_ws", "_t").agg(
-        F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long").alias("_count"))
-    return panes.select(*key, F.timestamp_micros("_ws").alias("window_start"),
-                        F.timestamp_micros("_t").alias("tick"), "_count")
+    t = F.col("_t")
+    in_pane = (lambda x: x["_b"] == t) if purge else (lambda x: x["_b"] <= t)
+    count = F.aggregate(F.filter("_bs", in_pane), F.lit(0).cast("long"), lambda acc, x: acc + x["_n"])
+    return ticks.select(*key, F.timestamp_micros("_ws").alias("window_start"),
+                        F.timestamp_micros("_t").alias("tick"), count.alias("_count"))
 
 
 def number_in_window(kept: DataFrame, key: Sequence[str], order: Sequence[str],

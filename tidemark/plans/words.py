@@ -230,23 +230,28 @@ def emit_early_clock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_last_n(spark: SparkSession, base_dir: str, size_us: int = 4 * SECOND,
                 tick_us: int = 2 * SECOND) -> DataFrame:
-    """At each 2 s clock firing of a 4 s window, only the most recent row remains."""
+    """At each 2 s clock firing of a 4 s window, only the most recent row remains.
+
+    Per tick bucket the rows are counted and the latest one kept; a window's
+    few buckets (size/tick) are gathered into one array, from which every
+    tick takes the latest row and the count of rows arrived before it.
+    """
     assigned = _clock_tumbling(words(spark, base_dir), size_us)
     us = F.unix_micros(F.col("arrived_at"))
     order = F.struct(F.col("arrived_at"), F.col("line_id"))
     per_bucket = assigned.withColumn("_b", floor_to(us, tick_us) + F.lit(tick_us)).groupBy(
         "word", "_ws", "_we", "_b").agg(
-        F.count(F.lit(1)).alias("_n"), F.max_by("line_id", order).alias("_last"),
-        F.max(order).alias("_last_order"), F.min(us).alias("_first"))
-    wins = per_bucket.groupBy("word", "_ws", "_we").agg(F.min("_first").alias("_first"))
-    ticks = wins.select("word", "_ws", F.explode(
+        F.count(F.lit(1)).alias("_n"), F.max(order).alias("_last"), F.min(us).alias("_first"))
+    per_window = per_bucket.groupBy("word", "_ws", "_we").agg(
+        F.min("_first").alias("_first"), F.collect_list(F.struct("_b", "_n", "_last")).alias("_bs"))
+    ticks = per_window.select("word", "_ws", "_bs", F.explode(
         windows.ticks_for(F.col("_ws"), F.col("_we"), F.col("_first"), tick_us)).alias("_t"))
-    joined = ticks.join(per_bucket.select("word", "_ws", "_b", "_n", "_last", "_last_order"),
-                        on=["word", "_ws"]).filter(F.col("_b") <= F.col("_t"))
-    fired = joined.groupBy("word", "_ws", "_t").agg(
-        F.max_by("_last", "_last_order").alias("line_id"), F.sum("_n").cast("long").alias("window_rows_seen"))
-    return fired.select("word", F.timestamp_micros("_ws").alias("window_start"),
-                        F.timestamp_micros("_t").alias("tick"), "line_id", "window_rows_seen")
+    seen = F.filter("_bs", lambda x: x["_b"] <= F.col("_t"))
+    rows_seen = F.aggregate(seen, F.lit(0).cast("long"), lambda acc, x: acc + x["_n"])
+    latest = F.array_max(F.transform(seen, lambda x: x["_last"]))
+    return ticks.select("word", F.timestamp_micros("_ws").alias("window_start"),
+                        F.timestamp_micros("_t").alias("tick"), latest["line_id"].alias("line_id"),
+                        rows_seen.alias("window_rows_seen"))
 
 
 # ---------------------------------------------------------------- count, global, state
