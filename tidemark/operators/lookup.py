@@ -28,42 +28,57 @@ def lookup(rows: DataFrame, probe: Column, mapping: DataFrame, key: str, value:
     return rows.withColumn("_lk", probe).join(m, on="_lk", how="left").drop("_lk")
 
 
-def snapshot_intervals(polls: DataFrame, version: str, at: str, bucket_us: int = HOUR_US) -> DataFrame:
+def poll_span(polls: DataFrame, at: str, bucket_us: int = HOUR_US) -> tuple[int, int] | None:
+    """First and last time bucket of the polls: two numbers read back to the driver."""
+    row = polls.agg(F.min(F.unix_micros(F.col(at))).alias("lo"), F.max(F.unix_micros(F.col(at))).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    return row["lo"] // bucket_us, row["hi"] // bucket_us
+
+
+def snapshot_intervals(polls: DataFrame, version: str, at: str, span: tuple[int, int] | None,
+                       bucket_us: int = HOUR_US) -> DataFrame:
     """Validity of each poll: from its time until the next poll's.
 
     Polls at the same time are ordered by version, so the greatest version
     wins a tie. The first poll also serves everything before it and the last
     everything after it. Each interval is listed once per time bucket it
     overlaps, clamped to the buckets the polls span, so rows find their
-    poll with an equi-join on the bucket plus a range test.
+    poll with an equi-join on the bucket plus a range test. The next poll's
+    time is a running value in descending order (chunked by day), so no
+    single task orders all polls.
     """
-    from pyspark.sql import Window
+    from tidemark.operators.running import Running, running
+    bmin, bmax = span if span else (0, 0)
     us = F.unix_micros(F.col(at))
-    p = polls.select(version, us.alias("_p"))
-    w = Window.orderBy("_p", version)
-    iv = p.withColumns({"_lo": F.when(F.row_number().over(w) == 1, F.lit(None)).otherwise(F.col("_p")),
-                        "_hi": F.lead("_p").over(w)})
-    span = p.agg(floor_div(F.min("_p"), bucket_us).alias("_bmin"), floor_div(F.max("_p"), bucket_us).alias("_bmax"))
-    iv = iv.crossJoin(F.broadcast(span))
-    lo_b = F.coalesce(floor_div(F.col("_lo"), bucket_us), F.col("_bmin"))
-    hi_b = F.coalesce(floor_div(F.col("_hi") - 1, bucket_us), F.col("_bmax"))
+    p = polls.select(version, us.alias("_p")).withColumns({"_np": -F.col("_p"), "_nv": -F.col(version)})
+    day = 86_400 * 1_000_000
+    iv = running(p, [], ["_np", "_nv"], floor_div(F.col("_np"), day),
+                 [Running("_hi", F.col("_p"), "last"), Running("_later", F.lit(1), "count")],
+                 include_current=False)
+    iv = running(iv, [], ["_p", version], floor_div(F.col("_p"), day),
+                 [Running("_earlier", F.lit(1), "count")], include_current=False)
+    iv = iv.withColumn("_lo", F.when(F.col("_earlier") == 0, F.lit(None)).otherwise(F.col("_p")))
+    iv = iv.withColumn("_hi", F.when(F.col("_later") == 0, F.lit(None)).otherwise(F.col("_hi")))
+    lo_b = F.coalesce(floor_div(F.col("_lo"), bucket_us), F.lit(bmin))
+    hi_b = F.coalesce(floor_div(F.col("_hi") - 1, bucket_us), F.lit(bmax))
     iv = iv.filter(F.col("_hi").isNull() | F.col("_lo").isNull() | (F.col("_hi") > F.col("_lo")))
-    return iv.select(version, "_lo", "_hi", "_bmin", "_bmax",
-                     F.explode(F.sequence(F.least(lo_b, F.col("_bmax")), F.greatest(hi_b, F.col("_bmin")))).alias("_b"))
+    return iv.select(version, "_lo", "_hi", F.explode(
+        F.sequence(F.least(lo_b, F.lit(bmax)), F.greatest(hi_b, F.lit(bmin)))).alias("_b"))
 
 
 def as_of_version(rows: DataFrame, at: str, intervals: DataFrame, version: str,
-                  bucket_us: int = HOUR_US) -> DataFrame:
+                  span: tuple[int, int] | None, bucket_us: int = HOUR_US) -> DataFrame:
     """Attach the version valid at each row's time ``at`` (see ``snapshot_intervals``)."""
+    bmin, bmax = span if span else (0, 0)
     us = F.unix_micros(F.col(at))
-    bounds = intervals.select("_bmin", "_bmax").limit(1)
-    r = rows.withColumn("_t", us).crossJoin(F.broadcast(bounds))
-    r = r.withColumn("_b", F.least(F.greatest(floor_div(F.col("_t"), bucket_us), F.col("_bmin")), F.col("_bmax")))
+    r = rows.withColumn("_t", us)
+    r = r.withColumn("_b", F.least(F.greatest(floor_div(F.col("_t"), bucket_us), F.lit(bmin)), F.lit(bmax)))
     iv = intervals.select("_b", F.col(version).alias("_v"), "_lo", "_hi")
     joined = r.join(iv, on="_b", how="left").filter(
         F.col("_v").isNull() | ((F.col("_lo").isNull() | (F.col("_t") >= F.col("_lo")))
                                 & (F.col("_hi").isNull() | (F.col("_t") < F.col("_hi")))))
-    return joined.withColumnRenamed("_v", version).drop("_t", "_b", "_bmin", "_bmax", "_lo", "_hi")
+    return joined.withColumnRenamed("_v", version).drop("_t", "_b", "_lo", "_hi")
 
 
 def csv_id_name_map(lines: DataFrame, line_no: str = "line_no", line: str = "line",

@@ -25,8 +25,9 @@ def city_lookup_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def _refreshing(spark: SparkSession, base_dir: str, o: DataFrame) -> DataFrame:
     entries = kv_entries(spark, base_dir)
     polls = entries.filter(F.col("field").isNotNull()).select("snapshot_id", "polled_at").distinct()
-    intervals = lookup.snapshot_intervals(polls, "snapshot_id", "polled_at")
-    versioned = lookup.as_of_version(o, "kafka_ts", intervals, "snapshot_id")
+    span = lookup.poll_span(polls, "polled_at")
+    intervals = lookup.snapshot_intervals(polls, "snapshot_id", "polled_at", span)
+    versioned = lookup.as_of_version(o, "kafka_ts", intervals, "snapshot_id", span)
     names = entries.filter(F.col("field").isNotNull()).select(
         F.col("snapshot_id").alias("_sid"), F.col("field").alias("_lk"), F.col("value").alias("city_name"))
     keyed = versioned.withColumns({"_sid": F.col("snapshot_id"), "_lk": F.col("city_code").cast("string")})

@@ -25,6 +25,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     later one-row-per-id step finds the rows already placed and needs no
     second exchange.
     """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        # The workload's wall times, hour and day boundaries are UTC.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(base_dir, name))
     df = df.select(*columns) if columns else df
     if spread:

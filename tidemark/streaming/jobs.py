@@ -276,9 +276,10 @@ def refreshing_lookup_stream(spark: SparkSession, base_dir: str, load_snapshots,
         good, _ = records.parse_orders(batch)
         entries = load_snapshots().filter(F.col("field").isNotNull())
         polls = entries.select("snapshot_id", "polled_at").distinct()
+        span = lookup.poll_span(polls, "polled_at")
         versioned = lookup.as_of_version(good.select("msg_id", "kafka_ts", "city_code"), "kafka_ts",
-                                         lookup.snapshot_intervals(polls, "snapshot_id", "polled_at"),
-                                         "snapshot_id")
+                                         lookup.snapshot_intervals(polls, "snapshot_id", "polled_at", span),
+                                         "snapshot_id", span)
         names = entries.select(F.col("snapshot_id").alias("_sid"), F.col("field").alias("_lk"),
                                F.col("value").alias("city_name"))
         named = versioned.withColumns({"_sid": F.col("snapshot_id"), "_lk": F.col("city_code").cast("string")}) \
