@@ -46,9 +46,9 @@ kept AS (
 
 def _sliding(size: int, slide: int) -> str:
     n = size // slide
+    each = " UNION ALL ".join(f"SELECT wm.*, {_floor('ts_us', slide)} - {k * slide} AS ws FROM wm" for k in range(n))
     return f"""
-sw AS (
-  SELECT wm.*, {_floor('ts_us', slide)} - k * {slide} AS ws FROM wm, range({n}) AS r(k)),
+sw AS ({each}),
 kept AS (
   SELECT *, ws + {size} AS we FROM sw WHERE wm_us IS NULL OR wm_us < ws + {size} - 1000)"""
 
