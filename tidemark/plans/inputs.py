@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.delivery import first_deliveries
 from tidemark.operators.running import Running, id_chunk, running
 from tidemark.session import scratch_dir
+from tidemark.sources.broker import one_per_id
 from tidemark.sources.tables import read_table
 
 
@@ -43,7 +44,7 @@ def queue_ingest_once(spark: SparkSession, base_dir: str) -> DataFrame:
 def kv_snapshot_poll(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every non-empty poll of the hash, whole, as (snapshot_id, polled_at, field, value)."""
     polls = read_table(spark, base_dir, "kv_snapshots", ["snapshot_id", "polled_at", "field", "value"])
-    return polls.filter(F.col("field").isNotNull()).dropDuplicates(["snapshot_id", "field"])
+    return one_per_id(polls.filter(F.col("field").isNotNull()), ["snapshot_id", "field"])
 
 
 def recoverable_line_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.formatting import double_text, exact_money, whole_number_text
 from tidemark.operators import records, routing
-from tidemark.sources.broker import read_topic
+from tidemark.sources.broker import one_per_id, read_topic
 
 ORDER_COLUMNS = ["msg_id", "province_code", "city_code", "user_id", "money"]
 DECLARED_FIELDS = ["province_code", "city_code", "user_id", "money"]
@@ -28,13 +28,13 @@ def orders(spark: SparkSession, base_dir: str, topics="orders",
     """
     raw = read_topic(spark, base_dir, topics, ["msg_id", "topic", "kafka_ts", "payload"], dedup=False)
     good, _ = records.parse_orders(raw, keep)
-    return good.dropDuplicates(["msg_id"])
+    return one_per_id(good)
 
 
 def order_quarantine(spark: SparkSession, base_dir: str, topics="orders") -> DataFrame:
     raw = read_topic(spark, base_dir, topics, ["msg_id", "topic", "kafka_ts", "payload"], dedup=False)
     _, bad = records.parse_orders(raw)
-    return bad.dropDuplicates(["msg_id"])
+    return one_per_id(bad)
 
 
 def parse_orders(spark: SparkSession, base_dir: str, topic: str = "orders") -> DataFrame:

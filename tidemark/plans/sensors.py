@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import records, windows
 from tidemark.operators.running import rate_chunk_seconds, running_tail, time_chunk
+from tidemark.sources.broker import one_per_id
 from tidemark.sources.tables import read_table
 
 ARRIVAL = ["arrived_at", "line_id"]
@@ -21,12 +22,12 @@ def sensor_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readable readings, one per line_id; copies are collapsed after parsing."""
     good, _ = records.parse_sensors(sensor_lines(spark, base_dir))
-    return good.dropDuplicates(["line_id"])
+    return one_per_id(good, "line_id")
 
 
 def sensor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     _, bad = records.parse_sensors(sensor_lines(spark, base_dir))
-    return bad.dropDuplicates(["line_id"])
+    return one_per_id(bad, "line_id")
 
 
 def sensor_readings_parse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import millis_to_timestamp
 from tidemark.operators import joins
+from tidemark.sources.broker import one_per_id
 from tidemark.sources.tables import read_table
 
 ARRIVAL = ["arrived_at", "row_id"]
@@ -16,9 +17,9 @@ DELAY_US = 1_000_000
 
 def stream_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per row_id; rows without a key take no part."""
-    rows = read_table(spark, base_dir, "join_stream_rows",
-                      ["row_id", "side", "key", "value", "ts_ms", "arrived_at"],
-                      spread_by="row_id").dropDuplicates(["row_id"])
+    rows = one_per_id(read_table(spark, base_dir, "join_stream_rows",
+                                 ["row_id", "side", "key", "value", "ts_ms", "arrived_at"],
+                                 spread_by="row_id"), "row_id")
     return rows.filter(F.col("key").isNotNull()).withColumn("ts", millis_to_timestamp(F.col("ts_ms")))
 
 

@@ -15,6 +15,7 @@ from tidemark.functions.formatting import epoch_ms_text
 from tidemark.functions.timecols import floor_to
 from tidemark.operators import eventtime, records, windows
 from tidemark.operators.running import Running, rate_chunk_seconds, running_passes, time_chunk
+from tidemark.sources.broker import one_per_id
 from tidemark.sources.tables import read_table
 
 ARRIVAL = ["arrived_at", "line_id"]
@@ -34,12 +35,12 @@ def words(spark: SparkSession, base_dir: str) -> DataFrame:
     the narrower parsed rows.
     """
     good, _ = records.parse_words(word_lines(spark, base_dir))
-    return good.dropDuplicates(["line_id"])
+    return one_per_id(good, "line_id")
 
 
 def word_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     _, bad = records.parse_words(word_lines(spark, base_dir))
-    return bad.dropDuplicates(["line_id"])
+    return one_per_id(bad, "line_id")
 
 
 def word_event_time(spark: SparkSession, base_dir: str) -> DataFrame:

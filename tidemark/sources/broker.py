@@ -18,9 +18,17 @@ from tidemark.sources.tables import read_table, read_table_stream
 RECORD_COLUMNS = ["msg_id", "topic", "kafka_partition", "kafka_offset", "kafka_ts", "payload"]
 
 
-def one_per_id(df: DataFrame, id_col: str = "msg_id") -> DataFrame:
-    """Collapse redelivered copies (whole-row repeats) to one row per id."""
-    return df.dropDuplicates([id_col])
+def one_per_id(df: DataFrame, id_col: str | list[str] = "msg_id") -> DataFrame:
+    """Collapse redelivered copies (whole-row repeats) to one row per id.
+
+    Written as a grouping on the id that keeps the first value of every other
+    column (copies are equal, so any is the row); Spark combines it map-side
+    before the shuffle. It is used instead of ``dropDuplicates(subset)``,
+    which on this Spark version breaks a later ``exceptAll`` on the result.
+    """
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    others = [c for c in df.columns if c not in ids]
+    return df.groupBy(*ids).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
 
 
 def read_topic(spark: SparkSession, base_dir: str, topics: str | Sequence[str] = "orders",
