@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tidemark.plans import orders
 
 
@@ -23,7 +25,9 @@ def java_double_text(x):
     return ("-" if sign else "") + f"{mant}E{e}"
 
 
-def test_index_documents_and_cells(spark, small_dir):
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_index_documents_and_cells(spark, request, tables):
+    small_dir = request.getfixturevalue(tables)
     parsed = {r.msg_id: r for r in orders.parse_orders(spark, small_dir).collect()}
     docs = orders.orders_to_search_index(spark, small_dir).collect()
     want = sorted((str(o.province_code), str(o.city_code), o.user_id if o.user_id is not None else "null",
