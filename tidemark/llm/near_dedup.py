@@ -12,13 +12,15 @@ Pairs within a key are never listed. Each key's smallest class is its pivot,
 and all others are compared with it on their full shingle sets. Classes that
 the pivot has joined need no further comparison with each other. Those that
 it has not are compared with the rest of the key, except where the distances
-to the pivot differ by more than the allowed distance: Jaccard distance is a
-metric, so such a pair cannot be near.
+to the pivot differ by more than the allowed distance (Jaccard distance is a
+metric, so such a pair cannot be near) or where the signatures differ in more
+than 22 places, which sets of similarity 0.8 do once in 200,000 pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -32,6 +34,8 @@ from tidemark.llm.words import mixed, shingle_hashes, spaced_words, word_hashes
 from tidemark.session import ship_package
 
 CHUNKS, PLACES = 10, 5
+PLANES = 4
+MOST_DIFFERENT = 22
 _SEEDS = mixed(np.arange(1, 2 * CHUNKS * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS, _SHIFTS = _SEEDS[::2] | np.uint64(1), _SEEDS[1::2]
 
@@ -62,6 +66,16 @@ def _classes(size: int):
     return run
 
 
+def _bit_planes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lowest bits of a signature's places, one number for each bit, to compare signatures by XOR."""
+    weights = np.uint64(1) << np.arange(CHUNKS * PLACES, dtype=np.uint64)
+    for batch in batches:
+        rows = np.frombuffer(b"".join(batch["signature"]), dtype=np.uint16).reshape(len(batch), CHUNKS * PLACES)
+        yield pd.DataFrame({"class": batch["class"]} | {
+            f"p{i}": (((rows >> i) & 1).astype(np.uint64) * weights).sum(axis=1).astype(np.int64)
+            for i in range(PLANES)})
+
+
 def _index_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if batch.empty:
@@ -142,13 +156,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       F.coalesce("component", "class").alias("component")))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low <> high").select("key"))
-    placed = stored(placed.join(open_keys, "key"), "near-open")
+    planes = classes.select("class", "signature").mapInPandas(
+        _bit_planes, "class long, " + ", ".join(f"p{i} long" for i in range(PLANES)))
+    placed = stored(placed.join(open_keys, "key").join(planes, "class"), "near-open")
+    different = F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), (
+        F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}")) for i in range(PLANES))))
     apart = placed.where("class <> pivot").alias("x").where(
         F.col("distance") * 100 > 100 - percent)
     rest = placed.where("class <> pivot").alias("y")
     pairs = (apart.join(rest, (F.col("x.key") == F.col("y.key"))
                         & (F.col("x.component") != F.col("y.component"))
-                        & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9))
+                        & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9)
+                        & (different <= MOST_DIFFERENT))
              .select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b"))
              .distinct())
     more = _compared(pairs, texts, shingle_words).where(near).select("a", "b")
