@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import load, stored
-from tidemark.llm.suffixes import RangeHashes, permuted_prefixes, suffix_array
+from tidemark.llm.suffixes import RangeHashes, prefix_repeats, suffix_array
 from tidemark.session import ship_package
 
 PIECE = 32
@@ -77,7 +77,7 @@ def _repeated_windows(length: int):
         text[starts[1:] - 1] = 1
         text = np.append(text, 0)
         hashes = RangeHashes(text)
-        repeated = permuted_prefixes(suffix_array(text, hashes, length), hashes, length) >= length
+        repeated = prefix_repeats(suffix_array(text, hashes, length), hashes, length).astype(np.int8)
         out = []
         for (anchor, content, data), at in zip(rows, starts, strict=False):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated[at:at + len(data) - length + 1], [0]])))

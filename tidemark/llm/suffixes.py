@@ -36,7 +36,7 @@ class RangeHashes:
 
 
 def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The order of all suffixes that follows from the order ``seeds`` of the leftmost-smaller ones.
+    """The order of all suffixes of symbols under 65,536 that follows from the order ``seeds`` of the leftmost-smaller ones.
 
     Larger-type suffixes are induced in ascending, smaller-type ones in
     descending buckets of the first symbol. The suffixes of a bucket that are
@@ -44,6 +44,7 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarra
     each of its places.
     """
     symbols = np.flatnonzero(np.bincount(text))
+    text = text.astype(np.uint16)  # short integers sort in linear time
 
     def by_symbol(rows: np.ndarray) -> list[tuple[int, np.ndarray]]:
         rows = rows[np.argsort(text[rows], kind="stable")]
@@ -54,29 +55,27 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray) -> np.ndarra
     larger: dict[int, list] = {int(c): [] for c in symbols}
     smaller: dict[int, list] = {int(c): [] for c in symbols}
 
-    def spread(rows: np.ndarray, wanted: bool, into: dict[int, list], symbol: int) -> np.ndarray:
+    def spread(rows: np.ndarray, wanted: bool, into: dict[int, list]) -> None:
         before = rows[rows > 0] - 1
-        same = np.empty(0, dtype=np.int64)
         for c, part in by_symbol(before[small[before] == wanted]):
             into[c].append(part)
-            if c == symbol:
-                same = part
-        return same
 
     for c in map(int, symbols):
+        larger[c] = [np.concatenate(larger[c])] if larger[c] else []
         at = 0
         while at < len(larger[c]):  # grows while a run of the symbol goes on
-            spread(larger[c][at], False, larger, c)
+            spread(larger[c][at], False, larger)
             at += 1
         if c in seeded:
-            spread(seeded[c], False, larger, c)
+            spread(seeded[c], False, larger)
     for c in map(int, symbols[::-1]):
+        smaller[c] = [np.concatenate(smaller[c])] if smaller[c] else []
         at = 0
         while at < len(smaller[c]):
-            spread(smaller[c][at], True, smaller, c)
+            spread(smaller[c][at], True, smaller)
             at += 1
-        for part in larger[c][::-1]:
-            spread(part[::-1], True, smaller, c)
+        if larger[c]:
+            spread(np.concatenate(larger[c])[::-1], True, smaller)
     out = [np.array([len(text) - 1])]  # the end mark is smaller than all
     for c in map(int, symbols[1:]):
         out += larger[c] + [part[::-1] for part in smaller[c][::-1]]
@@ -116,15 +115,17 @@ def suffix_array(text: np.ndarray, hashes: RangeHashes, depth: int) -> np.ndarra
     return _induce(text, small, leftmost[np.argsort(rank, kind="stable")])
 
 
-def permuted_prefixes(order: np.ndarray, hashes: RangeHashes, most: int) -> np.ndarray:
-    """For each place, the length of the longest prefix, up to ``most``, that it shares with a neighbour in order."""
+def prefix_repeats(order: np.ndarray, hashes: RangeHashes, length: int) -> np.ndarray:
+    """For each place, whether its common prefix with a neighbour in order reaches ``length``.
+
+    These are the permuted common prefixes (those of the suffix array, put
+    back into the order of the text), compared at the one length that counts.
+    """
     a, b = order[:-1], order[1:]
-    length, room = np.zeros(len(a), dtype=np.int64), len(order) - np.maximum(a, b)
-    for step in (1 << i for i in range(most.bit_length() - 1, -1, -1)):
-        fits = np.flatnonzero((length + step <= room) & (length + step <= most))
-        x, y = a[fits] + length[fits], b[fits] + length[fits]
-        length[fits[hashes.of(x, x + step) == hashes.of(y, y + step)]] += step
-    shared = np.zeros(len(order), dtype=np.int64)
-    shared[a] = length
-    shared[b] = np.maximum(shared[b], length)
-    return shared
+    fits = np.flatnonzero(np.maximum(a, b) + length <= len(order))
+    a, b = a[fits], b[fits]
+    same = hashes.of(a, a + length) == hashes.of(b, b + length)
+    repeats = np.zeros(len(order), dtype=bool)
+    repeats[a[same]] = True
+    repeats[b[same]] = True
+    return repeats
