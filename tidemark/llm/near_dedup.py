@@ -13,8 +13,9 @@ and all others are compared with it on their full shingle sets. Classes that
 the pivot has joined need no further comparison with each other. Those that
 it has not are compared with the rest of the key, except where the distances
 to the pivot differ by more than the allowed distance (Jaccard distance is a
-metric, so such a pair cannot be near) or where the signatures differ in more
-than 22 places, which sets of similarity 0.8 do once in 200,000 pairs.
+metric, so such a pair cannot be near) or where too many of 1024 parity bits
+differ: each shingle that only one of two sets has flips one bit, so the bits
+that differ are never more than the shingles that do.
 """
 
 from __future__ import annotations
@@ -34,8 +35,7 @@ from tidemark.llm.words import mixed, shingle_hashes, spaced_words, word_hashes
 from tidemark.session import ship_package
 
 CHUNKS, PLACES = 10, 5
-PLANES = 4
-MOST_DIFFERENT = 22
+PARITIES = 1024
 _SEEDS = mixed(np.arange(1, 2 * CHUNKS * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS, _SHIFTS = _SEEDS[::2] | np.uint64(1), _SEEDS[1::2]
 
@@ -51,6 +51,12 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return mixed(least).astype(np.uint16)
 
 
+def _parities(shingles: np.ndarray) -> list[int]:
+    """For each of 1024 hash places, whether an odd number of shingles falls there, as 64-bit numbers."""
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _classes(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -58,24 +64,15 @@ def _classes(size: int):
             for text in batch["text"]:
                 s = _shingle_set(text, size) if text else ()
                 out.append((len(s), int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "big",
-                                                   signed=True), _signature(s).tobytes())
-                           if len(s) else (0, None, None))
-            n, cls, signature = zip(*out, strict=True) if out else ((), (), ())
+                                                   signed=True), _signature(s).tobytes(), _parities(s))
+                           if len(s) else (0, None, None, None))
+            n, cls, signature, parities = zip(*out, strict=True) if out else ((), (), (), ())
             yield pd.DataFrame({"id": batch["id"], "version": batch["version"], "n_shingles": n,
-                                "class": pd.array(cls, dtype="Int64"), "signature": signature})
+                                "class": pd.array(cls, dtype="Int64"), "signature": signature,
+                                "parities": parities})
     return run
 
 
-def _bit_planes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The lowest bits of a signature's places, one number for each bit, to compare signatures by XOR."""
-    weights = np.uint64(1) << np.arange(CHUNKS * PLACES, dtype=np.uint64)
-    for batch in batches:
-        rows = np.frombuffer(b"".join(batch["signature"]), dtype=np.uint16).reshape(len(batch), CHUNKS * PLACES)
-        yield pd.DataFrame({"class": batch["class"]} | {
-            f"p{i}": (((rows >> i) & 1).astype(np.uint64) * weights).sum(axis=1).astype(np.int64)
-            for i in range(PLANES)})
-
-
 def _index_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if batch.empty:
@@ -127,10 +124,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          F.col(text_col).cast("binary").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     rows = stored(source.mapInPandas(_classes(shingle_words),
-                                     f"id {id_type}, version long, n_shingles long, class long, signature binary"),
+                                     f"id {id_type}, version long, n_shingles long, class long, signature binary, "
+                                     "parities array<long>"),
                   "near-classes")
     classes = (rows.where("class is not null").groupBy("class")
                .agg(F.min("signature").alias("signature"), F.min("id").alias("id"),
+                    F.min("parities").alias("parities"), F.min("n_shingles").alias("n"),
                     F.min(F.struct("id", "version")).alias("place")))
     keys = stored(classes.select("class", "signature").mapInPandas(_index_keys, "key long, class long"),
                   "near-keys")
@@ -156,18 +155,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       F.coalesce("component", "class").alias("component")))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low <> high").select("key"))
-    planes = classes.select("class", "signature").mapInPandas(
-        _bit_planes, "class long, " + ", ".join(f"p{i} long" for i in range(PLANES)))
-    placed = stored(placed.join(open_keys, "key").join(planes, "class"), "near-open")
-    different = F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), (
-        F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}")) for i in range(PLANES))))
+    sketches = classes.select("class", "n", *(F.col("parities")[i].alias(f"p{i}") for i in range(PARITIES // 64)))
+    placed = stored(placed.join(open_keys, "key").join(sketches, "class"), "near-open")
+    flipped = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}")))
+                                          for i in range(PARITIES // 64)))
     apart = placed.where("class <> pivot").alias("x").where(
         F.col("distance") * 100 > 100 - percent)
     rest = placed.where("class <> pivot").alias("y")
     pairs = (apart.join(rest, (F.col("x.key") == F.col("y.key"))
                         & (F.col("x.component") != F.col("y.component"))
                         & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9)
-                        & (different <= MOST_DIFFERENT))
+                        & (flipped * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)))
              .select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b"))
              .distinct())
     more = _compared(pairs, texts, shingle_words).where(near).select("a", "b")
@@ -176,7 +174,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = (classes.select("class", "id").join(groups.withColumnRenamed("node", "class"), "class", "left")
              .withColumn("component", F.coalesce("component", "class")))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    return (rows.drop("signature").join(named.select("class", "component"), "class", "left")
+    return (rows.drop("signature", "parities").join(named.select("class", "component"), "class", "left")
             .join(smallest, "component", "left")
             .select("id", "version", "n_shingles", "component",
                     F.coalesce("component_id", "id").alias("component_id")))
