@@ -164,6 +164,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = placed.where("class <> pivot").alias("y")
     pairs = (apart.join(rest, (F.col("x.key") == F.col("y.key"))
                         & (F.col("x.component") != F.col("y.component"))
+                        & ((F.col("y.distance") * 100 <= 100 - percent) | (F.col("x.class") < F.col("y.class")))
                         & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9)
                         & (flipped * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)))
              .select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b"))
