@@ -10,23 +10,30 @@ bound nor recompute from the start after a lost executor.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def iterate(df: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[], Column],
-            max_rounds: int, checkpoint_every: int = 10) -> DataFrame:
-    """Run the loop; raises if rows are still looping after ``max_rounds``."""
+            max_rounds: int | None = None, checkpoint_every: int = 10) -> DataFrame:
+    """Run the loop until it is empty.
+
+    A row whose test is null leaves the loop as it is. With ``max_rounds``,
+    rows that are still looping after so many rounds raise an error.
+    """
     from tidemark.session import checkpoint_dir
     checkpoint_dir(df.sparkSession)
     looping = df
     finished: list[DataFrame] = []
-    for i in range(1, max_rounds + 1):
+    leaves = F.coalesce(done(), F.lit(True))
+    for i in count(1) if max_rounds is None else range(1, max_rounds + 1):
         stepped = step(looping)
         if i % checkpoint_every == 0:
             stepped = stepped.checkpoint(eager=True)
-        finished.append(stepped.filter(done()))
-        looping = stepped.filter(~done())
+        finished.append(stepped.filter(leaves))
+        looping = stepped.filter(~leaves)
         if i % checkpoint_every == 0 and looping.isEmpty():
             break
     else:

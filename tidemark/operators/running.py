@@ -153,8 +153,7 @@ def time_chunk(ts: str | Column, chunk_seconds: float) -> Column:
     return floor_div(F.unix_micros(c), max(1, int(chunk_seconds * 1_000_000)))
 
 
-def rate_chunk_seconds(df: DataFrame, ts: str, rows_per_chunk: int = 2_000_000,
-                       min_seconds: float = 60.0) -> float:
+def rate_chunk_seconds(df: DataFrame, ts: str, rows_per_chunk: int = 2_000_000) -> float:
     """A chunk duration holding about ``rows_per_chunk`` rows at the table's mean rate.
 
     One small aggregate (count, min, max) is read back to the driver.
@@ -163,9 +162,9 @@ def rate_chunk_seconds(df: DataFrame, ts: str, rows_per_chunk: int = 2_000_000,
                    F.min(F.unix_micros(F.col(ts))).alias("lo"),
                    F.max(F.unix_micros(F.col(ts))).alias("hi")).first()
     if not stats or not stats["n"] or stats["lo"] is None:
-        return min_seconds
+        return 1.0
     span_s = max(1.0, (stats["hi"] - stats["lo"]) / 1e6)
-    return max(min_seconds, span_s * rows_per_chunk / stats["n"])
+    return span_s * rows_per_chunk / stats["n"]
 
 
 def running_tail(df: DataFrame, key: Sequence[str], order: Sequence[str], chunk: Column,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.delivery import first_deliveries
+from tidemark.operators.delivery import failure_actions, first_deliveries
 from tidemark.operators.running import Running, id_chunk, running
 from tidemark.session import scratch_dir
 from tidemark.sources.broker import one_per_id
@@ -59,3 +59,11 @@ def recoverable_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def poison_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dead-letter output of ``recoverable_line_count``."""
     return text_lines(spark, base_dir).select("line_id", "line").filter(F.col("line").startswith("bug"))
+
+
+def index_failure_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What to do about each reply of the search index: done, retry, re-queue, dead letter or fail."""
+    replies = read_table(spark, base_dir, "index_write_replies",
+                         ["reply_id", "write_id", "attempt", "http_status", "causes"])
+    return failure_actions(replies.withColumn("error_type", F.array_join("causes", " "))).select(
+        "reply_id", "write_id", "attempt", "http_status", "action", "retry_after_s")

@@ -16,7 +16,7 @@ SECOND = 1_000_000
 
 def sensor_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sensor lines as read, repeated rows included."""
-    return read_table(spark, base_dir, "sensor_lines", ["line_id", "arrived_at", "line"], spread_by="line_id")
+    return read_table(spark, base_dir, "sensor_lines", ["line_id", "arrived_at", "line"])
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def sensor_threshold_alerts(spark: SparkSession, base_dir: str, threshold: int =
 def aggregating_state_concat(spark: SparkSession, base_dir: str, max_items: int = 8) -> DataFrame:
     """Per device, the newest ``max_items`` readings as ``device:t1>t2>...>``, newest first."""
     r = readings(spark, base_dir).select("line_id", "arrived_at", "device", "temp")
-    clock = read_table(spark, base_dir, "sensor_lines", ["arrived_at"], spread=False)
+    clock = read_table(spark, base_dir, "sensor_lines", ["arrived_at"])
     chunk = time_chunk("arrived_at", rate_chunk_seconds(clock, "arrived_at"))
     tails = running_tail(r, ["device"], ARRIVAL, chunk, F.col("temp").cast("string"), max_items, "_tail")
     newest_first = F.reverse(F.col("_tail"))

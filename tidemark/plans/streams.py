@@ -18,8 +18,7 @@ DELAY_US = 1_000_000
 def stream_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per row_id; rows without a key take no part."""
     rows = one_per_id(read_table(spark, base_dir, "join_stream_rows",
-                                 ["row_id", "side", "key", "value", "ts_ms", "arrived_at"],
-                                 spread_by="row_id"), "row_id")
+                                 ["row_id", "side", "key", "value", "ts_ms", "arrived_at"]), "row_id")
     return rows.filter(F.col("key").isNotNull()).withColumn("ts", millis_to_timestamp(F.col("ts_ms")))
 
 

@@ -25,7 +25,7 @@ MS = 1_000
 
 def word_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Socket lines as read, repeated rows included."""
-    return read_table(spark, base_dir, "word_lines", ["line_id", "arrived_at", "line"], spread_by="line_id")
+    return read_table(spark, base_dir, "word_lines", ["line_id", "arrived_at", "line"])
 
 
 def words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def word_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _chunk_seconds(spark: SparkSession, base_dir: str) -> float:
     """Arrival-time chunk length for running aggregates, from the raw clock column only."""
-    clock = read_table(spark, base_dir, "word_lines", ["arrived_at"], spread=False)
+    clock = read_table(spark, base_dir, "word_lines", ["arrived_at"])
     return rate_chunk_seconds(clock, "arrived_at")
 
 

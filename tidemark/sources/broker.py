@@ -39,7 +39,7 @@ def read_topic(spark: SparkSession, base_dir: str, topics: str | Sequence[str] =
     the rows (parse them) and then keep one row per id on the smaller data.
     """
     topics = [topics] if isinstance(topics, str) else list(topics)
-    df = read_table(spark, base_dir, "order_messages", list(columns), spread_by="msg_id") \
+    df = read_table(spark, base_dir, "order_messages", list(columns)) \
         .filter(F.col("topic").isin(topics))
     return one_per_id(df) if dedup else df
 
@@ -60,7 +60,7 @@ def read_topic_stream(spark: SparkSession, base_dir: str, topics: str | Sequence
 def read_feed(spark: SparkSession, base_dir: str, table: str,
               columns: Sequence[str] = ("msg_id", "kafka_ts", "payload")) -> DataFrame:
     """A single-topic feed table (mall orders, vehicle positions), once per id."""
-    return one_per_id(read_table(spark, base_dir, table, list(columns), spread_by="msg_id"))
+    return one_per_id(read_table(spark, base_dir, table, list(columns)))
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -1,6 +1,6 @@
 """Load the workload's raw tables from a folder of Parquet files.
 
-Every table is one Parquet file ``<base>/<name>.parquet``. Callers select the
+Every table is a Parquet file or folder ``<base>/<name>.parquet``. Callers select the
 columns they need right after loading so the scan reads only those columns.
 """
 
@@ -14,44 +14,26 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: list[str] | None = None, spread: bool = True,
-               spread_by: str | None = None) -> DataFrame:
-    """Batch read of one table, optionally pruned to ``columns``.
-
-    With ``spread`` a scan with fewer splits than the cluster has cores (a
-    small file or a single row group) is spread first, so the parsing that
-    follows uses every core; a large input already has enough splits and is
-    left as it is. ``spread_by`` hashes the spread on the record id, so a
-    later one-row-per-id step finds the rows already placed and needs no
-    second exchange.
-    """
+               columns: list[str] | None = None) -> DataFrame:
+    """Batch read of one table, optionally pruned to ``columns``."""
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         # The workload's wall times, hour and day boundaries are UTC.
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(base_dir, name))
-    df = df.select(*columns) if columns else df
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, spread_by) if spread_by else df.repartition(cores)
-    return df
+    return df.select(*columns) if columns else df
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay one table's files as a stream.
 
-    Tables share a folder, so the stream reads the folder and keeps only the
-    table's own files (``<name>*.parquet``) through ``pathGlobFilter``; files
-    added later are picked up by the next run. The schema comes from a batch
-    read of one of the files, as file streams need a fixed schema.
+    A table is a file or a folder of part files. Spark resolves the pattern
+    ``<name>*.parquet``, on any file system; files added later are picked up
+    by the next run. The schema comes from a batch read, as file streams need
+    a fixed one.
     """
-    import glob
-    import os
-    parts = sorted(glob.glob(os.path.join(base_dir, f"{name}*.parquet")))
-    schema = spark.read.parquet(parts[0] if parts else table_path(base_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    path = f"{base_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(path)

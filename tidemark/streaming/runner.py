@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 def run_available_now(stream: DataFrame, checkpoint: str, *, foreach_batch: Callable | None = None,
                       sink_path: str | None = None, output_mode: str = "append",
-                      fmt: str = "parquet", timeout_s: float = 600.0, query_name: str | None = None) -> None:
+                      fmt: str = "parquet", query_name: str | None = None) -> None:
     """Process all available input once, into ``sink_path`` or ``foreach_batch``."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -27,9 +27,7 @@ def run_available_now(stream: DataFrame, checkpoint: str, *, foreach_batch: Call
         writer = writer.format(fmt).option("path", sink_path)
     query: StreamingQuery = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
