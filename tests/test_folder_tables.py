@@ -9,4 +9,4 @@ def test_bounded_stream_reads_every_part_file(spark, small_dir, tmp_path):
     streamed = inputs.directory_read_once(spark, str(tmp_path))
     batch = inputs.text_file_read(spark, str(tmp_path))
     assert streamed.count() > 0
-    assert streamed.exceptAll(batch).isEmpty() or batch.exceptAll(streamed.select(*batch.columns)).isEmpty()
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
