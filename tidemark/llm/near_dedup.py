@@ -10,12 +10,15 @@ about once in 600,000 pairs.
 
 Pairs within a key are never listed. Each key's smallest class is its pivot,
 and all others are compared with it on their full shingle sets. Classes that
-the pivot has joined need no further comparison with each other. Those that
-it has not are compared with the rest of the key, except where the distances
-to the pivot differ by more than the allowed distance (Jaccard distance is a
-metric, so such a pair cannot be near) or where too many of 1024 parity bits
-differ: each shingle that only one of two sets has flips one bit, so the bits
-that differ are never more than the shingles that do.
+the pivot has joined need no further comparison with each other. Keys that
+still hold several components get eight more pivots, taken from the classes
+nearest to the first: such classes have few changes of their own and join
+most of what can be joined. What is open then is compared with the rest of
+the key. Both steps leave pairs out whose distances to the first pivot differ
+by more than the allowed distance (Jaccard distance is a metric, so such a
+pair cannot be near) or where too many of 1024 parity bits differ: each
+shingle that only one of two sets has flips one bit, so the bits that differ
+are never more than the shingles that do.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -36,6 +39,7 @@ from tidemark.session import ship_package
 
 CHUNKS, PLACES = 10, 5
 PARITIES = 1024
+SECOND_PIVOTS = 8
 _SEEDS = mixed(np.arange(1, 2 * CHUNKS * PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS, _SHIFTS = _SEEDS[::2] | np.uint64(1), _SEEDS[1::2]
 
@@ -109,6 +113,24 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
             .mapInPandas(_similarity(size), "a long, b long, common long, total long"))
 
 
+def _open_pairs(left: DataFrame, right: DataFrame, percent: int, also: Column) -> DataFrame:
+    """Pairs of classes that share a key, aren't joined yet and may be near by pivot distance and parity bits."""
+    flipped = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}")))
+                                          for i in range(PARITIES // 64)))
+    return (left.alias("x").join(right.alias("y"), (F.col("x.key") == F.col("y.key"))
+                                 & (F.col("x.component") != F.col("y.component")) & also
+                                 & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9)
+                                 & (flipped * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)))
+            .select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b"))
+            .distinct())
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``groups`` with more links between their nodes."""
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                      .union(links.select("a", "b")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``id, version`` (hash of the text), ``n_shingles, component, component_id`` for every document.
@@ -157,20 +179,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .where("low <> high").select("key"))
     sketches = classes.select("class", "n", *(F.col("parities")[i].alias(f"p{i}") for i in range(PARITIES // 64)))
     placed = stored(placed.join(open_keys, "key").join(sketches, "class"), "near-open")
-    flipped = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}")))
-                                          for i in range(PARITIES // 64)))
-    apart = placed.where("class <> pivot").alias("x").where(
-        F.col("distance") * 100 > 100 - percent)
-    rest = placed.where("class <> pivot").alias("y")
-    pairs = (apart.join(rest, (F.col("x.key") == F.col("y.key"))
-                        & (F.col("x.component") != F.col("y.component"))
-                        & ((F.col("y.distance") * 100 <= 100 - percent) | (F.col("x.class") < F.col("y.class")))
-                        & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9)
-                        & (flipped * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)))
-             .select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b"))
-             .distinct())
-    more = _compared(pairs, texts, shingle_words).where(near).select("a", "b")
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    central = (placed.where("class <> pivot").groupBy("key")
+               .agg(F.array(*(F.min(F.when(F.pmod("class", F.lit(SECOND_PIVOTS)) == i, F.struct("distance", "class")))
+                              for i in range(SECOND_PIVOTS))).alias("least"))
+               .select("key", F.explode("least.class").alias("class")).where("class is not null")
+               .withColumn("second", F.lit(True)))
+    placed = stored(placed.join(central, ["key", "class"], "left").withColumn("second", F.coalesce("second", F.lit(False))),
+                    "near-central")
+    others = placed.where("class <> pivot")
+    pairs = _open_pairs(others, others.where("second"), percent, F.lit(True))
+    groups = _joined(groups, _compared(pairs, texts, shingle_words).where(near))
+
+    placed = stored(placed.where("class <> pivot and not second").drop("component")
+                    .join(groups.withColumnRenamed("node", "class"), "class", "left")
+                    .withColumn("component", F.coalesce("component", "class")), "near-rest")
+    pairs = _open_pairs(placed.where(F.col("distance") * 100 > 100 - percent), placed, percent,
+                        (F.col("y.distance") * 100 <= 100 - percent) | (F.col("x.class") < F.col("y.class")))
+    groups = _joined(groups, _compared(pairs, texts, shingle_words).where(near))
 
     named = (classes.select("class", "id").join(groups.withColumnRenamed("node", "class"), "class", "left")
              .withColumn("component", F.coalesce("component", "class")))
