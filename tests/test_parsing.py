@@ -19,6 +19,16 @@ def test_order_payload_edge_cases(spark):
         ('{"provinceCode":1,"userId":12}', None),
         ('{"provinceCode":1,"money":"abc"}', None),
         ('{"provinceCode":1,"money":12.5', None),
+        ('\n\t{"provinceCode":1,"cityCode":2,"userId":"u"}\r\n', (1, 2, "u", None)),
+        ('{"userId":"u1","channel":{"userId":5}}', (0, 0, "u1", None)),
+        ('{"userId":"u"} trailing', None),
+        ('{"userId":"u"}{"userId":"v"}', None),
+        ('{"userId":"u"},{"userId":"v"}', None),
+        ('{"userId":"u"}]', None),
+        ("{'userId':'u'}", None),
+        ('{"money":"12d"}', None),
+        ('{"money":"NaN"}', None),
+        ('{"money":NaN}', None),
         ('[1,2]', None),
         ('', None),
         (None, None),
@@ -68,11 +78,12 @@ def test_reply_fields(spark):
     # Reply bodies are made up for the test.
     bodies = ['{"status":"1","regeocode":{"formatted_address":"甲路1号"}}', '{"status":"0","regeocode":[]}',
               '{"status":"1","regeocode":{}}', '{"status":"1","regeocode":{"formatted_address":[]}}',
+              '{"status":"1","regeocode":{"formatted_address":[],"poi":{"formatted_address":"乙路"}}}',
               '{"status":"1","regeocode":{"formatted_address":""}}', '<html>busy</html>', '{"status":"1"}']
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     out = df.select(parsing.geocoder_reply_fields(F.col("body")).alias("f")).select("f.*").collect()
     assert [(r.status, r.formatted_address) for r in out] == [
-        ("1", "甲路1号"), ("0", None), ("1", None), ("1", None), ("1", None), (None, None), ("1", None)]
+        ("1", "甲路1号"), ("0", None), ("1", None), ("1", None), ("1", None), ("1", None), (None, None), ("1", None)]
 
 
 def test_csv_side_file_against_csv_module(spark):

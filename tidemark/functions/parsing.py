@@ -16,15 +16,10 @@ from tidemark.functions.timecols import millis_to_timestamp
 # would also match before a trailing line terminator such as ``\r``.
 INT_TEXT = r"^-?[0-9]+\z"
 
-_CORRUPT = "_corrupt"
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# A JSON number, as a whole string.
+NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-
-def _is_json_object(text: Column, parsed: Column) -> Column:
-    return (text.isNotNull()
-            & F.ltrim(text).startswith("{")
-            & parsed.isNotNull()
-            & parsed[_CORRUPT].isNull())
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _int_field(raw: Column, sql_type: str = "int") -> tuple[Column, Column]:
@@ -35,27 +30,42 @@ def _int_field(raw: Column, sql_type: str = "int") -> tuple[Column, Column]:
 
 def _double_field(raw: Column) -> tuple[Column, Column]:
     """A JSON number, plain or quoted. Returns (value, readable)."""
-    value = raw.try_cast("double")
+    value = F.when(raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
     return value, raw.isNull() | value.isNotNull()
 
 
-def _string_member_ok(text: Column, member: str) -> Column:
-    """False when ``member`` holds a number, boolean, object or array.
+def _string_field(member: Column) -> tuple[Column, Column]:
+    """A JSON string. Returns (value, readable); other types are not readable."""
+    kind = F.schema_of_variant(member)
+    return (F.when(kind == "STRING", F.try_variant_get(member, "$", "string")),
+            member.isNull() | kind.isin("STRING", "VOID"))
 
-    A string-typed JSON field read by Spark keeps the raw text of any value,
-    so the member's type is checked on the text itself.
-    """
-    return ~text.rlike(f'"{member}"\\s*:\\s*[-0-9tf\\[{{]')
+
+# Members whose JSON type matters are variants; the others are read as text.
+ORDER_JSON = "provinceCode STRING, cityCode STRING, userId VARIANT, money STRING"
+MALL_JSON = "userId VARIANT, timeStamp STRING, itemId STRING, moneyCost STRING"
+POSITION_JSON = "user STRING, timestamp STRING, lng STRING, lat STRING, address STRING"
+REPLY_JSON = "status STRING, regeocode VARIANT"
 
 
-ORDER_JSON = f"provinceCode STRING, cityCode STRING, userId STRING, money STRING, {_CORRUPT} STRING"
-MALL_JSON = f"userId STRING, timeStamp STRING, itemId STRING, moneyCost STRING, {_CORRUPT} STRING"
-POSITION_JSON = f"user STRING, timestamp STRING, lng STRING, lat STRING, address STRING, {_CORRUPT} STRING"
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def json_fields(payload: Column, schema: str) -> Column:
-    """Parse a JSON object's members as raw text (any value type keeps its text)."""
-    return F.from_json(payload, schema, _JSON_OPTS)
+def json_fields(text: Column, schema: str) -> Column:
+    """The costly step of reading one JSON object; ``json_object`` takes its result.
+
+    Spark's JSON reader stops after the first value and ignores what follows.
+    So the text is read as the first element of an array that ends with the
+    text's own hash, which only comes out if the text is exactly one value.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), _end_mark(text), F.lit('"}]'))
+    return F.from_json(framed, f"array<struct<{schema}, _end STRING>>", _STRICT)
+
+
+def json_object(text: Column, parsed: Column) -> Column:
+    """The members of ``text``; null unless it is one JSON object and nothing else."""
+    return F.when((F.size(parsed) == 2) & (parsed[1]["_end"] == _end_mark(text)), parsed[0])
 
 
 def parse_order_payload(payload: Column, parsed: Column | None = None) -> Column:
@@ -68,16 +78,16 @@ def parse_order_payload(payload: Column, parsed: Column | None = None) -> Column
     ``parsed`` is ``json_fields(payload, ORDER_JSON)`` already held in a
     column, so that the JSON text is parsed once per row.
     """
-    parsed = json_fields(payload, ORDER_JSON) if parsed is None else parsed
-    province, province_ok = _int_field(parsed["provinceCode"])
-    city, city_ok = _int_field(parsed["cityCode"])
-    money, money_ok = _double_field(parsed["money"])
-    ok = (_is_json_object(payload, parsed) & province_ok & city_ok & money_ok
-          & _string_member_ok(payload, "userId"))
+    members = json_object(payload, json_fields(payload, ORDER_JSON) if parsed is None else parsed)
+    province, province_ok = _int_field(members["provinceCode"])
+    city, city_ok = _int_field(members["cityCode"])
+    money, money_ok = _double_field(members["money"])
+    user, user_ok = _string_field(members["userId"])
+    ok = members.isNotNull() & province_ok & city_ok & money_ok & user_ok
     return F.struct(
         F.coalesce(province, F.lit(0)).alias("province_code"),
         F.coalesce(city, F.lit(0)).alias("city_code"),
-        parsed["userId"].alias("user_id"),
+        user.alias("user_id"),
         money.alias("money"),
         F.coalesce(ok, F.lit(False)).alias("ok"),
     )
@@ -90,16 +100,15 @@ def parse_mall_payload(payload: Column, parsed: Column | None = None) -> Column:
     ``timeStamp`` is epoch seconds, so values above 10^11 are unreadable.
     ``moneyCost`` null or missing counts as 0.
     """
-    parsed = json_fields(payload, MALL_JSON) if parsed is None else parsed
-    item, item_ok = _int_field(parsed["itemId"])
-    stamp, stamp_ok = _int_field(parsed["timeStamp"], "bigint")
-    cost, cost_ok = _double_field(parsed["moneyCost"])
-    ok = (_is_json_object(payload, parsed) & item_ok & stamp_ok & cost_ok
-          & item.isNotNull() & stamp.isNotNull()
-          & (stamp <= F.lit(10**11))
-          & _string_member_ok(payload, "userId"))
+    members = json_object(payload, json_fields(payload, MALL_JSON) if parsed is None else parsed)
+    item, item_ok = _int_field(members["itemId"])
+    stamp, stamp_ok = _int_field(members["timeStamp"], "bigint")
+    cost, cost_ok = _double_field(members["moneyCost"])
+    user, user_ok = _string_field(members["userId"])
+    ok = (members.isNotNull() & item_ok & stamp_ok & cost_ok & user_ok
+          & item.isNotNull() & stamp.isNotNull() & (stamp <= F.lit(10**11)))
     return F.struct(
-        parsed["userId"].alias("user_id"),
+        user.alias("user_id"),
         stamp.alias("time_stamp"),
         item.alias("item_id"),
         F.coalesce(cost, F.lit(0.0)).alias("money_cost"),
@@ -113,15 +122,15 @@ def parse_position_payload(payload: Column, parsed: Column | None = None) -> Col
     Fields are read as written; only text that is not a JSON object is
     unreadable. ``timestamp`` is epoch seconds (plain or quoted integer).
     """
-    parsed = json_fields(payload, POSITION_JSON) if parsed is None else parsed
-    stamp = F.when(parsed["timestamp"].rlike(INT_TEXT), parsed["timestamp"].try_cast("bigint"))
+    members = json_object(payload, json_fields(payload, POSITION_JSON) if parsed is None else parsed)
+    stamp = F.when(members["timestamp"].rlike(INT_TEXT), members["timestamp"].try_cast("bigint"))
     return F.struct(
-        parsed["user"].alias("user"),
+        members["user"].alias("user"),
         stamp.alias("ts"),
-        parsed["lng"].alias("lng"),
-        parsed["lat"].alias("lat"),
-        parsed["address"].alias("address"),
-        F.coalesce(_is_json_object(payload, parsed), F.lit(False)).alias("ok"),
+        members["lng"].alias("lng"),
+        members["lat"].alias("lat"),
+        members["address"].alias("address"),
+        members.isNotNull().alias("ok"),
     )
 
 
@@ -172,31 +181,17 @@ def parse_sensor_line(line: Column, parsed: Column | None = None) -> Column:
     )
 
 
-REPLY_JSON = f"status STRING, regeocode STRING, {_CORRUPT} STRING"
-REGEOCODE_JSON = f"formatted_address STRING, {_CORRUPT} STRING"
-
-
-def geocoder_reply_fields(body: Column, top: Column | None = None, inner: Column | None = None) -> Column:
+def geocoder_reply_fields(body: Column, parsed: Column | None = None) -> Column:
     """Top-level ``status`` and ``regeocode.formatted_address`` of a reply.
 
-    The address is null unless ``regeocode`` is a non-empty object whose
-    ``formatted_address`` member is a non-empty string. ``top`` and ``inner``
-    may hold the two parses (``REPLY_JSON`` of the body, ``REGEOCODE_JSON`` of
-    its regeocode text) already, so each is done once per row.
+    The address is null unless ``regeocode`` is an object whose own
+    ``formatted_address`` member is a non-empty string. ``parsed`` may hold
+    ``json_fields(body, REPLY_JSON)`` already, so it is done once per row.
     """
-    top = json_fields(body, REPLY_JSON) if top is None else top
-    is_obj = _is_json_object(body, top)
-    regeo = top["regeocode"]
-    inner = json_fields(regeo, REGEOCODE_JSON) if inner is None else inner
-    address_is_string = regeo.rlike(r'"formatted_address"\s*:\s*"')
-    address = F.when(
-        is_obj & F.ltrim(regeo).startswith("{") & inner[_CORRUPT].isNull()
-        & address_is_string & (F.length(inner["formatted_address"]) > 0),
-        inner["formatted_address"])
-    return F.struct(
-        F.when(is_obj, top["status"]).alias("status"),
-        address.alias("formatted_address"),
-    )
+    members = json_object(body, json_fields(body, REPLY_JSON) if parsed is None else parsed)
+    address, _ = _string_field(F.try_variant_get(members["regeocode"], "$.formatted_address", "variant"))
+    return F.struct(members["status"].alias("status"),
+                    F.when(address != "", address).alias("formatted_address"))
 
 
 def parse_csv_fields(line: Column, n_fields: int) -> Column:

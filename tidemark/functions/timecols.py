@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 MICROS_PER_MS = 1000
 MICROS_PER_SECOND = 1_000_000
 
-# Largest epoch-millisecond magnitude that still converts to a Spark
-# timestamp (microseconds must fit a signed 64-bit integer).
-MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775
+# Largest epoch-millisecond magnitude that becomes a timestamp. Microseconds up
+# to about 9.2e18 fit; the rest is room for window, gap and delay arithmetic.
+MAX_TIMESTAMP_MILLIS = 9_000_000_000_000_000
 
 
 def floor_div(x: Column, step: int) -> Column:
@@ -37,7 +37,7 @@ def from_micros(us: Column) -> Column:
 
 def millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to a timestamp; null where it cannot be held."""
-    return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))
 
 
 def duration_micros(seconds: float) -> int:

@@ -1,6 +1,6 @@
 """Reverse-geocoding enrichment with a per-row fallback.
 
-Two forms share one reply interpretation (``address_and_status``):
+Two forms share one reading of replies (``interpreted``):
 
 * ``enrich_from_replies`` joins positions to recorded service replies, the
   scalable form for replaying or back-filling;
@@ -14,81 +14,62 @@ import concurrent.futures as cf
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tidemark.functions.parsing import geocoder_reply_fields
+from tidemark.functions.parsing import REPLY_JSON, geocoder_reply_fields, json_fields
+from tidemark.operators.records import hold
 
 # Text returned when no address can be had ("not found").
 FALLBACK_ADDRESS = "没找到"
 TIMEOUT_MS = 3000
 
 
-def address_and_status(http_status: Column, latency_ms: Column, body: Column, has_reply: Column) -> Column:
-    """(address, status) from one reply; the fallback address unless ``ok``.
+def interpreted(replies: DataFrame) -> DataFrame:
+    """Replace ``http_status, latency_ms, body`` by the ``address`` and ``status`` a client would see.
 
-    Checked in the order a client sees them: no reply or a reply slower than
-    the timeout, a non-200 status, a body that is not a JSON object or whose
-    status is not ``1``, and a missing or empty formatted address.
+    Checked in the order a client sees them: no latency or one above the
+    timeout, a non-200 status, a body that is not a JSON object or whose
+    status is not ``1``, and a missing or empty formatted address. The
+    fallback address stands unless the status is ``ok``. Each body is parsed
+    once.
     """
-    f = geocoder_reply_fields(body)
-    status = (F.when(~has_reply | (latency_ms > F.lit(TIMEOUT_MS)), "timeout")
-              .when(http_status != 200, "http_error")
-              .when(f["status"].isNull() | (f["status"] != "1"), "service_error")
-              .when(f["formatted_address"].isNull(), "empty")
+    parsed = hold(replies, json_fields(F.col("body"), REPLY_JSON), "_raw")
+    parsed = hold(parsed, geocoder_reply_fields(F.col("body"), F.col("_raw")), "_f")
+    status = (F.when(F.col("latency_ms").isNull() | (F.col("latency_ms") > TIMEOUT_MS), "timeout")
+              .when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_error")
+              .when(F.col("_f.status").isNull() | (F.col("_f.status") != "1"), "service_error")
+              .when(F.col("_f.formatted_address").isNull(), "empty")
               .otherwise("ok"))
-    address = F.when(status == "ok", f["formatted_address"]).otherwise(F.lit(FALLBACK_ADDRESS))
-    return F.struct(address.alias("address"), status.alias("status"))
+    kept = [c for c in replies.columns if c not in ("http_status", "latency_ms", "body")]
+    return parsed.select(*kept, status.alias("status"), F.col("_f.formatted_address").alias("_found")).select(
+        *kept, F.when(F.col("status") == "ok", F.col("_found")).otherwise(FALLBACK_ADDRESS).alias("address_found"),
+        "status")
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
     """One reply per request text (lng, lat): the one with the greatest reply_id."""
     return replies.groupBy("lng", "lat").agg(F.max_by(
-        F.struct("http_status", "latency_ms", "body"), "reply_id").alias("_reply"))
+        F.struct("http_status", "latency_ms", "body"), "reply_id").alias("_reply")).select("lng", "lat", "_reply.*")
 
 
 def enrich_from_replies(positions: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add ``address`` and ``status`` to positions from recorded replies."""
-    joined = positions.join(latest_replies(replies), on=["lng", "lat"], how="left")
-    r = F.col("_reply")
-    res = address_and_status(r["http_status"], r["latency_ms"], r["body"], r.isNotNull())
-    return joined.withColumn("_res", res).select(
-        *[c for c in positions.columns], F.col("_res.address").alias("address_found"),
-        F.col("_res.status").alias("status"))
+    """Add ``address_found`` and ``status`` to positions from recorded replies; none recorded is a timeout."""
+    joined = positions.join(interpreted(latest_replies(replies)), on=["lng", "lat"], how="left")
+    return joined.select(*positions.columns, F.coalesce("address_found", F.lit(FALLBACK_ADDRESS)).alias("address_found"),
+                         F.coalesce("status", F.lit("timeout")).alias("status"))
 
 
-def enrich_with_client(df: DataFrame, client_factory: Callable[[], object], max_in_flight: int = 100,
-                       schema: str | None = None) -> DataFrame:
+def enrich_with_client(df: DataFrame, client_factory: Callable[[], object], max_in_flight: int = 100) -> DataFrame:
     """Call ``client.reverse_geocode(lng, lat)`` for every row, in order.
 
     The client is created once per task (its connection pool and timeouts
     are its own settings) and returns (http_status, latency_ms, body) or
     raises. At most ``max_in_flight`` requests run at once; results are
     emitted in input order. Any exception gives the fallback with status
-    ``timeout``; other replies are read as in ``address_and_status``.
+    ``timeout``; other replies are read as recorded ones are.
     """
-    import json
-
-    def interpret(reply) -> tuple[str, str]:
-        if reply is None:
-            return FALLBACK_ADDRESS, "timeout"
-        http_status, latency_ms, body = reply
-        if latency_ms is None or latency_ms > TIMEOUT_MS:
-            return FALLBACK_ADDRESS, "timeout"
-        if http_status != 200:
-            return FALLBACK_ADDRESS, "http_error"
-        try:
-            doc = json.loads(body)
-        except (TypeError, ValueError):
-            return FALLBACK_ADDRESS, "service_error"
-        if not isinstance(doc, dict) or doc.get("status") != "1":
-            return FALLBACK_ADDRESS, "service_error"
-        regeo = doc.get("regeocode")
-        addr = regeo.get("formatted_address") if isinstance(regeo, dict) else None
-        if not isinstance(addr, str) or not addr:
-            return FALLBACK_ADDRESS, "empty"
-        return addr, "ok"
-
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         try:
@@ -98,13 +79,12 @@ def enrich_with_client(df: DataFrame, client_factory: Callable[[], object], max_
                         try:
                             return client.reverse_geocode(lng, lat)
                         except Exception:
-                            return None
+                            return None, None, None
                     futures = [pool.submit(call, lng, lat) for lng, lat in zip(batch["lng"], batch["lat"])]
-                    results = [interpret(fut.result()) for fut in futures]
-                    out = batch.copy()
-                    out["address_found"] = [r[0] for r in results]
-                    out["status"] = [r[1] for r in results]
-                    yield out
+                    replies = [fut.result() or (None, None, None) for fut in futures]
+                    for i, name in enumerate(("http_status", "latency_ms", "body")):
+                        batch[name] = pd.Series([r[i] for r in replies], index=batch.index, dtype=object)
+                    yield batch
         finally:
             close = getattr(client, "close", None)
             if close:
@@ -112,5 +92,6 @@ def enrich_with_client(df: DataFrame, client_factory: Callable[[], object], max_
 
     from tidemark.session import ship_package
     ship_package(df.sparkSession)
-    out_schema = schema or (df.schema.simpleString()[len("struct<"):-1] + ",address_found:string,status:string")
-    return df.mapInPandas(per_task, out_schema.replace(":", " "))
+    replied = StructType([*df.schema.fields, StructField("http_status", IntegerType()),
+                          StructField("latency_ms", LongType()), StructField("body", StringType())])
+    return interpreted(df.mapInPandas(per_task, replied))

@@ -38,6 +38,11 @@ def words(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_per_id(good, "line_id")
 
 
+def timed_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words whose time fits a timestamp; the others are in no event-time window and move no watermark."""
+    return words(spark, base_dir).where(F.col("ts").isNotNull())
+
+
 def word_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     _, bad = records.parse_words(word_lines(spark, base_dir))
     return one_per_id(bad, "line_id")
@@ -56,7 +61,7 @@ def _chunk_seconds(spark: SparkSession, base_dir: str) -> float:
 
 def watermark_delay(spark: SparkSession, base_dir: str, delay_s: float = 1.0) -> DataFrame:
     """The watermark after every word: running max event time minus a delay."""
-    w = words(spark, base_dir).select("line_id", "arrived_at", "ts")
+    w = timed_words(spark, base_dir).select("line_id", "arrived_at", "ts")
     out = eventtime.running_watermark(w, ARRIVAL, "ts", int(delay_s * SECOND), before=None,
                                       after="wm_after", chunk_seconds=_chunk_seconds(spark, base_dir))
     return out.select("line_id", "ts", "wm_after")
@@ -64,7 +69,7 @@ def watermark_delay(spark: SparkSession, base_dir: str, delay_s: float = 1.0) ->
 
 def watermark_at_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watermarks emitted at the source with zero delay, before and after each row."""
-    w = words(spark, base_dir).select("line_id", "arrived_at", "ts")
+    w = timed_words(spark, base_dir).select("line_id", "arrived_at", "ts")
     out = eventtime.running_watermark(w, ARRIVAL, "ts", 0, before="wm_before", after="wm_after",
                                       chunk_seconds=_chunk_seconds(spark, base_dir))
     return out.select("line_id", "ts", "wm_before", "wm_after")
@@ -90,13 +95,13 @@ def classify_lateness(w: DataFrame, size_us: int = 10 * SECOND, lateness_us: int
 
 def word_lateness_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each word row's class for its 10 s window with 1 s allowed lateness."""
-    c = classify_lateness(words(spark, base_dir))
+    c = classify_lateness(timed_words(spark, base_dir))
     return c.select("line_id", "word", "ts", "window_start", "class")
 
 
 def late_word_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (word, window): rows counted (on time + accepted) and late re-firings."""
-    c = classify_lateness(words(spark, base_dir)).filter(F.col("class") != "too_late")
+    c = classify_lateness(timed_words(spark, base_dir)).filter(F.col("class") != "too_late")
     return c.groupBy("word", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(F.col("class") == "accepted", 1)).alias("late_firings"))
@@ -104,13 +109,13 @@ def late_word_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_word_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows too late for their window, delivered as a separate output."""
-    c = classify_lateness(words(spark, base_dir)).filter(F.col("class") == "too_late")
+    c = classify_lateness(timed_words(spark, base_dir)).filter(F.col("class") == "too_late")
     return c.select("line_id", "word", "ts", "arrived_at", "window_start")
 
 
 def word_lateness_hourly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour of window start: how many rows were on time, accepted, too late."""
-    c = classify_lateness(words(spark, base_dir))
+    c = classify_lateness(timed_words(spark, base_dir))
     return c.groupBy(F.date_trunc("hour", "window_start").alias("hour")).agg(
         F.count(F.when(F.col("class") == "on_time", 1)).alias("on_time"),
         F.count(F.when(F.col("class") == "accepted", 1)).alias("accepted"),
@@ -131,28 +136,28 @@ def kept_sliding(w: DataFrame, size_us: int, slide_us: int, delay_us: int = 0) -
 
 def word_tumbling_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per word and 60 s window, rows for closed windows dropped."""
-    return windows.count_per_window(kept_tumbling(words(spark, base_dir), 60 * SECOND), ["word"])
+    return windows.count_per_window(kept_tumbling(timed_words(spark, base_dir), 60 * SECOND), ["word"])
 
 
 def word_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per word in 4 s windows sliding by 2 s, judged per window."""
-    return windows.count_per_window(kept_sliding(words(spark, base_dir), 4 * SECOND, 2 * SECOND), ["word"])
+    return windows.count_per_window(kept_sliding(timed_words(spark, base_dir), 4 * SECOND, 2 * SECOND), ["word"])
 
 
 def emit_on_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each word's 5 s window count, fired once when the watermark passes its end."""
-    return windows.count_per_window(kept_tumbling(words(spark, base_dir), 5 * SECOND), ["word"])
+    return windows.count_per_window(kept_tumbling(timed_words(spark, base_dir), 5 * SECOND), ["word"])
 
 
 def window_reduce_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """A pairwise sum of ones per word and 5 s window (built-in partial sums)."""
-    kept = kept_tumbling(words(spark, base_dir), 5 * SECOND)
+    kept = kept_tumbling(timed_words(spark, base_dir), 5 * SECOND)
     return kept.groupBy("word", "window_start").agg(F.sum(F.lit(1)).cast("long").alias("total"))
 
 
 def window_reduce_process(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reduce each 5 s window to its count, then attach the window bounds."""
-    kept = kept_tumbling(words(spark, base_dir), 5 * SECOND)
+    kept = kept_tumbling(timed_words(spark, base_dir), 5 * SECOND)
     reduced = kept.groupBy("word", "_ws").agg(F.sum(F.lit(1)).cast("long").alias("total"))
     return reduced.select("word", F.timestamp_micros("_ws").alias("window_start"),
                           F.timestamp_micros(F.col("_ws") + F.lit(5 * SECOND)).alias("window_end"), "total")
@@ -160,7 +165,7 @@ def window_reduce_process(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_process_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every kept row numbered by arrival position within its 5 s window."""
-    kept = kept_tumbling(words(spark, base_dir), 5 * SECOND)
+    kept = kept_tumbling(timed_words(spark, base_dir), 5 * SECOND)
     numbered = windows.number_in_window(kept, ["word"], ARRIVAL, "position", "window_rows")
     return numbered.select("line_id", "word", "window_start", "position", "window_rows")
 
@@ -171,7 +176,7 @@ def window_fold_words(spark: SparkSession, base_dir: str, seed: str = "words->")
     Appending the same word once per row in arrival order gives the seed
     followed by the word repeated row-count times, so the fold is a count.
     """
-    kept = kept_sliding(words(spark, base_dir), 4 * SECOND, 2 * SECOND)
+    kept = kept_sliding(timed_words(spark, base_dir), 4 * SECOND, 2 * SECOND)
     counted = kept.groupBy("word", "window_start").agg(F.count(F.lit(1)).alias("_n"))
     return counted.select("word", "window_start",
                           F.concat(F.lit(seed), F.repeat(F.col("word"), F.col("_n").cast("int"))).alias("folded"))
@@ -179,7 +184,7 @@ def window_fold_words(spark: SparkSession, base_dir: str, seed: str = "words->")
 
 def emit_every_n(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
     """A cumulative count on every n-th kept row of a word's 3 s window."""
-    kept = kept_tumbling(words(spark, base_dir), 3 * SECOND)
+    kept = kept_tumbling(timed_words(spark, base_dir), 3 * SECOND)
     fired = windows.fire_every_n(kept, ["word"], ARRIVAL, n)
     return fired.select("word", "window_start", "pane_index",
                         F.col("line_id").alias("fired_line_id"), "cumulative_count")
@@ -187,21 +192,21 @@ def emit_every_n(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
 
 def emit_early_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative counts every 2 s of event time in 4 s windows, then at the end."""
-    kept = kept_tumbling(words(spark, base_dir), 4 * SECOND)
+    kept = kept_tumbling(timed_words(spark, base_dir), 4 * SECOND)
     panes = windows.early_panes(kept, ["word"], "ts", 4 * SECOND, 2 * SECOND)
     return panes.withColumnRenamed("_count", "cumulative_count")
 
 
 def emit_and_purge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The early panes of ``emit_early_event_time`` with purging: rows since the last firing."""
-    kept = kept_tumbling(words(spark, base_dir), 4 * SECOND)
+    kept = kept_tumbling(timed_words(spark, base_dir), 4 * SECOND)
     panes = windows.early_panes(kept, ["word"], "ts", 4 * SECOND, 2 * SECOND, purge=True)
     return panes.withColumnRenamed("_count", "pane_count")
 
 
 def keep_last_duration(spark: SparkSession, base_dir: str, keep_us: int = 1 * SECOND) -> DataFrame:
     """Rows within the last second of each 4 s window when it fires (strict bound)."""
-    kept = kept_tumbling(words(spark, base_dir), 4 * SECOND)
+    kept = kept_tumbling(timed_words(spark, base_dir), 4 * SECOND)
     remaining = windows.keep_last_duration(kept, ["word"], "ts", keep_us)
     return remaining.select("line_id", "word", "window_start", "ts")
 
@@ -300,5 +305,5 @@ def format_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_session_counts(spark: SparkSession, base_dir: str, gap_s: float = 5.0) -> DataFrame:
     """Rows per word in event-time sessions closed by a 5 s gap, as a watermarked stream emits them."""
     from tidemark.operators.sessions import watermark_sessions
-    w = words(spark, base_dir).select("line_id", "arrived_at", "word", "ts")
+    w = timed_words(spark, base_dir).select("line_id", "arrived_at", "word", "ts")
     return watermark_sessions(w, "word", ARRIVAL, "ts", int(gap_s * SECOND), 0, _chunk_seconds(spark, base_dir))

@@ -231,6 +231,7 @@ def lateness_stream(spark: SparkSession, source: DataFrame, main_dir: str, late_
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         good, _ = records.parse_words(batch)
+        good = good.where(F.col("ts").isNotNull())
         words = good.dropDuplicates(["line_id"]).select("line_id", "arrived_at", "word", "ts")
         carried = _latest_state(spark, state_dir, batch_id)
         rows = words.withColumn("_carried", F.lit(False))
