@@ -59,7 +59,7 @@ class FakeIndex(FileLog):
 
     def bulk(self, index, docs):
         replies = []
-        for d in docs:
+        for doc_id, d in docs:
             key = json.dumps(d, sort_keys=True, default=str)
             uid = str(d.get("user_id"))
             if uid.startswith("boom"):
@@ -72,7 +72,7 @@ class FakeIndex(FileLog):
                 self.seen[key] = self.seen.get(key, 0) + 1
                 replies.append((429, "es_rejected_execution_exception"))
                 continue
-            self.write([index, d])
+            self.write([index, doc_id, d])
             replies.append((201, None))
         return replies
 
@@ -88,3 +88,47 @@ class FakeGeocoder:
         if reply is None:
             raise TimeoutError("no reply")
         return reply
+
+
+class FakeConnection:
+    """A database connection that keeps the ledger's rows and the moves of staged rows; ``fail`` breaks the moves."""
+
+    def __init__(self):
+        self.ledger, self.moved, self.fail = set(), [], False
+        self.open_ledger, self.open_moves = set(), []
+
+    def setAutoCommit(self, on):
+        assert not on
+
+    def prepareStatement(self, sql):
+        return FakeStatement(self, sql)
+
+    def commit(self):
+        self.ledger |= self.open_ledger
+        self.moved += self.open_moves
+        self.rollback()
+
+    def rollback(self):
+        self.open_ledger, self.open_moves = set(), []
+
+
+class FakeStatement:
+    def __init__(self, connection, sql):
+        self.connection, self.sql, self.values = connection, sql, {}
+
+    def setString(self, at, value):
+        self.values[at] = value
+
+    setLong = setString
+
+    def executeQuery(self):
+        rows = iter([True] if (self.values[1], self.values[2]) in self.connection.ledger else [])
+        return type("Rows", (), {"next": lambda _self: next(rows, False)})()
+
+    def executeUpdate(self):
+        if self.values:
+            self.connection.open_ledger.add((self.values[1], self.values[2]))
+        elif self.connection.fail:
+            raise OSError("connection lost")
+        else:
+            self.connection.open_moves.append(self.sql)

@@ -5,13 +5,16 @@ import json
 
 import pytest
 
-from tests.fakes import FakeGeocoder, FakeHash, FakeIndex, FakeQueue, FakeWideColumn, read_log
+from tests.fakes import FakeConnection, FakeGeocoder, FakeHash, FakeIndex, FakeQueue, FakeWideColumn, read_log
 from tidemark.operators.geocode import FALLBACK_ADDRESS, enrich_with_client
 from tidemark.sinks.keyvalue import upsert_hash
 from tidemark.sinks.messaging import publish_queue, to_topic
+from tidemark.sinks.relational import move_batch
 from tidemark.sinks.search_index import IndexFailure, bulk_index
 from tidemark.sinks.wide_column import put_cells
 
+DOCUMENT = "province_code string, city_code string, user_id string, money string"
+
 
 def test_upsert_hash_writes_every_field(spark, tmp_path):
     df = spark.createDataFrame([("11000", "12"), ("12000", "-3")], "field string, total_text string")
@@ -33,22 +36,40 @@ def test_put_cells_and_publish(spark, tmp_path):
 
 
 def test_bulk_index_retries_and_dead_letters(spark, tmp_path):
-    rows = [("11000", "1", f"user{i}", "1.0") for i in range(250)]
-    rows += [("11000", "1", "reject-1", "2.0"), ("11000", "1", "bad-doc", "3.0")]
-    df = spark.createDataFrame(rows, "province_code string, city_code string, user_id string, money string").coalesce(2)
+    rows = [(i, "11000", "1", f"user{i}", "1.0") for i in range(250)]
+    rows += [(250, "11000", "1", "reject-1", "2.0"), (251, "11000", "1", "bad-doc", "3.0")]
+    df = spark.createDataFrame(rows, f"msg_id long, {DOCUMENT}").coalesce(2)
     waits = []
-    out = bulk_index(df, functools.partial(FakeIndex, str(tmp_path)), "order_from_kafka",
-                     sleep=waits.append).toPandas()
+    indexed = bulk_index(df, functools.partial(FakeIndex, str(tmp_path)), "order_from_kafka", "msg_id",
+                         sleep=waits.append)
+    out = indexed.toPandas()
     outcome = dict(zip(out.user_id, out.outcome))
     assert outcome["reject-1"] == "indexed" and outcome["bad-doc"] == "dead_letter"
     assert int(out[out.user_id == "reject-1"].attempts.iloc[0]) == 3
     assert len(read_log(str(tmp_path))) == 251
+    indexed.toPandas()  # a second action writes the same documents again
+    stored = {doc_id: doc for _, doc_id, doc in read_log(str(tmp_path))}
+    assert stored.keys() == {str(i) for i in range(251)}
+    assert stored["7"] == {"province_code": "11000", "city_code": "1", "user_id": "user7", "money": "1.0"}
+
+
+def test_relational_batch_lands_once_however_often_it_is_replayed():
+    db = FakeConnection()
+    for batch_id in (0, 0, 1, 1, 0):
+        move_batch(db, "orders", "staged", "ledger", ["user_id", "money"], "relay", batch_id)
+    assert db.moved == ["INSERT INTO orders (user_id, money) SELECT user_id, money FROM staged"] * 2
+    db.fail = True
+    with pytest.raises(OSError):
+        move_batch(db, "orders", "staged", "ledger", ["user_id", "money"], "relay", 2)
+    db.fail = False
+    assert move_batch(db, "orders", "staged", "ledger", ["user_id", "money"], "relay", 2)
+    assert len(db.moved) == 3
 
 
 def test_bulk_index_fails_on_other_errors(spark, tmp_path):
-    df = spark.createDataFrame([("1", "1", "boom", "1.0")], "province_code string, city_code string, user_id string, money string")
+    df = spark.createDataFrame([(1, "1", "1", "boom", "1.0")], f"msg_id long, {DOCUMENT}")
     with pytest.raises(Exception) as err:
-        bulk_index(df, functools.partial(FakeIndex, str(tmp_path)), "i", sleep=lambda s: None).collect()
+        bulk_index(df, functools.partial(FakeIndex, str(tmp_path)), "i", "msg_id", sleep=lambda s: None).collect()
     assert "status 500" in str(err.value) or IndexFailure.__name__ in str(err.value)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.iterate import iterate
 from tidemark.sources import polling
 from tidemark.sources.sequence import sequence
+from tidemark.streaming.runner import run_available_now
 
 
 def test_iterate_counts_down_to_zero(spark):
@@ -26,6 +27,16 @@ def test_kv_poll_source_emits_a_whole_poll(spark, tmp_path):
     assert sorted((r.field, r.value) for r in rows) == [("11000", "Mingze"), ("11001", " 林 ")]
 
 
+def test_kv_poll_goes_on_after_a_restart(spark, tmp_path):
+    polling.register(spark)
+    for _ in range(3):
+        stream = (spark.readStream.format("kv_poll").option("client", "tests.poll_fakes:make_hash")
+                  .option("hash", "city").option("interval_s", "0.1").load())
+        run_available_now(stream, str(tmp_path / "ck"), sink_path=str(tmp_path / "out"))
+    polls = spark.read.parquet(str(tmp_path / "out")).groupBy("snapshot_id").count().collect()
+    assert len(polls) == 3 and {r["count"] for r in polls} == {2}
+
+
 def test_queue_source_acknowledges_after_commit(spark, tmp_path):
     polling.register(spark)
     stream = (spark.readStream.format("queue").option("client", "tests.poll_fakes:make_queue")

@@ -3,6 +3,8 @@
 import os
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tidemark.operators.delivery import first_deliveries
 from tidemark.plans import inputs
@@ -65,10 +67,10 @@ def test_queue_ingest_drops_redeliveries_across_restart(spark, small_dir, tmp_pa
     rest = _split_table(spark, small_dir, "queue_messages", str(inbox), "received_at")
     schema = spark.read.parquet(str(inbox / "queue_messages.parquet")).schema
     src = lambda: spark.readStream.schema(schema).option("pathGlobFilter", "queue_messages*.parquet").parquet(str(inbox))
-    out, seen, ck = str(tmp_path / "out"), str(tmp_path / "seen"), str(tmp_path / "ck")
-    jobs.queue_ingest_stream(spark, src(), out, seen, ck)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.queue_ingest_stream(spark, src(), out, ck)
     _add_rest(rest, str(inbox), "queue_messages")
-    jobs.queue_ingest_stream(spark, src(), out, seen, ck)
+    jobs.queue_ingest_stream(spark, src(), out, ck)
     got = _read_all(spark, out)
     want = inputs.queue_ingest_once(spark, small_dir)
     assert got.count() == want.count()
@@ -138,14 +140,17 @@ def test_lateness_stream_matches_one_pass_across_batches(spark, small_dir, tmp_p
     inbox = tmp_path / "in"
     inbox.mkdir()
     rest = _split_table(spark, small_dir, "word_lines", str(inbox), "arrived_at")
+    rest = pa.concat_tables([pq.read_table(str(inbox / "word_lines.parquet")).slice(0, 50), rest])  # come again
     schema = spark.read.parquet(str(inbox / "word_lines.parquet")).schema
     src = lambda: spark.readStream.schema(schema).option("pathGlobFilter", "word_lines*.parquet").parquet(str(inbox))
     main, late, state, ck = (str(tmp_path / n) for n in ("main", "late", "state", "ck"))
     jobs.lateness_stream(spark, src(), main, late, state, ck)
     _add_rest(rest, str(inbox), "word_lines")
     jobs.lateness_stream(spark, src(), main, late, state, ck)
-    got = {r.line_id: r["class"] for r in _read_all(spark, main).collect()}
-    got.update({r.line_id: "too_late" for r in _read_all(spark, late).collect()})
+    rows = _read_all(spark, main).select("line_id", "class").union(
+        _read_all(spark, late).selectExpr("line_id", "'too_late'")).collect()
+    got = {r.line_id: r["class"] for r in rows}
+    assert len(got) == len(rows)
     want = {r.line_id: r["class"] for r in word_lateness_class(spark, small_dir).collect()}
     assert got == want
 
@@ -179,3 +184,58 @@ def test_running_totals_stream_matches_batch_fold(spark, small_dir, tmp_path):
     want = {r.msg_id: r.total for r in reducing_state_sum(spark, small_dir).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_topic_is_published_once_across_restart_and_redelivery(spark, small_dir, tmp_path):
+    from tidemark.plans.orders import orders_topic_copy
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    rest = _split_table(spark, small_dir, "order_messages", str(inbox), "msg_id")
+    rest = pa.concat_tables([pq.read_table(str(inbox / "order_messages.parquet")).slice(0, 50), rest])  # come again
+    sent = []
+    publish = lambda batch: sent.extend(r.value for r in batch.collect())
+    jobs.publish_topic_stream(spark, str(inbox), publish, str(tmp_path / "ck"))
+    first = len(sent)
+    _add_rest(rest, str(inbox), "order_messages")
+    jobs.publish_topic_stream(spark, str(inbox), publish, str(tmp_path / "ck"))
+    want = [r.value for r in orders_topic_copy(spark, small_dir).collect()]
+    assert 0 < first < len(sent)
+    assert sorted(sent, key=str) == sorted(want, key=str)
+
+
+def _timed(name, rows):
+    from datetime import datetime, timedelta, timezone
+    base = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    keys, seconds, values = zip(*rows)
+    return pa.table({"key": keys, "ts": pa.array([base + timedelta(seconds=s) for s in seconds],
+                                                 pa.timestamp("us", tz="UTC")), name: values})
+
+
+def test_window_totals_and_joins_continue_after_restart(spark, tmp_path):
+    # Rows are made up for the test; the last row of each later file closes the earlier windows.
+    for side, first, later in (("a", [("k", 1, 1.5), ("k", 2, 2.25), ("m", 3, 4.0)], [("k", 12, 8.0), ("z", 900, 0.0)]),
+                               ("b", [("k", 3, 10.0)], [("k", 4, 20.0), ("n", 5, 1.0), ("z", 990, 0.0)])):
+        (tmp_path / side).mkdir()
+        pq.write_table(_timed(side, first), str(tmp_path / side / "1.parquet"))
+        pq.write_table(_timed(side, later), str(tmp_path / f"{side}-later.parquet"))
+    src = lambda side: spark.readStream.schema(f"key string, ts timestamp, {side} double").parquet(str(tmp_path / side))
+    out = {name: str(tmp_path / f"out-{name}") for name in ("totals", "inner", "leftOuter")}
+
+    def run():
+        jobs.windowed_counts_stream(src("a"), "key", "ts", "10 seconds", "5 seconds", out["totals"],
+                                    str(tmp_path / "ck-totals"), money="a")
+        for how in ("inner", "leftOuter"):
+            jobs.window_join_stream(src("a"), src("b"), "key", "ts", "10 seconds", "5 seconds", out[how],
+                                    str(tmp_path / f"ck-{how}"), how)
+    run()
+    for side in "ab":
+        os.rename(tmp_path / f"{side}-later.parquet", tmp_path / side / "2.parquet")
+    run()
+    totals = sorted((r.key, r.window_start.second, r.row_count, r.money_total)
+                    for r in _read_all(spark, out["totals"]).collect())
+    assert totals == [("k", 0, 2, 3.75), ("k", 10, 1, 8.0), ("m", 0, 1, 4.0)]
+    pairs = [("k", 1.5, 10.0), ("k", 1.5, 20.0), ("k", 2.25, 10.0), ("k", 2.25, 20.0)]
+    rows = {how: sorted((r.key, r.a, r.b or 0.0) for r in _read_all(spark, out[how]).collect())
+            for how in ("inner", "leftOuter")}
+    assert rows["inner"] == pairs
+    assert rows["leftOuter"] == sorted([*pairs, ("k", 8.0, 0.0), ("m", 4.0, 0.0)])

@@ -34,6 +34,10 @@ ACTION_REQUEUE = "requeue"
 ACTION_DEAD_LETTER = "dead_letter"
 ACTION_FAIL = "fail"
 
+# HTTP status and parts of the error type of a write that may be sent again, and of one that never fits.
+REJECTED_STATUS, REJECTED_ERRORS = 429, ("rejected_execution",)
+MALFORMED_STATUS, MALFORMED_ERRORS = 400, ("parsing", "mapper")
+
 
 def failure_actions(responses: DataFrame, max_retries: int = 8) -> DataFrame:
     """Decide per write response: done, retry, re-queue, dead-letter or fail.
@@ -46,8 +50,8 @@ def failure_actions(responses: DataFrame, max_retries: int = 8) -> DataFrame:
     """
     status = F.col("http_status")
     err = F.coalesce(F.lower(F.col("error_type")), F.lit(""))
-    rejected = (status == 429) | err.contains("rejected_execution")
-    malformed = (status == 400) | err.contains("parsing") | err.contains("mapper")
+    rejected = (status == REJECTED_STATUS) | err.rlike("|".join(REJECTED_ERRORS))
+    malformed = (status == MALFORMED_STATUS) | err.rlike("|".join(MALFORMED_ERRORS))
     action = (F.when((status >= 200) & (status < 300), ACTION_DONE)
               .when(rejected & (F.col("attempt") <= max_retries), ACTION_RETRY)
               .when(rejected, ACTION_REQUEUE)

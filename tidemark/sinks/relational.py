@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BATCH_ROWS = 100
 
@@ -25,27 +24,57 @@ def append_rows(df: DataFrame, url: str, table: str, batch_size: int = BATCH_ROW
     df.write.jdbc(url, table, mode="append", properties=jdbc_properties(batch_size=batch_size, **conn))
 
 
-def batch_writer(url: str, table: str, batch_size: int = BATCH_ROWS, **conn):
-    """A ``foreachBatch`` function that makes replays harmless.
+def move_batch(connection, table: str, staging: str, ledger: str, columns: list[str], stream: str,
+               batch_id: int) -> bool:
+    """Move the staged rows into ``table`` unless the ledger has the batch; one transaction, False if skipped.
 
-    Rows carry their micro-batch id; before appending a batch, rows already
-    written under the same id (by an attempt that crashed before commit) are
-    deleted, so each row lands once.
+    ``connection`` is a ``java.sql.Connection``; ``ledger`` is a table of
+    ``stream`` (text) and ``batch_id`` (whole number) with both as its key.
     """
+    names = ", ".join(columns)
+    connection.setAutoCommit(False)
+    try:
+        known = connection.prepareStatement(f"SELECT 1 FROM {ledger} WHERE stream = ? AND batch_id = ?")
+        known.setString(1, stream)
+        known.setLong(2, batch_id)
+        if known.executeQuery().next():
+            connection.rollback()
+            return False
+        noted = connection.prepareStatement(f"INSERT INTO {ledger} (stream, batch_id) VALUES (?, ?)")
+        noted.setString(1, stream)
+        noted.setLong(2, batch_id)
+        noted.executeUpdate()
+        connection.prepareStatement(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}").executeUpdate()
+        connection.commit()
+        return True
+    except Exception:
+        connection.rollback()
+        raise
+
+
+def batch_writer(url: str, table: str, stream: str, ledger: str = "written_batches",
+                 batch_size: int = BATCH_ROWS, **conn):
+    """A ``foreachBatch`` function that writes each row once, however often a batch is replayed.
+
+    Rows go to the staging table ``<table>_<stream>_staging``, which each
+    batch replaces, and from there into ``table`` together with the note that
+    the batch is written. The target needs no column besides the rows' own.
+    The database must have transactions.
+    """
+    staging = f"{table}_{stream}_staging"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        jvm = spark._jvm
+        settings = jdbc_properties(batch_size=batch_size, **conn)
+        batch.write.jdbc(url, staging, mode="overwrite", properties=settings)
+        jvm = batch.sparkSession._jvm
         props = jvm.java.util.Properties()
-        for k, v in jdbc_properties(batch_size=batch_size, **conn).items():
+        for k, v in settings.items():
             props.setProperty(k, v)
         connection = jvm.java.sql.DriverManager.getConnection(url, props)
         try:
-            stmt = connection.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
-            stmt.setLong(1, batch_id)
-            stmt.executeUpdate()
+            move_batch(connection, table, staging, ledger, batch.columns, stream, batch_id)
         finally:
             connection.close()
-        append_rows(batch.withColumn("batch_id", F.lit(batch_id)), url, table, batch_size, **conn)
     return write
 
 

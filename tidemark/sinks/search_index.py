@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tidemark.operators.delivery import MALFORMED_ERRORS, MALFORMED_STATUS, REJECTED_ERRORS, REJECTED_STATUS
+
 MAX_ACTIONS = 100
 MAX_BYTES = 10 * 1024 * 1024
 FLUSH_INTERVAL_S = 0.1
@@ -20,25 +22,24 @@ class IndexFailure(RuntimeError):
     """A write failed in a way that must stop the job."""
 
 
-def _is_rejected(status: int, error: str | None) -> bool:
-    return status == 429 or "rejected_execution" in (error or "").lower()
-
+def _names(error: str | None, parts: tuple[str, ...]) -> bool:
+    return any(p in (error or "").lower() for p in parts)
 
-def _is_malformed(status: int, error: str | None) -> bool:
-    e = (error or "").lower()
-    return status == 400 or "parsing" in e or "mapper" in e
 
-
-def bulk_index(df: DataFrame, client_factory: Callable[[], object], index: str,
+def bulk_index(df: DataFrame, client_factory: Callable[[], object], index: str, id_col: str,
                max_actions: int = MAX_ACTIONS, max_bytes: int = MAX_BYTES,
                flush_interval_s: float = FLUSH_INTERVAL_S, max_retries: int = MAX_RETRIES,
                backoff_s: float = BACKOFF_S, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Index every row as a JSON document; returns one outcome row per document.
 
+    ``id_col`` is the document's id in the index and not part of its body. A
+    task that runs again, or a second action on the result, writes the same
+    ids, so the index still holds each document once.
+
     Documents are sent in bulk requests flushed at ``max_actions`` documents,
     ``max_bytes`` of payload or ``flush_interval_s`` since the first buffered
-    document. ``client.bulk(index, docs)`` returns one (status, error_type)
-    per document. Rejected documents are resent, ``backoff_s`` apart, up to
+    document. ``client.bulk(index, docs)`` gets (id, document) pairs and
+    returns one (status, error_type) for each. Rejected documents are resent, ``backoff_s`` apart, up to
     ``max_retries`` times; malformed ones are marked ``dead_letter``; any
     other failure raises ``IndexFailure`` and fails the task.
     The result has the document columns plus ``outcome`` (``indexed``,
@@ -52,17 +53,18 @@ def bulk_index(df: DataFrame, client_factory: Callable[[], object], index: str,
         attempt = 0
         while pending:
             attempt += 1
-            replies = client.bulk(index, [docs[i] for i in pending])
+            replies = client.bulk(index, [(str(docs[i][id_col]), {c: v for c, v in docs[i].items() if c != id_col})
+                                          for i in pending])
             retry = []
             for i, (status, error) in zip(pending, replies):
                 if 200 <= status < 300:
                     outcomes[i] = ("indexed", attempt)
-                elif _is_rejected(status, error):
+                elif status == REJECTED_STATUS or _names(error, REJECTED_ERRORS):
                     if attempt <= max_retries:
                         retry.append(i)
                     else:
                         outcomes[i] = ("rejected", attempt)
-                elif _is_malformed(status, error):
+                elif status == MALFORMED_STATUS or _names(error, MALFORMED_ERRORS):
                     outcomes[i] = ("dead_letter", attempt)
                 else:
                     raise IndexFailure(f"index {index}: status {status}: {error}")

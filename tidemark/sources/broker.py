@@ -48,13 +48,12 @@ def read_topic_stream(spark: SparkSession, base_dir: str, topics: str | Sequence
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic log as a stream. Offsets live in the query's checkpoint.
 
-    Copies of a record are dropped with streaming de-duplication on ``msg_id``
-    and the record's own producer time, so state for an id can be evicted
-    once the watermark on ``kafka_ts`` has passed it.
+    Copies of a record, also those that come after a restart, are dropped by
+    streaming de-duplication on ``msg_id``; the ids seen lie in the checkpoint.
     """
     topics = [topics] if isinstance(topics, str) else list(topics)
     df = read_table_stream(spark, base_dir, "order_messages", max_files_per_trigger)
-    return df.select(*RECORD_COLUMNS).filter(F.col("topic").isin(topics))
+    return df.select(*RECORD_COLUMNS).filter(F.col("topic").isin(topics)).dropDuplicates(["msg_id"])
 
 
 def read_feed(spark: SparkSession, base_dir: str, table: str,

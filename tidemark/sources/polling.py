@@ -3,8 +3,9 @@
 Clients are named by an importable ``module:callable`` option, so the source
 can be created on any executor; no client library is imported here.
 
-* ``kv_poll``: each micro-batch is one poll of a whole hash; empty polls
-  emit nothing; a failed poll reconnects and is tried again next batch.
+* ``kv_poll``: each micro-batch is one poll of a whole hash, at most one per
+  ``interval_s`` of wall clock, also after a restart; empty polls emit
+  nothing; after a failed poll the next one reconnects.
 * ``queue``: each micro-batch reads the messages delivered since the last
   one, by position; they are acknowledged only in ``commit``, i.e. after the
   batch's output and the checkpoint are durable, so a crash re-reads them.
@@ -13,6 +14,7 @@ can be created on any executor; no client library is imported here.
 from __future__ import annotations
 
 import importlib
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -41,11 +43,13 @@ class KVPollReader(DataSourceStreamReader):
         return self._client
 
     def initialOffset(self) -> dict:
-        return {"poll": 0}
+        return {"poll": self._interval() - 1}
 
     def latestOffset(self) -> dict:
-        self._polls = getattr(self, "_polls", 0) + 1
-        return {"poll": self._polls}
+        return {"poll": self._interval()}
+
+    def _interval(self) -> int:
+        return int(time.time() // self.interval_s)
 
     def partitions(self, start: dict, end: dict):
         return [_Poll(start["poll"], end["poll"])]

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemark.functions.formatting import exact_money
 from tidemark.operators import records
+from tidemark.operators.delivery import GENERATED_ID_PREFIX
+from tidemark.sources.broker import read_topic_stream
 from tidemark.sources.tables import read_table_stream
 
+ORDER_RECORD = ["msg_id", "topic", "kafka_ts", "payload"]
+
 
 def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:012d}")
@@ -37,9 +42,7 @@ def parse_orders_stream(spark: SparkSession, base_dir: str, out_dir: str, quaran
     Copies of a record are dropped by streaming de-duplication on msg_id,
     whose state is checkpointed with the offsets.
     """
-    src = read_table_stream(spark, base_dir, "order_messages", max_files_per_trigger)
-    recs = src.filter(F.col("topic") == topic).select("msg_id", "topic", "kafka_ts", "payload") \
-        .dropDuplicates(["msg_id"])
+    recs = read_topic_stream(spark, base_dir, topic, max_files_per_trigger).select(*ORDER_RECORD)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -59,10 +62,8 @@ def province_totals_stream(spark: SparkSession, base_dir: str, checkpoint: str,
     whose totals changed; writing the same totals twice is harmless, so a
     replayed batch cannot double count.
     """
-    from tidemark.functions.formatting import exact_money, whole_number_text
-    src = read_table_stream(spark, base_dir, "order_messages")
-    recs = src.filter(F.col("topic") == "orders").select("msg_id", "topic", "kafka_ts", "payload") \
-        .dropDuplicates(["msg_id"])
+    from tidemark.functions.formatting import whole_number_text
+    recs = read_topic_stream(spark, base_dir, "orders").select(*ORDER_RECORD)
     good, _ = records.parse_orders(recs)
     totals = good.groupBy("province_code").agg(F.sum(exact_money(F.col("money"))).alias("total"))
     shaped = totals.select(F.col("province_code").cast("string").alias("field"),
@@ -95,29 +96,49 @@ def text_files_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint
     run_available_now(lines, checkpoint, sink_path=out_dir)
 
 
-def queue_ingest_stream(spark: SparkSession, source: DataFrame, out_dir: str, seen_dir: str,
-                        checkpoint: str) -> None:
-    """Keep each queue message once, by correlation id, across restarts.
+def _first_delivery(key, pdfs, state: GroupState):
+    first = None
+    for pdf in pdfs:
+        least = pdf.sort_values(["received_at", "delivery_id"]).head(1)
+        first = least if first is None else pd.concat([first, least]).sort_values(
+            ["received_at", "delivery_id"]).head(1)
+    if first is not None and not state.exists:
+        state.update((True,))
+        yield first
 
-    Per batch: the first delivery of each id, minus ids already stored;
-    messages without an id get one. The kept rows and their ids are written
-    (durably) before the batch is committed, which is what acknowledges it.
-    """
-    from tidemark.operators.delivery import first_deliveries
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        kept = first_deliveries(batch)
-        seen_files = [p for p in _list_batches(seen_dir, spark) if not p.endswith(f"batch={batch_id:012d}")]
-        if seen_files:
-            seen = spark.read.parquet(*seen_files)
-            kept = kept.join(seen, on="correlation_id", how="left_anti")
-        kept = kept.persist()
-        write_batch(kept, out_dir, batch_id)
-        write_batch(kept.select("correlation_id"), seen_dir, batch_id)
-        kept.unpersist()
+def queue_ingest_stream(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep each queue message once, by correlation id, across restarts.
 
+    Of an id's deliveries in the micro-batch that first holds it, the earliest
+    stays; later ones find the id in the checkpointed state. Messages without
+    an id can't be matched; each stays and gets an id. Rows are written before
+    the batch is committed, which is what acknowledges it.
+    """
+    from tidemark.session import ship_package
+    from tidemark.streaming.runner import run_available_now
+    ship_package(spark)
+    named = source.select("delivery_id", "received_at", F.coalesce(
+        "correlation_id", F.concat(F.lit(GENERATED_ID_PREFIX), F.col("delivery_id").cast("string")))
+        .alias("correlation_id"), "body")
+    kept = named.groupBy("correlation_id").applyInPandasWithState(
+        _first_delivery, named.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    run_available_now(kept, checkpoint, sink_path=out_dir)
+
+
+def publish_topic_stream(spark: SparkSession, base_dir: str, publish, checkpoint: str,
+                         topic: str = "orders") -> None:
+    """Hand every record's payload on, unchanged, to another topic or a queue.
+
+    ``publish(batch)`` gets ``msg_id, value`` rows per micro-batch, for
+    instance to pass them to ``sinks.messaging``. After a stop the next run
+    goes on behind the last batch that was published whole. A batch cut short
+    is published again, so readers see a record at least once and can tell
+    copies by ``msg_id``.
+    """
     from tidemark.streaming.runner import run_available_now
-    run_available_now(source, checkpoint, foreach_batch=sink)
+    values = read_topic_stream(spark, base_dir, topic).select("msg_id", F.col("payload").alias("value"))
+    run_available_now(values, checkpoint, foreach_batch=lambda batch, _id: publish(batch))
 
 
 def _list_batches(root: str, spark: SparkSession | None = None) -> list[str]:
@@ -180,21 +201,42 @@ def line_count_stream(spark: SparkSession, source: DataFrame, out_dir: str, dead
 # ---------------------------------------------------------------- native streaming windows
 
 def windowed_counts_stream(stream: DataFrame, key: str, ts: str, size: str, delay: str,
-                           out_dir: str, checkpoint: str, slide: str | None = None) -> None:
+                           out_dir: str, checkpoint: str, slide: str | None = None,
+                          money: str | None = None) -> None:
     """Rows per key and event-time window, each window written once when it closes.
 
+    With ``money``, the exact sum of that column is written as ``money_total``.
+
     Spark keeps one state row per open (key, window) and emits it in append
     mode once the watermark (greatest event time seen minus ``delay``) passes
     the window end; rows for windows already closed are dropped.
     """
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
+    sums = [] if money is None else [F.coalesce(F.sum(exact_money(F.col(money))).cast("double"), F.lit(0.0))
+                                     .alias("money_total")]
     counts = (stream.withWatermark(ts, delay).groupBy(F.col(key), win.alias("w"))
-              .agg(F.count(F.lit(1)).alias("row_count"))
-              .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count"))
+              .agg(F.count(F.lit(1)).alias("row_count"), *sums)
+              .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count",
+                      *(["money_total"] if sums else [])))
     from tidemark.streaming.runner import run_available_now
     run_available_now(counts, checkpoint, sink_path=out_dir)
 
 
+def window_join_stream(left: DataFrame, right: DataFrame, key: str, ts: str, size: str, delay: str,
+                       out_dir: str, checkpoint: str, how: str = "inner") -> None:
+    """All pairs of rows with equal key in the same event-time window, across micro-batches.
+
+    With ``how="leftOuter"`` a left row without a partner is written once the
+    watermark has closed its window. Columns of the two sides other than
+    ``key`` and ``ts`` must have different names.
+    """
+    from tidemark.streaming.runner import run_available_now
+    left, right = (side.withWatermark(ts, delay).withColumn("w", F.window(ts, size)).drop(ts)
+                   for side in (left, right))
+    pairs = left.join(right, [key, "w"], how)
+    run_available_now(pairs.withColumn("window_start", F.col("w.start")).drop("w"), checkpoint, sink_path=out_dir)
+
+
 def global_totals_stream(stream: DataFrame, key: str, checkpoint: str, every: str = "2 seconds",
                          query_name: str = "global_totals"):
     """One endless window per key, its total re-emitted every ``every`` of wall clock.
@@ -224,7 +266,8 @@ def lateness_stream(spark: SparkSession, source: DataFrame, main_dir: str, late_
 
     Each batch starts from the greatest event time of all earlier batches,
     stored under its batch id (so a replayed batch reads the same value), and
-    classifies its own rows in arrival order. On-time and accepted rows go to
+    classifies its own rows in arrival order. A line that comes again, in the
+    same or a later batch, is left out. On-time and accepted rows go to
     the main output, too-late rows to the late side output.
     """
     from tidemark.plans.words import classify_lateness
@@ -232,7 +275,7 @@ def lateness_stream(spark: SparkSession, source: DataFrame, main_dir: str, late_
     def sink(batch: DataFrame, batch_id: int) -> None:
         good, _ = records.parse_words(batch)
         good = good.where(F.col("ts").isNotNull())
-        words = good.dropDuplicates(["line_id"]).select("line_id", "arrived_at", "word", "ts")
+        words = good.select("line_id", "arrived_at", "word", "ts")
         carried = _latest_state(spark, state_dir, batch_id)
         rows = words.withColumn("_carried", F.lit(False))
         if carried is not None:
@@ -252,7 +295,7 @@ def lateness_stream(spark: SparkSession, source: DataFrame, main_dir: str, late_
         classed.unpersist()
 
     from tidemark.streaming.runner import run_available_now
-    run_available_now(source, checkpoint, foreach_batch=sink)
+    run_available_now(source.dropDuplicates(["line_id"]), checkpoint, foreach_batch=sink)
 
 
 # ---------------------------------------------------------------- refreshing lookup
@@ -269,9 +312,7 @@ def refreshing_lookup_stream(spark: SparkSession, base_dir: str, load_snapshots,
     """
     from tidemark.operators import lookup
 
-    src = read_table_stream(spark, base_dir, "order_messages")
-    recs = src.filter(F.col("topic") == topic).select("msg_id", "topic", "kafka_ts", "payload") \
-        .dropDuplicates(["msg_id"])
+    recs = read_topic_stream(spark, base_dir, topic).select(*ORDER_RECORD)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         good, _ = records.parse_orders(batch)
@@ -342,8 +383,6 @@ def running_totals_stream(spark: SparkSession, source: DataFrame, key_col: str,
 
 def order_stream(spark: SparkSession, base_dir: str, topic: str = "orders") -> DataFrame:
     """Parsed orders of a topic as a stream, one per msg_id, quarantine excluded."""
-    src = read_table_stream(spark, base_dir, "order_messages")
-    recs = src.filter(F.col("topic") == topic).select("msg_id", "topic", "kafka_ts", "payload") \
-        .dropDuplicates(["msg_id"])
+    recs = read_topic_stream(spark, base_dir, topic).select(*ORDER_RECORD)
     good, _ = records.parse_orders(recs)
     return good
