@@ -79,6 +79,8 @@ def early_panes(kept: DataFrame, key: Sequence[str], t_col: str, size_us: int, t
     size/tick buckets, so they are gathered into one short array per window
     and every tick's pane is computed from it without another join.
     """
+    if size_us % tick_us:
+        raise ValueError("window size must be a multiple of the tick")
     us = F.unix_micros(F.col(t_col))
     bucketed = kept.withColumn("_b", floor_to(us, tick_us) + F.lit(tick_us))
     per_bucket = bucketed.groupBy(*key, "_ws", "_we", "_b").agg(
