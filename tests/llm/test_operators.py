@@ -81,6 +81,46 @@ def test_repeated_strings_equal_counting_every_window(docs, no_docs):
     assert substring_dedup.remove_repeated_strings(no_docs).count() == 0
 
 
+def test_passage_in_many_surroundings_is_spread(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = " ".join(rng.choices(WORDS, k=60))
+    rows = [(i, f"{rng.getrandbits(900):x} {passage} {rng.getrandbits(900):x}") for i in range(8000)]
+    build = substring_dedup._repeated_windows
+
+    def bounded(length):
+        def run(batches):
+            sizes = defaultdict(int)
+
+            def seen():
+                for batch in batches:
+                    for anchor, data in zip(batch["anchor"], batch["data"]):
+                        sizes[anchor] += len(data)
+                        assert sizes[anchor] <= 1 << 20, "one anchor outgrows a shard"
+                    yield batch
+            yield from build(length)(seen())
+        return run
+
+    monkeypatch.setattr(substring_dedup, "_repeated_windows", bounded)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    for r in substring_dedup.remove_repeated_strings(df).collect():
+        (span,) = r.spans
+        start = texts[r.id].index(passage)
+        # Neighbouring random digits may agree too.
+        assert start - 8 <= span.start < start and start + len(passage) < span.end <= start + len(passage) + 8
+
+
+def test_counted_windows_equal_suffix_arrays(spark):
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcd", k=60))
+    rows = [(i % 3, i, (passage[:rng.randrange(20, 60)] + "".join(rng.choices("ab", k=30))).encode()) for i in range(90)]
+    df = spark.createDataFrame(rows, "anchor long, content long, data binary")
+    whole = df.coalesce(1).where("anchor = 1").sortWithinPartitions("anchor", "content").mapInPandas(
+        substring_dedup._repeated_windows(20), "anchor long, content long, from long, count long")
+    got = substring_dedup._counted_windows(df.where("anchor = 1"), 20)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect())) != []
+
+
 def test_suffix_array_equals_sorting():
     rng = random.Random(3)
     for symbols in ("ab", "abcdefgh", "a"):

@@ -11,6 +11,9 @@ Neighbouring windows with one anchor form a segment.
 - Where an anchor has different segments, one of each kind goes to a shard,
   with all others of its anchor. The shard's suffix array, built by induced
   sorting, and its common prefixes tell which windows repeat.
+- Where an anchor has more kinds of segments than one shard holds, as at the
+  edges of a passage quoted in very many surroundings, its windows are spread
+  and counted one by one instead, so no task needs all of its segments.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from tidemark.session import ship_package
 PIECE = 32
 PLACE_BITS = 20
 SHARD_BYTES = 1 << 20
+BATCH_SEGMENTS = 2048
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -98,6 +102,38 @@ def _repeated_windows(length: int):
     return run
 
 
+def _single_windows(length: int):
+    """Every window of the segments by itself, with a hash of its bytes."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), BATCH_SEGMENTS):
+                part = batch.iloc[first:first + BATCH_SEGMENTS]
+                sizes = np.array([len(data) for data in part["data"]])
+                windows = sizes - length + 1
+                place = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+                at = np.repeat(np.cumsum(sizes) - sizes, windows) + place
+                hashes = RangeHashes(np.frombuffer(b"".join(part["data"]), dtype=np.uint8))
+                yield pd.DataFrame({"anchor": np.repeat(part["anchor"].to_numpy(), windows),
+                                    "content": np.repeat(part["content"].to_numpy(), windows), "from": place,
+                                    "window": hashes.of(at, at + length).view(np.int64)})
+    return run
+
+
+def _counted_windows(samples: DataFrame, length: int) -> DataFrame:
+    """What ``_repeated_windows`` finds, by counting equal windows; an anchor's rows spread over all tasks."""
+    windows = stored(samples.mapInPandas(_single_windows(length), "anchor long, content long, from long, window long"),
+                     "single-windows")
+    repeated = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
+    # A segment has fewer than ``length`` windows, so these lists are short.
+    places = (windows.join(repeated, ["anchor", "window"], "left_semi")
+              .groupBy("anchor", "content").agg(F.sort_array(F.collect_set("from")).alias("at")))
+    runs = F.arrays_zip(F.expr("filter(at, x -> not array_contains(at, x - 1))").alias("first"),
+                        F.expr("filter(at, x -> not array_contains(at, x + 1))").alias("last"))
+    return (places.select("anchor", "content", F.explode(runs).alias("run"))
+            .select("anchor", "content", F.col("run.first").alias("from"),
+                    (F.col("run.last") - F.col("run.first") + 1).alias("count")))
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         kept, spans = [], []
@@ -135,12 +171,20 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     kinds = stored(shared.groupBy("anchor", "content")
                    .agg(F.count("*").alias("n"), F.max("differ").alias("differ"),
                         F.min(F.struct("ref", "start", "windows")).alias("one")), "segment-kinds")
-    samples = (kinds.where("differ").select("anchor", "content", "one.*")
-               .join(texts.select("ref", "text").dropDuplicates(["ref"]), "ref")
-               .select("anchor", "content", F.expr(f"substring(text, int(start + 1), int(windows + {length - 1}))")
-                       .alias("data")))
-    partial = (samples.repartition("anchor").sortWithinPartitions("anchor", "content")
+    differing = kinds.where("differ").select("anchor", "content", "one.*")
+    crowded = stored(differing.groupBy("anchor").agg(F.sum(F.col("windows") + length - 1).alias("size"))
+                     .where(F.col("size") > SHARD_BYTES).select("anchor"), "crowded-anchors")
+
+    def samples(chosen: DataFrame) -> DataFrame:
+        return (chosen.join(texts.select("ref", "text").dropDuplicates(["ref"]), "ref")
+                .select("anchor", "content", F.expr(f"substring(text, int(start + 1), int(windows + {length - 1}))")
+                        .alias("data")))
+
+    partial = (samples(differing.join(crowded, "anchor", "left_anti"))
+               .repartition("anchor").sortWithinPartitions("anchor", "content")
                .mapInPandas(_repeated_windows(length), "anchor long, content long, from long, count long"))
+    if not crowded.isEmpty():
+        partial = partial.unionByName(_counted_windows(samples(differing.join(crowded, "anchor", "left_semi")), length))
     whole = kinds.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("from"),
                                         F.col("one.windows").alias("count"))
     single = partial.join(kinds.where("n = 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
