@@ -234,6 +234,11 @@ def test_main_text_leaves_out_the_rest():
     assert extraction.main_text("") == "" and extraction.main_text("<p>unclosed <a href=") == "unclosed"
 
 
+def test_hidden_is_read_from_attribute_names_only():
+    page = '<body style="overflow-x:hidden"><article data-hidden=1 title="a hidden id"><p>Shown.</p><p hidden>Not shown.</p></article>'
+    assert extraction.main_text(page) == "Shown."
+
+
 def test_grades_are_learnt_and_ordered(spark):
     rng = random.Random(9)
     rows = []
