@@ -239,6 +239,11 @@ def test_hidden_is_read_from_attribute_names_only():
     assert extraction.main_text(page) == "Shown."
 
 
+def test_self_closed_drawing_ends_at_once():
+    page = '<article><p>One <svg class="i" href="#a>b"/> two.</p><svg><text>Label</text></svg><p>Three.</p><svg /><p>Four.</p></article>'
+    assert extraction.main_text(page) == "One two.\nThree.\nFour."
+
+
 def test_grades_are_learnt_and_ordered(spark):
     rng = random.Random(9)
     rows = []
