@@ -244,6 +244,17 @@ def test_self_closed_drawing_ends_at_once():
     assert extraction.main_text(page) == "One two.\nThree.\nFour."
 
 
+def test_layout_names_do_not_hide_the_article():
+    side = '<div class="sidebar"><p>About us.</p></div>'
+    text = "<p>The first part of the text.</p><p>And here is the second part.</p>"
+    want = "The first part of the text.\nAnd here is the second part."
+    for page in (f'<div class="site has-sidebar"><article>{text}</article>{side}</div>',
+                 f'<div id="header-fixed"><div class="no-comments"><div class="post">{text}</div>{side}</div></div>',
+                 f'<div class="post">{text.replace("<p>", '<div class="elementor-widget"><p>').replace("</p>", "</p></div>")}</div>{side}',
+                 f'<div class="post">{text}</div><div class="comments"><article class="comment">{"<p>I see.</p>" * 30}</article></div>'):
+        assert extraction.main_text(page) == want, page
+
+
 def test_grades_are_learnt_and_ordered(spark):
     rng = random.Random(9)
     rows = []

@@ -34,30 +34,63 @@ _ASIDE_NAMES = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|respond|replies|consent|cookies?|gdpr|disqus|footer|header|"
     r"masthead|menu|nav|navbar|navigation|newsletter|subscribe|signup|notice|alert|pagination|pager|popup|modal|promo\w*|"
     r"related|recommended|share|sharing|social|sidebar|side|sponsor\w*|toolbar|widget|login|search)(?:$|[-_\s\d])", re.I)
+_NAMED_FIRST = re.compile(_ASIDE_NAMES.pattern.replace(r"(?:^|[-_\s])", "^", 1), re.I)
+_DISCUSSION = re.compile(r"^(?:comments?|respond|replies|disqus)(?:$|[-_\d])", re.I)
 _CLOSED_BY_BLOCK = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 _SPACE = re.compile(r"\s+")
 
 
-def _step(tag: str, attrs: str) -> tuple[str, bool]:
-    """The element's generalised step in a path, and whether it is set apart from the article."""
+def _step(tag: str, attrs: str) -> tuple[str, bool, list[str]]:
+    """The element's generalised step in a path, whether it is set apart from the article, and names that may do so."""
     names = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attrs)} if attrs else {}
     apart = tag in _ASIDE_TAGS or "hidden" in names or names.get("aria-hidden") == "true" or names.get("role") in (
         "navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert")
     kind = " ".join(sorted(names.get("class", "").split()))
-    if tag not in ("html", "body", "article", "main"):
-        apart = apart or any(_ASIDE_NAMES.search(n) for n in (kind, names.get("id", "")) if n)
-    return tag + ("." + re.sub(r"\d+", "#", kind) if kind else ""), apart
+    aside = [] if tag in ("html", "body", "article", "main") else [
+        n for n in (*kind.split(), *names.get("id", "").split()) if _ASIDE_NAMES.search(n)]
+    return tag + ("." + re.sub(r"\d+", "#", kind) if kind else ""), apart, aside
+
+
+def _running(text: str, linked: int) -> int:
+    return max(0, len(text) - 2 * linked)
+
+
+def _named_apart(weights: list[int], within: list[list[int]], aside: dict[int, list[str]],
+                 cores: dict[int, tuple[str, list[int]]]) -> set[int]:
+    """The elements whose names set them apart, without those that only lay out the page around its article.
+
+    An element stays if it holds the main element or the longest article, or
+    if one of its names covers most of the page's running text. A name that
+    begins with the telling word, like ``sidebar``, must cover nearly all.
+    """
+    held: dict[int | str, int] = defaultdict(int)
+    free = 0
+    for weight, elements in zip(weights, within, strict=True):
+        for key in {*elements, *(name for e in elements for name in aside.get(e, ()))}:
+            held[key] += weight
+        free += weight * (not any(e in aside for e in elements))
+    layout = {name for names in aside.values() for name in names
+              if held[name] > sum(weights) * (0.9 if _NAMED_FIRST.search(name) else 0.5)}
+    kept = {e for e, names in aside.items() if layout.intersection(names)}
+    for tag in ("main", "article"):
+        core = max((e for e, (kind, _) in cores.items() if kind == tag), key=lambda e: held[e], default=None)
+        if core is not None and (tag == "main" or held[core] > free):
+            # Single comments are often articles too.
+            kept.update(e for e in cores[core][1] if tag == "main" or not any(map(_DISCUSSION.search, aside[e])))
+    return set(aside) - kept
 
 
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The page's text blocks outside of menus and the like: path of containers, text, characters in links."""
     blocks, stack, text, linked, in_link, at = [], [], [], 0, False, 0
+    within, aside, cores, opened = [], {}, {}, 0  # elements by number: those of each block, those with telling names
 
     def close_block() -> None:
         nonlocal linked
         line = _SPACE.sub(" ", unescape("".join(text))).strip()
-        if line and not any(apart for _, _, apart in stack):
-            blocks.append((tuple(step for _, step, _ in stack), line, linked))
+        if line and not any(apart for _, _, apart, _ in stack):
+            blocks.append((tuple(step for _, step, _, _ in stack), line, linked))
+            within.append([e for *_, e in stack if e in aside or e in cores])
         text.clear()
         linked = 0
 
@@ -79,17 +112,26 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif tag not in _VOID and not found["attrs"].endswith("/"):
             if stack and stack[-1][0] in _CLOSED_BY_BLOCK and (tag == stack[-1][0] or stack[-1][0] == "p"):
                 stack.pop()
-            stack.append((tag, *_step(tag, found["attrs"])))
+            step, apart, names = _step(tag, found["attrs"])
+            opened += 1
+            if names:
+                aside[opened] = names
+            if tag in ("article", "main"):
+                cores[opened] = tag, [e for *_, e in stack if e in aside]
+            stack.append((tag, step, apart, opened))
     text.append(html[at:])
     close_block()
-    return blocks
+    if not aside:
+        return blocks
+    left_out = _named_apart([_running(line, links) for _, line, links in blocks], within, aside, cores)
+    return [block for block, elements in zip(blocks, within, strict=True) if left_out.isdisjoint(elements)]
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[tuple[str, ...], float]:
     """The container whose own paragraphs hold most running text; those of its children count half."""
     scores: dict[tuple[str, ...], float] = defaultdict(float)
     for path, text, linked in blocks:
-        weight = max(0, len(text) - 2 * linked)
+        weight = _running(text, linked)
         holder = path[:-1] if path and re.match(r"(?:p|h\d|li|pre|blockquote)\b", path[-1]) else path
         for up in range(min(3, len(holder))):
             scores[holder[:len(holder) - up]] += weight / 2 ** up
