@@ -1,7 +1,7 @@
 """Extract the main text of web pages by paths that the pages of a host agree on.
 
-Each page scores its containers by the running text they hold. Its best one
-votes, by that score, for a path of tags and classes with numbers blanked out.
+Each page scores its containers by the running text they hold. The article
+around its best one votes, by that score, for a path of tags and classes with numbers blanked out.
 Spark adds up the votes of each host, and every page is read again at its
 host's winning path. Pages without that path use their own best container.
 """
@@ -135,7 +135,23 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[tupl
         holder = path[:-1] if path and re.match(r"(?:p|h\d|li|pre|blockquote)\b", path[-1]) else path
         for up in range(min(3, len(holder))):
             scores[holder[:len(holder) - up]] += weight / 2 ** up
-    return max(scores.items(), key=lambda x: (x[1], x[0]), default=((), 0.0))
+    best, score = max(scores.items(), key=lambda x: (x[1], x[0]), default=((), 0.0))
+    return _whole_article(best, blocks), score
+
+
+def _whole_article(path: tuple[str, ...], blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The container around ``path`` that also has the article's title, lead and other parts.
+
+    That is the main or article element around it, else the outermost
+    container that adds running text, since what is set apart is gone already.
+    """
+    for depth, step in enumerate(path, 1):
+        if step.partition(".")[0] in ("main", "article"):
+            return path[:depth]
+    # How far each block outside of ``path`` goes along with it.
+    shared = [next((i for i, (a, b) in enumerate(zip(path, at, strict=False)) if a != b), min(len(path), len(at)))
+              for at, text, linked in blocks if _running(text, linked)]
+    return path[:min(shared, default=len(path))]
 
 
 def main_text(html: str, path: str | None = None) -> str:
