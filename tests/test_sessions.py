@@ -42,3 +42,24 @@ def test_random_streams_match_replay(spark):
     want = replay([((i,), w, ts) for i, w, ts in rows], 5 * S)
     assert got == [(k, s / S, e / S, n) for k, s, e, n in want]
     assert len(got) > 20
+
+
+def test_busy_key_is_added_up_before_the_replay(spark, monkeypatch):
+    rnd = random.Random(6)
+    rows, t = [], 0
+    for i in range(6000):
+        t += rnd.randint(0, S // 50) if rnd.random() < 0.998 else rnd.randint(4 * S, 12 * S)
+        late = rnd.choice([1, 6, 20]) * S if rnd.random() < 0.02 else S // 2
+        rows.append((i, rnd.choice("aaab"), t - rnd.randint(0, late)))
+    replayed = []
+    frame = type(spark.range(1))
+    apply = frame.mapInPandas
+
+    def counted(self, *args, **kwargs):
+        replayed.append(self.count())
+        return apply(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "mapInPandas", counted)
+    got = _run(spark, rows)
+    assert got == [(k, s / S, e / S, n) for k, s, e, n in replay([((i,), w, ts) for i, w, ts in rows], 5 * S)]
+    assert len(got) > 10 and replayed[0] < len(rows) / 10

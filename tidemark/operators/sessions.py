@@ -11,9 +11,16 @@ session of its key has closed exactly when the greatest earlier event time
 of the key plus the gap, minus 1 ms, is at or below the watermark. Such a
 row starts a new *segment* with no open sessions; segments never interact.
 The cut test needs two running maxima (the global watermark and the key's
-own latest time), both chunked, and segments are then replayed one by one
-in one sorted pass per partition (``mapInPandas``). A segment is one burst
-of a key's activity.
+own latest time), both chunked.
+
+A key that is never idle is one long segment, so its rows are added up first.
+While the watermark stays within half a gap, rows that are at most half a gap
+behind or ahead of that stretch are never dropped and all join the session of
+the first of them. Such a *burst* is one grouped row: its first row, its
+earliest and latest time and its count. Other rows are bursts of their own.
+The bursts of a segment are then replayed in one sorted pass per partition
+(``mapInPandas``) that holds only the open sessions. With a watermark delay a
+session can close inside a burst, so rows are then replayed one by one.
 """
 
 from __future__ import annotations
@@ -29,29 +36,20 @@ from tidemark.operators.running import Running, running, running_passes, time_ch
 MS = 1000
 
 
-def replay_segment(ts_us: list[int], wm_us: list, gap_us: int) -> list[tuple[int, int, int]]:
-    """Sessions (start, end, rows) of one segment, rows given in arrival order."""
-    open_: list[list[int]] = []
-    done: list[tuple[int, int, int]] = []
-    for ts, wm in zip(ts_us, wm_us):
-        if wm is not None:
-            keep = []
-            for s in open_:
-                (done.append(tuple(s)) if wm >= s[1] - MS else keep.append(s))
-            open_ = keep
-        lo, hi = ts, ts + gap_us
-        touching = [s for s in open_ if s[0] <= hi and lo <= s[1]]
-        if touching:
-            rest = [s for s in open_ if not any(s is t for t in touching)]
-            merged = [min([lo] + [s[0] for s in touching]), max([hi] + [s[1] for s in touching]),
-                      1 + sum(s[2] for s in touching)]
-            open_ = rest + [merged]
-        elif wm is not None and hi - MS <= wm:
-            continue
-        else:
-            open_.append([lo, hi, 1])
-    done.extend(tuple(s) for s in open_)
-    return done
+def _add(open_: list[tuple[int, int, int]], low: int, high: int, rows: int, wm: int | None,
+         gap_us: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """The sessions (start, end, rows) open after ``rows`` rows from ``low`` to ``high``, and those closed before."""
+    done = [s for s in open_ if wm is not None and wm >= s[1] - MS]
+    open_ = [s for s in open_ if wm is None or wm < s[1] - MS]
+    end = high + gap_us
+    touching = [s for s in open_ if s[0] <= end and low <= s[1]]
+    if touching:
+        open_ = [s for s in open_ if s not in touching]
+    elif wm is not None and end - MS <= wm:
+        return open_, done
+    open_.append((min([low, *(s[0] for s in touching)]), max([end, *(s[1] for s in touching)]),
+                  rows + sum(s[2] for s in touching)))
+    return open_, done
 
 
 def watermark_sessions(rows: DataFrame, key: str, arrival_cols: Sequence[str], ts: str,
@@ -64,33 +62,39 @@ def watermark_sessions(rows: DataFrame, key: str, arrival_cols: Sequence[str], t
     d = d.withColumn("_wm", F.col("_wm") - F.lit(delay_us))
     cut = F.col("_kmax").isNull() | (F.col("_wm").isNotNull()
                                      & (F.col("_kmax") + F.lit(gap_us - MS) <= F.col("_wm")))
+    half = max(gap_us // 2, 1)
+    stretch = F.col("_wm") - F.pmod(F.col("_wm"), F.lit(half))
+    near = F.coalesce(F.col("_ts").between(stretch + F.lit(half - gap_us + MS), stretch + F.lit(half + MS)),
+                      F.lit(False)) & F.lit(delay_us == 0)
     d = running_passes(d, [key], arrival_cols, chunk, [
         ([Running("_kmax", F.col("_ts"), "max")], False),
-        ([Running("_seg", cut.cast("int"), "sum")], True),
+        ([Running("_seg", cut.cast("int"), "sum"), Running("_alone", (~near).cast("int"), "sum")], True),
     ])
-    order_cols = list(arrival_cols)
+    # Near rows with as many other rows before them and one stretch follow each other directly.
+    bursts = (d.groupBy(key, "_seg", "_alone", near.alias("_near"), F.when(near, stretch).alias("_stretch"))
+              .agg(F.min(F.struct(*arrival_cols, "_ts", "_wm")).alias("_first"), F.min("_ts").alias("_low"),
+                   F.max("_ts").alias("_high"), F.count("*").alias("_rows")))
 
     def per_partition(batches):
-        # Rows arrive sorted by (key, segment, arrival); a segment may span batches.
-        cur, ts_l, wm_l = None, [], []
-
-        def flush():
-            sessions = replay_segment(ts_l, wm_l, gap_us)
-            return [(cur[0], s[0], s[1], s[2]) for s in sessions]
-
+        # Bursts arrive sorted by (key, segment, arrival); a segment may span batches.
+        cur, open_ = None, []
         for pdf in batches:
             out = []
-            for k, seg, t, wm in zip(pdf[key], pdf["_seg"], pdf["_ts"], pdf["_wm"]):
+            for k, seg, t, wm, low, high, n in zip(pdf[key], pdf["_seg"], pdf["_ts"], pdf["_wm"], pdf["_low"],
+                                                   pdf["_high"], pdf["_rows"]):
                 if cur != (k, seg):
-                    if cur is not None:
-                        out.extend(flush())
-                    cur, ts_l, wm_l = (k, seg), [], []
-                ts_l.append(int(t))
-                wm_l.append(None if pd.isna(wm) else int(wm))
+                    out.extend((cur[0], *s) for s in open_)
+                    cur, open_ = (k, seg), []
+                t, wm = int(t), None if pd.isna(wm) else int(wm)
+                open_, done = _add(open_, t, t, 1, wm, gap_us)
+                out.extend((k, *s) for s in done)
+                if n > 1:
+                    open_, done = _add(open_, int(low), int(high), int(n) - 1, max(wm, t), gap_us)
+                    out.extend((k, *s) for s in done)
             if out:
                 yield _frame(out)
-        if cur is not None:
-            yield _frame(flush())
+        if open_:
+            yield _frame([(cur[0], *s) for s in open_])
 
     def _frame(out):
         return pd.DataFrame({
@@ -102,9 +106,8 @@ def watermark_sessions(rows: DataFrame, key: str, arrival_cols: Sequence[str], t
     from tidemark.session import ship_package
     ship_package(rows.sparkSession)
     key_type = rows.schema[key].dataType.simpleString()
-    placed = (d.select(key, "_seg", *order_cols, "_ts", "_wm")
-              .repartition(key, "_seg").sortWithinPartitions(key, "_seg", *order_cols))
-    out = placed.select(key, "_seg", "_ts", "_wm").mapInPandas(
+    placed = bursts.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_first")
+    out = placed.select(key, "_seg", "_first._ts", F.col("_first._wm").alias("_wm"), "_low", "_high", "_rows").mapInPandas(
         per_partition, f"{key} {key_type}, _start long, _end long, _n long")
     return out.select(key, F.timestamp_micros("_start").alias("session_start"),
                       F.timestamp_micros("_end").alias("session_end"), F.col("_n").alias("row_count"))
