@@ -225,6 +225,22 @@ def test_archives_give_pages_back(spark):
         assert got[i].payload is None or bytes(got[i].payload) == data
 
 
+def test_shared_payload_spreads_over_archives(spark):
+    rows = [*((i, "u", "<p>Not found</p>") for i in range(200)), (199, "v", "<p>Not found</p>"), (None, "w", "<p>Not found</p>")]
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert index.select("file").distinct().count() > 1
+    kinds = [(r.record_type, r.refers_to) for r in warc.read_records(index).collect()]
+    assert len(kinds) == 202 and kinds.count(("response", None)) == 2 and kinds.count(("revisit", 199)) == 200
+
+
 def test_main_text_leaves_out_the_rest():
     page = ('<html><body><header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>'
             '<div class="post-12"><h1>Title &amp; more</h1><p>First  part<br>goes on.<p>Second <b>bold</b> part.</p>'

@@ -90,7 +90,11 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     rows = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), payload.alias("payload"),
                         F.sha1(payload).alias("sha"))
     responses = rows.groupBy("sha").agg(F.max("page").alias("response"))
-    marked = rows.join(responses, "sha").withColumn("revisit", ~F.col("page").eqNullSafe(F.col("response")))
+    # Payloads are dealt by page, so one that very many pages share spreads over all tasks.
+    named = rows.select("page", "sha").distinct().join(responses, "sha").select(
+        F.col("page").alias("of_page"), F.col("sha").alias("of_sha"), "response")
+    marked = (rows.join(named, F.col("page").eqNullSafe(F.col("of_page")) & (F.col("sha") == F.col("of_sha")))
+              .withColumn("revisit", ~F.col("page").eqNullSafe(F.col("response"))))
     folder = shared_folder(spark, "warc")
     return stored(marked.select("page", "url", "payload", "response", "revisit")
                   .mapInPandas(_writer(folder, date), INDEX), "warc-index")
