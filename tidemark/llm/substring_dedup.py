@@ -164,9 +164,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     segments = (texts.select("ref", "text").where(F.octet_length("text") >= length)
                 .mapInPandas(_segments(length), "anchor long, content long, ref long, start long, windows long"))
-    anchors = (segments.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"),
-                                              F.count("*").alias("n"))
-               .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")))
+    # Stored, so that the join below can deal a common anchor's segments to several tasks.
+    anchors = stored(segments.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"),
+                                                    F.count("*").alias("n"))
+                     .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "shared-anchors")
     shared = stored(segments.join(anchors, "anchor"), "shared-segments")
     kinds = stored(shared.groupBy("anchor", "content")
                    .agg(F.count("*").alias("n"), F.max("differ").alias("differ"),
