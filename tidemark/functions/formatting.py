@@ -9,11 +9,38 @@ from pyspark.sql import functions as F
 # wide decimal sums them without rounding error before converting back.
 MONEY_DECIMAL = "decimal(38,6)"
 
+# Amounts from here on would overflow that decimal when many are added up, so
+# they are summed apart, as doubles. Totals of smaller amounts stay exact.
+LARGE_MONEY = 1e20
+
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def exact_money(col: Column) -> Column:
-    return col.cast(MONEY_DECIMAL)
+    """The amount as a decimal; null for large ones, see ``large_money``."""
+    return F.when(F.abs(col) < LARGE_MONEY, col).cast(MONEY_DECIMAL)
+
+
+def large_money(col: Column) -> Column:
+    """The amount if it is too large to be added up exactly, otherwise null."""
+    return F.when(F.abs(col) >= LARGE_MONEY, col)
+
+
+def joint_money(exact: Column, large: Column) -> Column:
+    """One double from the sums of ``exact_money`` and ``large_money``; 0 if both are null."""
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))
+
+
+def money_total(col: Column) -> Column:
+    """Aggregate: the sum of amounts, nulls adding nothing, 0 if there is none."""
+    return joint_money(F.sum(exact_money(col)), F.sum(large_money(col)))
+
+
+def money_total_text(col: Column) -> Column:
+    """Aggregate: ``money_total`` rounded to a whole number with ties to even, as plain text."""
+    exact, large = F.sum(exact_money(col)), F.sum(large_money(col))
+    return F.when(large.isNull(), whole_number_text(F.coalesce(exact, F.lit(0).cast(MONEY_DECIMAL)))).otherwise(
+        F.format_string("%.0f", joint_money(exact, large)))
 
 
 def double_text(col: Column, null_text: str | None = None) -> Column:

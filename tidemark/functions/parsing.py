@@ -68,17 +68,17 @@ def json_object(text: Column, parsed: Column) -> Column:
     return F.when((F.size(parsed) == 2) & (parsed[1]["_end"] == _end_mark(text)), parsed[0])
 
 
-def parse_order_payload(payload: Column, parsed: Column | None = None) -> Column:
+def parse_order_payload(payload: Column, members: Column | None = None) -> Column:
     """Order JSON ``{provinceCode, cityCode, userId, money}`` to typed fields.
 
     Codes are integers written plain or quoted; missing or null gives 0.
     ``userId`` is kept exactly as written; missing or null gives null.
     ``money`` is a number, plain or quoted; missing or null gives null.
     Any other value type, or text that is not one JSON object, is unreadable.
-    ``parsed`` is ``json_fields(payload, ORDER_JSON)`` already held in a
-    column, so that the JSON text is parsed once per row.
+    ``members`` is the payload's ``json_object`` already held in a column, so
+    that the JSON text is parsed once per row and not once per field.
     """
-    members = json_object(payload, json_fields(payload, ORDER_JSON) if parsed is None else parsed)
+    members = json_object(payload, json_fields(payload, ORDER_JSON)) if members is None else members
     province, province_ok = _int_field(members["provinceCode"])
     city, city_ok = _int_field(members["cityCode"])
     money, money_ok = _double_field(members["money"])
@@ -93,14 +93,14 @@ def parse_order_payload(payload: Column, parsed: Column | None = None) -> Column
     )
 
 
-def parse_mall_payload(payload: Column, parsed: Column | None = None) -> Column:
+def parse_mall_payload(payload: Column, members: Column | None = None) -> Column:
     """Mall order JSON ``{userId, timeStamp, itemId, moneyCost}``.
 
     ``itemId`` and ``timeStamp`` are required integers (plain or quoted);
     ``timeStamp`` is epoch seconds, so values above 10^11 are unreadable.
     ``moneyCost`` null or missing counts as 0.
     """
-    members = json_object(payload, json_fields(payload, MALL_JSON) if parsed is None else parsed)
+    members = json_object(payload, json_fields(payload, MALL_JSON)) if members is None else members
     item, item_ok = _int_field(members["itemId"])
     stamp, stamp_ok = _int_field(members["timeStamp"], "bigint")
     cost, cost_ok = _double_field(members["moneyCost"])
@@ -116,13 +116,13 @@ def parse_mall_payload(payload: Column, parsed: Column | None = None) -> Column:
     )
 
 
-def parse_position_payload(payload: Column, parsed: Column | None = None) -> Column:
+def parse_position_payload(payload: Column, members: Column | None = None) -> Column:
     """Vehicle position JSON ``{user, timestamp, lng, lat, address}``.
 
     Fields are read as written; only text that is not a JSON object is
     unreadable. ``timestamp`` is epoch seconds (plain or quoted integer).
     """
-    members = json_object(payload, json_fields(payload, POSITION_JSON) if parsed is None else parsed)
+    members = json_object(payload, json_fields(payload, POSITION_JSON)) if members is None else members
     stamp = F.when(members["timestamp"].rlike(INT_TEXT), members["timestamp"].try_cast("bigint"))
     return F.struct(
         members["user"].alias("user"),
@@ -181,14 +181,14 @@ def parse_sensor_line(line: Column, parsed: Column | None = None) -> Column:
     )
 
 
-def geocoder_reply_fields(body: Column, parsed: Column | None = None) -> Column:
+def geocoder_reply_fields(body: Column, members: Column | None = None) -> Column:
     """Top-level ``status`` and ``regeocode.formatted_address`` of a reply.
 
     The address is null unless ``regeocode`` is an object whose own
-    ``formatted_address`` member is a non-empty string. ``parsed`` may hold
-    ``json_fields(body, REPLY_JSON)`` already, so it is done once per row.
+    ``formatted_address`` member is a non-empty string. ``members`` may hold
+    the body's ``json_object`` already, so it is read once per row.
     """
-    members = json_object(body, json_fields(body, REPLY_JSON) if parsed is None else parsed)
+    members = json_object(body, json_fields(body, REPLY_JSON)) if members is None else members
     address, _ = _string_field(F.try_variant_get(members["regeocode"], "$.formatted_address", "variant"))
     return F.struct(members["status"].alias("status"),
                     F.when(address != "", address).alias("formatted_address"))

@@ -40,5 +40,11 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.when(ms.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))
 
 
+def seconds_to_timestamp(s: Column) -> Column:
+    """Epoch seconds to a timestamp; null where it cannot be held."""
+    limit = MAX_TIMESTAMP_MILLIS // 1000
+    return F.when(s.between(-limit, limit), F.timestamp_seconds(s))
+
+
 def duration_micros(seconds: float) -> int:
     return int(round(seconds * MICROS_PER_SECOND))

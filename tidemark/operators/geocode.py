@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tidemark.functions.parsing import REPLY_JSON, geocoder_reply_fields, json_fields
-from tidemark.operators.records import hold
+from tidemark.functions.parsing import REPLY_JSON, geocoder_reply_fields
+from tidemark.operators.records import with_json
 
 # Text returned when no address can be had ("not found").
 FALLBACK_ADDRESS = "没找到"
@@ -35,8 +35,7 @@ def interpreted(replies: DataFrame) -> DataFrame:
     fallback address stands unless the status is ``ok``. Each body is parsed
     once.
     """
-    parsed = hold(replies, json_fields(F.col("body"), REPLY_JSON), "_raw")
-    parsed = hold(parsed, geocoder_reply_fields(F.col("body"), F.col("_raw")), "_f")
+    parsed = with_json(replies, geocoder_reply_fields, "body", REPLY_JSON, "_f")
     status = (F.when(F.col("latency_ms").isNull() | (F.col("latency_ms") > TIMEOUT_MS), "timeout")
               .when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_error")
               .when(F.col("_f.status").isNull() | (F.col("_f.status") != "1"), "service_error")

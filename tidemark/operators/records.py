@@ -17,7 +17,7 @@ ORDER_FIELDS = ["province_code", "city_code", "user_id", "money"]
 def with_parsed(df: DataFrame, parser, source_col: str, name: str = "_p", raw=None) -> DataFrame:
     """Add the parser's struct as ``name``.
 
-    ``raw`` is the costly first step (a JSON parse or a split); it is put in
+    ``raw`` is the costly first step (such as a split); it is put in
     its own column first and handed to the parser, so Spark evaluates it
     once per row rather than once per field that uses it.
     """
@@ -28,6 +28,13 @@ def with_parsed(df: DataFrame, parser, source_col: str, name: str = "_p", raw=No
     return hold(df, parser(src), name)
 
 
+def with_json(df: DataFrame, parser, source_col: str, schema: str, name: str = "_p") -> DataFrame:
+    """``with_parsed`` for a JSON parser: both the parse and the check of its end are held."""
+    src = F.col(source_col)
+    df = hold(hold(df, parsing.json_fields(src, schema), "_raw"), parsing.json_object(src, F.col("_raw")), "_members")
+    return hold(df.drop("_raw"), parser(src, F.col("_members")), name).drop("_members")
+
+
 def hold(df: DataFrame, expr, name: str) -> DataFrame:
     """Add ``expr`` as a column that later steps read instead of recomputing.
 
@@ -53,8 +60,7 @@ def parse_orders(records: DataFrame,
     The quarantine holds the records that cannot be read, with msg_id and
     payload.
     """
-    parsed = with_parsed(records, parsing.parse_order_payload, "payload",
-                         raw=lambda c: parsing.json_fields(c, parsing.ORDER_JSON))
+    parsed = with_json(records, parsing.parse_order_payload, "payload", parsing.ORDER_JSON)
     return split_parsed(parsed, list(keep), ORDER_FIELDS, ["msg_id", "payload"])
 
 
@@ -73,14 +79,12 @@ def parse_sensors(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_mall_orders(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = with_parsed(records, parsing.parse_mall_payload, "payload",
-                         raw=lambda c: parsing.json_fields(c, parsing.MALL_JSON))
+    parsed = with_json(records, parsing.parse_mall_payload, "payload", parsing.MALL_JSON)
     return split_parsed(parsed, ["msg_id", "kafka_ts"],
                         ["user_id", "time_stamp", "item_id", "money_cost"], ["msg_id", "payload"])
 
 
 def parse_positions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = with_parsed(records, parsing.parse_position_payload, "payload",
-                         raw=lambda c: parsing.json_fields(c, parsing.POSITION_JSON))
+    parsed = with_json(records, parsing.parse_position_payload, "payload", parsing.POSITION_JSON)
     return split_parsed(parsed, ["msg_id", "kafka_ts"], ["user", "ts", "lng", "lat", "address"],
                         ["msg_id", "payload"])

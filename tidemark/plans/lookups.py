@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.formatting import exact_money
+from tidemark.functions.formatting import money_total
 from tidemark.operators import lookup
 from tidemark.plans.orders import orders
 from tidemark.sources.tables import read_table
@@ -50,7 +50,7 @@ def city_daily_revenue_named(spark: SparkSession, base_dir: str) -> DataFrame:
     named = _refreshing(spark, base_dir, o)
     return named.groupBy(F.to_date("kafka_ts").alias("day"), "city_code", "city_name").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.coalesce(F.sum(exact_money(F.col("money"))), F.lit(0).cast("decimal(38,6)")).cast("double")
+        money_total(F.col("money"))
         .alias("money_total"))
 
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.formatting import double_text, exact_money, whole_number_text
+from tidemark.functions.formatting import double_text, money_total, money_total_text
 from tidemark.operators import records, routing
 from tidemark.sources.broker import one_per_id, read_topic
 
@@ -208,10 +208,8 @@ def orders_to_wide_column(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def province_totals(o: DataFrame) -> DataFrame:
     """Each province's final running total, as whole-number text."""
-    return o.groupBy("province_code").agg(
-        F.coalesce(F.sum(exact_money(F.col("money"))), F.lit(0).cast("decimal(38,6)")).alias("total")
-    ).select(F.col("province_code").cast("string").alias("field"),
-             whole_number_text(F.col("total")).alias("total_text"))
+    return o.groupBy("province_code").agg(money_total_text(F.col("money")).alias("total_text")).select(
+        F.col("province_code").cast("string").alias("field"), "total_text")
 
 
 def province_totals_to_kv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,5 +249,4 @@ def province_hourly_totals(spark: SparkSession, base_dir: str, delay_s: int = 60
                                delay_s * 1_000_000, hour)
     return kept.groupBy("province_code", "window_start").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.coalesce(F.sum(exact_money(F.col("money"))), F.lit(0).cast("decimal(38,6)")).cast("double")
-        .alias("money_total"))
+        money_total(F.col("money")).alias("money_total"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.formatting import MONEY_DECIMAL, exact_money
+from tidemark.functions.formatting import MONEY_DECIMAL, exact_money, joint_money, large_money
 from tidemark.operators.running import Running, id_chunk, running, running_passes
 from tidemark.plans.orders import orders
 
@@ -21,19 +21,24 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders(spark, base_dir).select("msg_id", "province_code", "city_code", "user_id", "money")
 
 
-def _money_or_zero(col: str) -> F.Column:
-    return F.coalesce(F.col(col), F.lit(0).cast(MONEY_DECIMAL)).cast("double")
+def _money_sums(money: F.Column) -> list[Running]:
+    """Running sums whose ``_running_money`` is the money so far."""
+    return [Running("_sum", exact_money(money), "sum"), Running("_large", large_money(money), "sum")]
+
+
+def _running_money() -> F.Column:
+    return joint_money(F.col("_sum"), F.col("_large"))
 
 
 def rolling_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running money per city, other fields from the city's first order."""
     o = _orders(spark, base_dir)
     out = running(o, ["city_code"], ORDER, id_chunk("msg_id"), [
-        Running("_sum", exact_money(F.col("money")), "sum"),
+        *_money_sums(F.col("money")),
         Running("first_user_id", F.col("user_id"), "first"),
         Running("first_province_code", F.col("province_code"), "first"),
     ])
-    return out.select("msg_id", "city_code", _money_or_zero("_sum").alias("running_money"),
+    return out.select("msg_id", "city_code", _running_money().alias("running_money"),
                       "first_user_id", "first_province_code")
 
 
@@ -49,8 +54,8 @@ def list_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
     o = _orders(spark, base_dir).filter(F.col("user_id").isNotNull())
     out = running(o, ["user_id"], ORDER, id_chunk("msg_id"), [
         Running("history_size", F.lit(1), "count"),
-        Running("_sum", exact_money(F.col("money")), "sum")])
-    return out.select("msg_id", "user_id", "history_size", _money_or_zero("_sum").alias("history_sum"))
+        *_money_sums(F.col("money"))])
+    return out.select("msg_id", "user_id", "history_size", _running_money().alias("history_sum"))
 
 
 def map_state_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,8 +70,8 @@ def reducing_state_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province, the running money total folded with addition."""
     o = _orders(spark, base_dir)
     out = running(o, ["province_code"], ORDER, id_chunk("msg_id"),
-                  [Running("_sum", exact_money(F.col("money")), "sum")])
-    return out.select("msg_id", "province_code", _money_or_zero("_sum").alias("total"))
+                  _money_sums(F.col("money")))
+    return out.select("msg_id", "province_code", _running_money().alias("total"))
 
 
 def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,27 +89,29 @@ def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     and S at m, position and S at the last non-zero-city order).
     """
     o = _orders(spark, base_dir)
-    money0 = F.coalesce(exact_money(F.col("money")), F.lit(0).cast(MONEY_DECIMAL))
+    exact0 = F.coalesce(exact_money(F.col("money")), F.lit(0).cast(MONEY_DECIMAL))
+    large0 = F.coalesce(large_money(F.col("money")), F.lit(0.0))
     mismatch = F.col("city_code") != F.col("_c1")
     nonzero = F.col("city_code") != 0
+    so_far = F.struct("_e", "_l")
     out = running_passes(o, ["province_code"], ORDER, id_chunk("msg_id"), [
         ([Running("_pos", F.lit(1), "count"),
           Running("_c1", F.col("city_code"), "first"),
-          Running("_s", money0, "sum")], True),
+          Running("_e", exact0, "sum"), Running("_l", large0, "sum")], True),
         ([Running("_mis", mismatch.cast("int"), "sum"),
           Running("_pm", F.when(mismatch, F.col("_pos")), "first_nonnull"),
-          Running("_sm", F.when(mismatch, F.col("_s")), "first_nonnull"),
+          Running("_sm", F.when(mismatch, so_far), "first_nonnull"),
           Running("_pnz", F.when(nonzero, F.col("_pos")), "last"),
-          Running("_snz", F.when(nonzero, F.col("_s")), "last")], True),
+          Running("_snz", F.when(nonzero, so_far), "last")], True),
     ])
     phase2 = F.col("_mis") > 0
     blank = phase2 & (nonzero | (F.col("_pos") == F.col("_pm")))
     last_blank_s = F.when(F.col("_pnz") >= F.col("_pm"), F.col("_snz")).otherwise(F.col("_sm"))
     first_row = F.col("_pos") == 1
     money = (F.when(first_row, F.col("money"))
-             .when(~phase2, F.col("_s").cast("double"))
+             .when(~phase2, joint_money(F.col("_e"), F.col("_l")))
              .when(blank, F.lit(None))
-             .otherwise((F.col("_s") - last_blank_s).cast("double")))
+             .otherwise(joint_money(F.col("_e") - last_blank_s["_e"], F.col("_l") - last_blank_s["_l"])))
     return out.select(
         "msg_id", F.col("province_code").alias("key_province"),
         F.when(phase2, F.lit(0)).otherwise(F.col("province_code")).alias("province_code"),

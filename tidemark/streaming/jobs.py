@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.formatting import exact_money
+from tidemark.functions.formatting import money_total, money_total_text
 from tidemark.operators import records
 from tidemark.operators.delivery import GENERATED_ID_PREFIX
 from tidemark.sources.broker import read_topic_stream
@@ -62,13 +62,11 @@ def province_totals_stream(spark: SparkSession, base_dir: str, checkpoint: str,
     whose totals changed; writing the same totals twice is harmless, so a
     replayed batch cannot double count.
     """
-    from tidemark.functions.formatting import whole_number_text
     recs = read_topic_stream(spark, base_dir, "orders").select(*ORDER_RECORD)
     good, _ = records.parse_orders(recs)
-    totals = good.groupBy("province_code").agg(F.sum(exact_money(F.col("money"))).alias("total"))
+    totals = good.groupBy("province_code").agg(money_total_text(F.col("money")).alias("total_text"))
     shaped = totals.select(F.col("province_code").cast("string").alias("field"),
-                           whole_number_text(F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,6)")))
-                           .alias("total_text"))
+                           "total_text")
     from tidemark.streaming.runner import run_available_now
     run_available_now(shaped, checkpoint, foreach_batch=lambda b, _i: upsert(b), output_mode="update")
 
@@ -212,8 +210,7 @@ def windowed_counts_stream(stream: DataFrame, key: str, ts: str, size: str, dela
     the window end; rows for windows already closed are dropped.
     """
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    sums = [] if money is None else [F.coalesce(F.sum(exact_money(F.col(money))).cast("double"), F.lit(0.0))
-                                     .alias("money_total")]
+    sums = [] if money is None else [money_total(F.col(money)).alias("money_total")]
     counts = (stream.withWatermark(ts, delay).groupBy(F.col(key), win.alias("w"))
               .agg(F.count(F.lit(1)).alias("row_count"), *sums)
               .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count",
