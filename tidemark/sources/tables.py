@@ -2,6 +2,12 @@
 
 Every table is a Parquet file or folder ``<base>/<name>.parquet``. Callers select the
 columns they need right after loading so the scan reads only those columns.
+
+Spark gives a Parquet row group to one task. Tables written as few large row
+groups would be parsed by few cores; the session setting
+``spark.tidemark.scanPartitions`` deals their rows to so many tasks first. It
+costs one exchange of the columns read, so leave it unset for tables that have
+enough row groups.
 """
 
 from __future__ import annotations
@@ -20,7 +26,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         # The workload's wall times, hour and day boundaries are UTC.
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    spread = spark.conf.get("spark.tidemark.scanPartitions", None)
+    return df.repartition(int(spread)) if spread else df
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
