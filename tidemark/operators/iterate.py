@@ -5,13 +5,18 @@ Each round applies ``step`` to the rows still in the loop; rows for which
 least once (a do-while). Lineage is cut with reliable checkpoints every
 ``checkpoint_every`` rounds, so long loops neither grow the plan without
 bound nor recompute from the start after a lost executor.
+
+``iterate_values`` is the form for one number per row: the loop runs inside
+each task, over arrays, so its length costs no stages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +48,35 @@ def iterate(df: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callabl
     for part in finished[1:]:
         out = out.unionByName(part)
     return out
+
+
+def iterate_values(df: DataFrame, column: str, step: Callable[[np.ndarray], np.ndarray],
+                   again: Callable[[np.ndarray], np.ndarray], result: str = "result",
+                   rounds: str = "rounds") -> DataFrame:
+    """Feed each whole number back through ``step`` while ``again`` holds.
+
+    Both take an array and work on each value by itself. The step is applied at
+    least once. Equal values of a batch run once, and each round covers only
+    the values still in the loop. Null gives null after 0 rounds.
+    """
+    from tidemark.session import ship_package
+    ship_package(df.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            starts, owner = np.unique(batch[column].dropna().to_numpy(dtype=np.int64), return_inverse=True)
+            ends, counts = starts.copy(), np.zeros(len(starts), dtype=np.int64)
+            looping = np.arange(len(starts))
+            values, turn = starts, 0
+            while len(looping):
+                values, turn = np.asarray(step(values)), turn + 1
+                stays = np.asarray(again(values), dtype=bool)
+                if not stays.all():
+                    ends[looping[~stays]], counts[looping[~stays]] = values[~stays], turn
+                    looping, values = looping[stays], values[stays]
+            known = batch[column].notna().to_numpy()
+            out, taken = pd.array([None] * len(batch), dtype="Int64"), np.zeros(len(batch), dtype=np.int64)
+            out[known], taken[known] = ends[owner], counts[owner]
+            yield batch.assign(**{result: out, rounds: taken})
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    return df.mapInPandas(run, f"{columns}, `{result}` long, `{rounds}` long")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timecols import floor_div
 from tidemark.operators import records, windows
-from tidemark.operators.running import rate_chunk_seconds, running_tail, time_chunk
+from tidemark.operators.fold import ordered_fold
+from tidemark.operators.running import Running, rate_chunk_seconds, running, running_tail, time_chunk
 from tidemark.sources.broker import one_per_id
 from tidemark.sources.tables import read_table
 
@@ -70,3 +72,42 @@ def aggregating_state_concat(spark: SparkSession, base_dir: str, max_items: int
     text = F.concat(F.col("device"), F.lit(":"),
                     F.array_join(F.transform(newest_first, lambda t: F.concat(t, F.lit(">"))), ""))
     return tails.select("line_id", "device", text.alias("result"))
+
+
+def sensor_silence_alerts(spark: SparkSession, base_dir: str, silence_s: int = 600) -> DataFrame:
+    """Every time a device sent no reading for ten minutes, and when it came back.
+
+    The clock is the arrival time and runs on after the last reading, so each
+    device ends with an alert that has no ``resumed_at``. This is the recorded
+    form of ``streaming.timers.silence_alerts_stream``, which raises the alerts
+    while the devices are silent. A device's next arrival is a running value in
+    descending order, in chunks, so a busy device is spread over many tasks.
+    """
+    r = readings(spark, base_dir).select("device", F.unix_micros("arrived_at").alias("at"), (-F.col("line_id")).alias("_id"))
+    r = r.withColumn("_back", -F.col("at"))
+    clock = read_table(spark, base_dir, "sensor_lines", ["arrived_at"])
+    chunk = floor_div(F.col("_back"), max(1, int(rate_chunk_seconds(clock, "arrived_at") * SECOND)))
+    following = running(r, ["device"], ["_back", "_id"], chunk, [Running("next", F.col("at"), "last")],
+                        include_current=False)
+    silent_at = F.col("at") + silence_s * SECOND
+    return following.where(F.col("next").isNull() | (F.col("next") > silent_at)).select(
+        "device", F.timestamp_micros("at").alias("last_seen"), F.timestamp_micros(silent_at).alias("silent_at"),
+        F.timestamp_micros("next").alias("resumed_at"))
+
+
+def smooth(so_far: float | None, reading) -> float:
+    """Exponential smoothing: a fifth of the new temperature, the rest of the value so far."""
+    return float(reading.temp) if so_far is None else 0.2 * reading.temp + 0.8 * so_far
+
+
+def sensor_smoothed_hourly(spark: SparkSession, base_dir: str, seed=None, step=smooth) -> DataFrame:
+    """Each device's readings of an hour, folded in the order of their time.
+
+    ``step(value so far, reading)`` starts with ``seed`` and gives a number.
+    Late readings count like others.
+    """
+    hourly = windows.tumbling(readings(spark, base_dir), "ts", 3600 * SECOND, end=None)
+    folded = ordered_fold(hourly.select("device", "window_start", "ts", "line_id", "temp"), ["device", "window_start"],
+                          ["ts", "line_id"], seed, step, "double")
+    return folded.select("device", "window_start", F.col("row_count").alias("reading_count"),
+                         F.col("result").alias("smoothed"))

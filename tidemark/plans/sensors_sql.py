@@ -68,3 +68,15 @@ FROM tails"""
 
 UNREADABLE_SENSOR_LINES_SQL = f"""WITH {READINGS_CTE}
 SELECT line_id, line FROM lines WHERE line_id NOT IN (SELECT line_id FROM readings)"""
+
+SILENT_DEVICES_SQL = f"""WITH {READINGS_CTE},
+following AS (
+  SELECT device, arrived_at, lead(arrived_at) OVER (PARTITION BY device ORDER BY arrived_at, line_id) AS next_at
+  FROM readings)
+SELECT device, arrived_at AS last_seen, arrived_at + INTERVAL 10 MINUTE AS silent_at, next_at AS resumed_at
+FROM following WHERE next_at IS NULL OR next_at > arrived_at + INTERVAL 10 MINUTE"""
+
+SMOOTHED_HOURS_SQL = f"""WITH {READINGS_CTE}
+SELECT device, date_trunc('hour', ts) AS window_start, count(*) AS reading_count,
+       list_reduce(list(CAST(temp AS DOUBLE) ORDER BY ts, line_id), lambda a, t: 0.2 * t + 0.8 * a) AS smoothed
+FROM readings GROUP BY device, window_start"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.formatting import MONEY_DECIMAL, exact_money, joint_money, large_money
+from tidemark.operators.fold import ordered_fold
 from tidemark.operators.running import Running, id_chunk, running, running_passes
 from tidemark.plans.orders import orders
 
@@ -74,9 +75,34 @@ def reducing_state_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("msg_id", "province_code", _running_money().alias("total"))
 
 
-def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
+def sum_or_blank(state: tuple | None, order) -> tuple:
+    """The default reducer of ``rolling_reduce``, order by order."""
+    if state is None:
+        return order.province_code, order.city_code, order.user_id, order.money
+    if state[1] != order.city_code:
+        return 0, 0, None, None
+    return state[0], state[1], None, (state[3] or 0.0) + (order.money or 0.0)
+
+
+def reduced_orders(spark: SparkSession, base_dir: str, reducer=sum_or_blank) -> DataFrame:
+    """Per province, the state after every order, folded by the caller's ``reducer(state, order)``.
+
+    A state is ``(province_code, city_code, user_id, money)``, null before the
+    first order. Any reducer works, so a province's orders pass through one
+    task, in order and in constant memory.
+    """
+    o = _orders(spark, base_dir).withColumn("key_province", F.col("province_code"))
+    folded = ordered_fold(o, ["key_province"], ORDER, None, reducer,
+                          "struct<province_code:int,city_code:int,user_id:string,money:double>", every_row=True)
+    return folded.select("msg_id", "key_province", "result.*")
+
+
+def rolling_reduce(spark: SparkSession, base_dir: str, reducer=None) -> DataFrame:
     """Per province, fold orders: sum money while the city matches, else blank.
 
+    With a ``reducer`` of the caller's this is ``reduced_orders``. The default
+    fold is rewritten into running aggregates, which split busy provinces.
+
     The state starts as the province's first order (city c1). A later order
     of the same city adds its money (nulls as 0) and clears the user; any
     other city turns the state into the blank record (0, 0, null, null),
@@ -88,6 +114,8 @@ def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     passes over msg_id: (position, c1, S), then (mismatches so far, position
     and S at m, position and S at the last non-zero-city order).
     """
+    if reducer is not None:
+        return reduced_orders(spark, base_dir, reducer)
     o = _orders(spark, base_dir)
     exact0 = F.coalesce(exact_money(F.col("money")), F.lit(0).cast(MONEY_DECIMAL))
     large0 = F.coalesce(large_money(F.col("money")), F.lit(0.0))

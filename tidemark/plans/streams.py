@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.parsing import INT_TEXT
 from tidemark.functions.timecols import millis_to_timestamp
 from tidemark.operators import joins
+from tidemark.operators.iterate import iterate_values
 from tidemark.sources.broker import one_per_id
 from tidemark.sources.tables import read_table
 
@@ -51,3 +53,23 @@ def window_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both sides' rows of each key and 10 s window handed over together."""
     return joins.cogroup_lists(kept_rows(spark, base_dir), "key", "side", ["a", "b"], "value", ARRIVAL)
+
+
+def count_down(values):
+    return values - 1
+
+
+def above_zero(values):
+    return values > 0
+
+
+def iterate_until(spark: SparkSession, base_dir: str, step=count_down, again=above_zero) -> DataFrame:
+    """Each number on side ``a``, fed back through ``step`` until ``again`` no longer holds.
+
+    ``rounds`` says how often the step was applied. Values that are no whole
+    number have no start and no result.
+    """
+    rows = one_per_id(read_table(spark, base_dir, "join_stream_rows", ["row_id", "side", "value"])
+                      .where(F.col("side") == "a"), "row_id")
+    number = F.when(F.col("value").rlike(INT_TEXT), F.col("value").try_cast("int")).cast("long")
+    return iterate_values(rows.select("row_id", number.alias("start_value")), "start_value", step, again)

@@ -35,3 +35,10 @@ SELECT key, window_start,
        coalesce(list(value ORDER BY arrived_at, row_id) FILTER (WHERE side = 'a'), []) AS a_values,
        coalesce(list(value ORDER BY arrived_at, row_id) FILTER (WHERE side = 'b'), []) AS b_values
 FROM kept GROUP BY key, window_start"""
+
+COUNTED_DOWN_SQL = """WITH numbers AS (
+  SELECT row_id, any_value(CASE WHEN regexp_full_match(value, '-?[0-9]+') THEN try_cast(value AS INTEGER) END) AS n
+  FROM join_stream_rows WHERE side = 'a' GROUP BY row_id)
+SELECT row_id, CAST(n AS BIGINT) AS start_value, CASE WHEN n > 0 THEN 0 ELSE n - 1 END AS result,
+       CASE WHEN n IS NULL THEN 0 WHEN n > 0 THEN n ELSE 1 END AS rounds
+FROM numbers"""

@@ -223,7 +223,11 @@ def word_clock_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def emit_on_clock(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each word's 5 s clock-window count, fired once when the clock passes its end."""
+    """Each word's 5 s clock-window count, fired once when the clock passes its end.
+
+    On recorded input all windows have closed. ``streaming.timers.clock_windows_stream``
+    is the live form: a timer closes the windows of words that fell idle.
+    """
     return windows.count_per_window(_clock_tumbling(words(spark, base_dir), 5 * SECOND), ["word"])
 
 
