@@ -22,7 +22,8 @@ def city_lookup_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup.lookup(o, F.col("city_code").cast("string"), mapping, "field", "value", "city_name")
 
 
-def _refreshing(spark: SparkSession, base_dir: str, o: DataFrame) -> DataFrame:
+def with_city_names(spark: SparkSession, base_dir: str, o: DataFrame) -> DataFrame:
+    """Orders with the ``snapshot_id`` in force at their time and its ``city_name``."""
     entries = kv_entries(spark, base_dir)
     polls = entries.filter(F.col("field").isNotNull()).select("snapshot_id", "polled_at").distinct()
     span = lookup.poll_span(polls, "polled_at")
@@ -41,17 +42,16 @@ def city_lookup_refreshing(spark: SparkSession, base_dir: str) -> DataFrame:
     an order before the first poll uses the first poll.
     """
     o = orders(spark, base_dir).select("msg_id", "kafka_ts", "city_code")
-    return _refreshing(spark, base_dir, o).select("msg_id", "city_code", "snapshot_id", "city_name")
+    return with_city_names(spark, base_dir, o).select("msg_id", "city_code", "snapshot_id", "city_name")
 
 
 def city_daily_revenue_named(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily revenue per city and the name the orders saw in the refreshing lookup."""
     o = orders(spark, base_dir).select("msg_id", "kafka_ts", "city_code", "money")
-    named = _refreshing(spark, base_dir, o)
+    named = with_city_names(spark, base_dir, o)
     return named.groupBy(F.to_date("kafka_ts").alias("day"), "city_code", "city_name").agg(
         F.count(F.lit(1)).alias("order_count"),
-        money_total(F.col("money"))
-        .alias("money_total"))
+        money_total(F.col("money")).alias("money_total"))
 
 
 def csv_side_file_lookup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,12 +43,16 @@ def parse_orders(spark: SparkSession, base_dir: str, topic: str = "orders") -> D
         "msg_id", "topic", "kafka_ts", "province_code", "city_code", "user_id", "money")
 
 
-def encode_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each order back to JSON text under the wire field names; nulls omitted."""
-    o = orders(spark, base_dir)
-    return o.select("msg_id", F.to_json(F.struct(
+def order_json(*more) -> F.Column:
+    """An order as JSON text under the wire field names, with ``more`` members behind; nulls omitted."""
+    return F.to_json(F.struct(
         F.col("province_code").alias("provinceCode"), F.col("city_code").alias("cityCode"),
-        F.col("user_id").alias("userId"), F.col("money").alias("money"))).alias("json"))
+        F.col("user_id").alias("userId"), F.col("money").alias("money"), *more))
+
+
+def encode_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order back to JSON text."""
+    return orders(spark, base_dir).select("msg_id", order_json().alias("json"))
 
 
 def map_columns(spark: SparkSession, base_dir: str) -> DataFrame:
