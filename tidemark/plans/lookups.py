@@ -24,12 +24,17 @@ def city_lookup_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def with_city_names(spark: SparkSession, base_dir: str, o: DataFrame) -> DataFrame:
     """Orders with the ``snapshot_id`` in force at their time and its ``city_name``."""
-    entries = kv_entries(spark, base_dir)
-    polls = entries.filter(F.col("field").isNotNull()).select("snapshot_id", "polled_at").distinct()
+    return named_by_polls(o, kv_entries(spark, base_dir))
+
+
+def named_by_polls(o: DataFrame, entries: DataFrame) -> DataFrame:
+    """``with_city_names`` for the polled entries that the caller has."""
+    entries = entries.filter(F.col("field").isNotNull())
+    polls = entries.select("snapshot_id", "polled_at").distinct()
     span = lookup.poll_span(polls, "polled_at")
     intervals = lookup.snapshot_intervals(polls, "snapshot_id", "polled_at", span)
     versioned = lookup.as_of_version(o, "kafka_ts", intervals, "snapshot_id", span)
-    names = entries.filter(F.col("field").isNotNull()).select(
+    names = entries.select(
         F.col("snapshot_id").alias("_sid"), F.col("field").alias("_lk"), F.col("value").alias("city_name"))
     keyed = versioned.withColumns({"_sid": F.col("snapshot_id"), "_lk": F.col("city_code").cast("string")})
     return keyed.join(names, on=["_sid", "_lk"], how="left").drop("_sid", "_lk")
