@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from tidemark.operators.retries import retried_ids
 from tidemark.plans import order_reports, order_reports_sql
+from tidemark.plans.orders import orders
+from tidemark.sinks.folder_store import FolderStore, compared, read_store
 
 
 def test_retries_equal_comparing_all_pairs(spark):
@@ -30,3 +32,27 @@ def test_relay_gives_each_record_one_message(spark, mid_dir):
         F.col("m.userId").alias("user_id"), "m.money", F.col("m.cityName").alias("city_name"),
         F.when(F.col("destination") == "queue", F.col("body")).alias("payload"))
     assert assert_same(read, mid_dir, order_reports_sql.RELAYED_MEMBERS_SQL) > 1000
+
+
+def test_stores_give_back_what_they_were_given(spark, small_dir):
+    found = order_reports.sink_round_trip(spark, small_dir)
+    o = orders(spark, small_dir)
+    assert found.where("not matched").count() == 0
+    assert found.where("store = 'index'").count() == 4 * o.count()
+    assert found.count() == found.select("store", "row_key", "field").distinct().count()
+
+
+def test_lost_foreign_and_repeated_values(spark, small_dir, tmp_path):
+    o = orders(spark, small_dir).where("msg_id % 50 = 0").persist()
+    contents = order_reports.sink_contents(o)
+    folder = str(tmp_path)
+    for _ in range(2):                                       # writing twice changes nothing
+        order_reports.write_to_stores(contents, lambda: FolderStore(folder))
+    given = order_reports.given_values(contents)
+    assert compared(read_store(spark, folder), given).where("not matched").count() == 0
+    foreign = FolderStore(folder)
+    foreign.hset_many("another hash", [("f", "v")])
+    foreign.close()
+    lost = given.unionByName(spark.createDataFrame([("hash", "lost", "f", None)], given.schema))
+    wrong = {(r.row_key, r.stored) for r in compared(read_store(spark, folder), lost).where("not matched").collect()}
+    assert wrong == {("another hash", "v"), ("lost", None)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-MALL_MINUTE_TOTALS_SQL = """WITH
+_MALL_ORDERS_CTE = """
 rec AS (
   SELECT msg_id, any_value(kafka_ts) AS kafka_ts, any_value(payload) AS payload
   FROM mall_order_messages GROUP BY msg_id),
@@ -30,7 +30,9 @@ parsed AS (
   SELECT msg_id, kafka_ts, item_id, time_stamp, money_cost, time_stamp * 1000000 AS ts_us FROM vals
   WHERE is_obj AND item_id IS NOT NULL AND time_stamp IS NOT NULL AND time_stamp <= 100000000000
     AND money_cost IS NOT NULL AND (ut IS NULL OR ut IN ('NULL', 'VARCHAR'))
-    AND (it IS NULL OR it <> 'NULL') AND (tt IS NULL OR tt <> 'NULL')),
+    AND (it IS NULL OR it <> 'NULL') AND (tt IS NULL OR tt <> 'NULL'))"""
+
+MALL_MINUTE_TOTALS_SQL = f"""WITH {_MALL_ORDERS_CTE},
 wm AS (
   SELECT *, max(ts_us) OVER (ORDER BY kafka_ts, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
             - 5000000 AS wm_us,
@@ -41,6 +43,19 @@ SELECT item_id, make_timestamp(ws) AS window_start, count(*) AS order_count,
 FROM wm WHERE wm_us IS NULL OR wm_us < ws + 60000000 - 1000
 GROUP BY item_id, ws"""
 
+HOT_ITEMS_SQL = f"""WITH {_MALL_ORDERS_CTE},
+wm AS (
+  SELECT *, max(ts_us) OVER (ORDER BY kafka_ts, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - 5000000 AS wm_us,
+         ts_us - ((ts_us % 3600000000) + 3600000000) % 3600000000 AS ws
+  FROM parsed),
+items AS (
+  SELECT ws, item_id, count(*) AS order_count, sum(CAST(money_cost AS DECIMAL(38,6))) AS total
+  FROM wm WHERE wm_us IS NULL OR wm_us < ws + 3600000000 - 1000 GROUP BY ws, item_id)
+SELECT make_timestamp(ws) AS window_start, row_number() OVER (PARTITION BY ws ORDER BY total DESC, item_id) AS rank,
+       item_id, CAST(total AS DOUBLE) AS money_total, order_count
+FROM items QUALIFY rank <= 3"""
+
 REPLY_ADDRESS_SQL = """WITH
 obj AS (
   SELECT reply_id, body, coalesce(ltrim(body) LIKE '{%' AND json_valid(body), false) AS is_obj
@@ -113,3 +128,29 @@ trips AS (
 SELECT "user", make_timestamp(min(ts) * 1000000) AS session_start,
        make_timestamp((max(ts) + 600) * 1000000) AS session_end, count(*) AS positions
 FROM trips GROUP BY "user", trip"""
+
+TRIP_REPORT_SQL = f"""WITH {_POSITIONS_CTE},
+ordered AS (
+  SELECT *, lag(ts) OVER (PARTITION BY "user" ORDER BY ts, msg_id) AS prev FROM pos
+  WHERE "user" IS NOT NULL AND ts IS NOT NULL),
+trips AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 600 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY "user" ORDER BY ts, msg_id) AS trip FROM ordered),
+fixes AS (
+  SELECT "user", trip, ts, msg_id, radians(CAST(lng AS DOUBLE)) AS x, radians(CAST(lat AS DOUBLE)) AS y FROM trips
+  WHERE regexp_full_match(lng, '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(lat, '-?[0-9]+(\\.[0-9]+)?')
+    AND CAST(lng AS DOUBLE) <> 0 AND CAST(lat AS DOUBLE) <> 0),
+legs AS (
+  SELECT "user", trip, x, y, lag(x) OVER w AS px, lag(y) OVER w AS py
+  FROM fixes WINDOW w AS (PARTITION BY "user", trip ORDER BY ts, msg_id)),
+lengths AS (
+  SELECT "user", trip, sum(2 * 6371 * asin(least(1, sqrt(
+           pow(sin((y - py) / 2), 2) + cos(y) * cos(py) * pow(sin((x - px) / 2), 2))))) AS km
+  FROM legs WHERE px IS NOT NULL GROUP BY "user", trip),
+addressed AS ({GEOCODED_POSITIONS_SQL})
+SELECT t."user", make_timestamp(min(t.ts) * 1000000) AS trip_start, make_timestamp(max(t.ts) * 1000000) AS trip_end,
+       arg_min(a.address, (t.ts, t.msg_id)) AS start_address, arg_max(a.address, (t.ts, t.msg_id)) AS end_address,
+       coalesce(any_value(l.km), 0) AS distance_km
+FROM trips t JOIN addressed a ON a.msg_id = t.msg_id
+LEFT JOIN lengths l ON l."user" = t."user" AND l.trip = t.trip
+GROUP BY t."user", t.trip"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,18 @@ from tidemark.functions.formatting import exact_money, joint_money, large_money,
 from tidemark.operators import joins
 from tidemark.operators.retries import retried_ids
 from tidemark.plans import lookups
-from tidemark.plans.orders import order_json, order_quarantine, orders, parse_orders
+from tidemark.plans.orders import (index_document_columns, order_json, order_quarantine, orders, parse_orders,
+                                   province_totals, wide_column_cells)
+from tidemark.session import scratch_dir
+from tidemark.sinks.folder_store import FolderStore, compared, read_store
+from tidemark.sinks.keyvalue import upsert_hash
+from tidemark.sinks.search_index import bulk_index
+from tidemark.sinks.wide_column import put_cells
 from tidemark.sources.broker import read_topic
 
 SECOND = 1_000_000
 HOUR_US = 3600 * SECOND
+PROVINCE_HASH = "province_order_cnt"
 FEEDS = {"orders_one": "one", "orders_two": "two"}
 
 
@@ -80,3 +89,40 @@ def order_event_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     named = lookups.with_city_names(spark, base_dir, orders(spark, base_dir))
     return relay_messages(named, order_quarantine(spark, base_dir))
+
+
+def sink_contents(o: DataFrame) -> dict[str, DataFrame]:
+    """What the three stores are given for these orders, by the name of the store."""
+    return {"hash": province_totals(o), "wide_column": wide_column_cells(o),
+            "index": o.select("msg_id", *index_document_columns())}
+
+
+def write_to_stores(contents: dict[str, DataFrame], client) -> None:
+    """Hand the rows to the writers of the three stores; ``client()`` opens a connection per task."""
+    upsert_hash(contents["hash"], client, PROVINCE_HASH, value_col="total_text")
+    put_cells(contents["wide_column"], client, "orders")
+    bulk_index(contents["index"], client, "orders", "msg_id").write.format("noop").mode("overwrite").save()
+
+
+def given_values(contents: dict[str, DataFrame]) -> DataFrame:
+    """The same rows as ``store, row_key, field, stored``, one per value."""
+    fields = [c for c in contents["index"].columns if c != "msg_id"]
+    rows = [
+        contents["hash"].select(F.lit("hash"), F.lit(PROVINCE_HASH), "field", "total_text"),
+        contents["wide_column"].select(F.lit("wide_column"), "row_key", "qualifier", "value"),
+        contents["index"].select(F.lit("index"), F.col("msg_id").cast("string"), F.explode(
+            F.create_map(*[x for c in fields for x in (F.lit(c), F.col(c))]))),
+    ]
+    return reduce(DataFrame.union, [r.toDF("store", "row_key", "field", "stored") for r in rows])
+
+
+def sink_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the orders' totals, cells and documents, read the stores back and compare.
+
+    The stores are log files in the shared checkpoint folder, so nothing needs
+    to be served; see ``sinks.folder_store``.
+    """
+    folder = scratch_dir(spark, "stores")
+    contents = sink_contents(orders(spark, base_dir))
+    write_to_stores(contents, lambda: FolderStore(folder))
+    return compared(read_store(spark, folder), given_values(contents))
