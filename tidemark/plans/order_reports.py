@@ -123,6 +123,6 @@ def sink_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     to be served; see ``sinks.folder_store``.
     """
     folder = scratch_dir(spark, "stores")
-    contents = sink_contents(orders(spark, base_dir))
+    contents = sink_contents(orders(spark, base_dir).checkpoint())
     write_to_stores(contents, lambda: FolderStore(folder))
     return compared(read_store(spark, folder), given_values(contents))
