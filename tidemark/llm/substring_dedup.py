@@ -2,8 +2,10 @@
 
 Strings of 200 bytes are compared through suffix arrays, but only where a
 repeat is possible. Each 200-byte window is tied to the smallest hash of its
-32-byte pieces, its anchor: equal windows have equal anchors at equal places.
-Neighbouring windows with one anchor form a segment.
+64-byte pieces, its anchor: equal windows have equal anchors at equal places.
+Neighbouring windows with one anchor form a segment. Shorter pieces would make
+fewer segments, but common phrases would then tie together ever more texts as
+the corpus grows.
 
 - An anchor that occurs once has no repeated window.
 - Segments that are equal as a whole repeat as a whole. They are counted, so
@@ -29,7 +31,6 @@ from tidemark.llm.storage import load, stored
 from tidemark.llm.suffixes import RangeHashes, prefix_repeats, suffix_array
 from tidemark.session import ship_package
 
-PIECE = 32
 PLACE_BITS = 20
 SHARD_BYTES = 1 << 20
 BATCH_SEGMENTS = 2048
@@ -45,12 +46,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _segments(length: int):
+    piece = max(1, length * 8 // 25)
+
     def of(data: np.ndarray) -> tuple[np.ndarray, ...]:
         hashes = RangeHashes(data)
-        at = np.arange(len(data) - PIECE + 1)
-        pieces = hashes.of(at, at + PIECE)
+        at = np.arange(len(data) - piece + 1)
+        pieces = hashes.of(at, at + piece)
         place = np.uint64((1 << PLACE_BITS) - 1)
-        least = _sliding_minimum((pieces & ~place) | at.astype(np.uint64), length - PIECE + 1)
+        least = _sliding_minimum((pieces & ~place) | at.astype(np.uint64), length - piece + 1)
         anchor = (least & place).astype(np.int64)
         start = np.append(0, np.flatnonzero(np.diff(anchor)) + 1)
         windows = np.diff(np.append(start, len(anchor)))
@@ -165,20 +168,21 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     segments = (texts.select("ref", "text").where(F.octet_length("text") >= length)
                 .mapInPandas(_segments(length), "anchor long, content long, ref long, start long, windows long"))
     # Stored, so that the join below can deal a common anchor's segments to several tasks.
-    anchors = stored(segments.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"),
-                                                    F.count("*").alias("n"))
-                     .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "shared-anchors")
+    anchors = stored(segments.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     shared = stored(segments.join(anchors, "anchor"), "shared-segments")
     kinds = stored(shared.groupBy("anchor", "content")
-                   .agg(F.count("*").alias("n"), F.max("differ").alias("differ"),
-                        F.min(F.struct("ref", "start", "windows")).alias("one")), "segment-kinds")
-    differing = kinds.where("differ").select("anchor", "content", "one.*")
+                   .agg(F.count("*").alias("n"), F.min(F.struct("ref", "start", "windows")).alias("one")), "segment-kinds")
+    several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    differing = kinds.join(several, "anchor").select("anchor", "content", "one.*")
     crowded = stored(differing.groupBy("anchor").agg(F.sum(F.col("windows") + length - 1).alias("size"))
                      .where(F.col("size") > SHARD_BYTES).select("anchor"), "crowded-anchors")
 
+    # Both joins with the texts read this one exchange, so it has to keep the same columns in both.
+    placed = texts.repartition("ref")
+
     def samples(chosen: DataFrame) -> DataFrame:
-        return (chosen.join(texts.select("ref", "text").dropDuplicates(["ref"]), "ref")
-                .select("anchor", "content", F.expr(f"substring(text, int(start + 1), int(windows + {length - 1}))")
+        return (chosen.join(placed.dropDuplicates(["ref"]), "ref")
+                .select("anchor", "content", "id", F.expr(f"substring(text, int(start + 1), int(windows + {length - 1}))")
                         .alias("data")))
 
     partial = (samples(differing.join(crowded, "anchor", "left_anti"))
@@ -194,7 +198,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
                                      (F.col("start") + F.col("from") + F.col("count") + length - 1).alias("end"))
                      .alias("span")).groupBy("ref").agg(F.collect_set("span").alias("found")))
     id_type = texts.schema["id"].dataType.simpleString()
-    return (texts.join(spans, "ref", "left")
+    return (placed.join(spans, "ref", "left")
             .select("id", "text", "found", F.octet_length("text").cast("long").alias("n_bytes"))
             .mapInPandas(_cut, f"id {id_type}, n_bytes long, kept binary, spans array<struct<start:long,end:long>>"))
 
