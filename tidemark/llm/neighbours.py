@@ -1,15 +1,16 @@
 """Approximate nearest neighbours by inner product, with a vantage-point tree per shard.
 
-Vectors are lengthened by one component so that all have the norm of the
-longest. Then the largest inner product is the smallest Euclidean distance,
-and the triangle inequality holds. A tree node keeps one vector and the median
-distance to the others; a side is left out when it lies further off than
-``factor`` times the current k-th distance. Factor 1 is exact search, smaller
-factors leave out more.
-
-Shards are hashed, of bounded size, and each is searched for all queries, in
-blocks. A vector that occurs many times is one tree entry with its smallest
-ids, as many as a result can hold.
+Vectors are dealt to bands of nearly equal norm. In a shard they are scaled to
+its longest and lengthened by one component to norm one. Then the largest inner
+product is the smallest Euclidean distance, and the triangle inequality holds.
+Lifting long and short vectors together would make all distances alike. A tree
+node keeps one vector and the median distance to the others; a side is left out
+when it lies further off than ``factor`` times the current k-th distance.
+Factor 1 is exact search, smaller factors leave out more.
+
+Each band is hashed into shards of bounded size, and each shard is searched for
+all queries, in blocks. A vector that occurs many times is one tree entry with
+its smallest ids, as many as a result can hold.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from tidemark.session import ship_package
 SHARD_ROWS = 10_000
 QUERIES_PER_BLOCK = 20_000
 LEAF = 128
+BANDS_PER_DOUBLING = 4
+_ROUNDING = 1e-7
 
 
 class _Tree:
-    """Vantage-point tree over vectors of equal norm, searched for many queries at once."""
+    """Vantage-point tree over vectors of norm one, searched for many queries at once."""
 
     def __init__(self, points: np.ndarray):
         self.points = points
@@ -62,8 +65,8 @@ class _Tree:
         if isinstance(node, np.ndarray):
             away = np.hstack([self.best[which], self._distance(queries[which], self.points[node])])
             rows = np.hstack([self.rows[which], np.broadcast_to(node, (len(which), len(node)))])
-            k = self.best.shape[1]
-            nearest = np.argpartition(away, k - 1, axis=1)[:, :k]
+            # Equal distances go to the point that stands first.
+            nearest = np.lexsort((rows, np.round(away, 9)), axis=1)[:, :self.best.shape[1]]
             self.best[which] = np.take_along_axis(away, nearest, axis=1)
             self.rows[which] = np.take_along_axis(rows, nearest, axis=1)
             return
@@ -72,31 +75,41 @@ class _Tree:
         inside = away <= middle
         self._visit(inner, queries, which[inside], factor)
         self._visit(outer, queries, which[~inside], factor)
-        reach = factor * self.best[which].max(axis=1)
+        reach = factor * self.best[which].max(axis=1) + _ROUNDING
         self._visit(outer, queries, which[inside & (away + reach >= middle)], factor)
         self._visit(inner, queries, which[~inside & (away - reach <= middle)], factor)
 
 
-def _search(k: int, factor: float, longest: float):
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    most = np.abs(vectors).max(axis=1)
+    return most * np.sqrt(((vectors / most[:, None]) ** 2).sum(axis=1))
+
+
+def _search(k: int, factor: float):
     def run(shard: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         shard = shard.sort_values("id", kind="stable")
-        vectors, owner = np.unique(np.array(shard["vector"].tolist(), dtype=np.float64), axis=0, return_inverse=True)
-        order = np.argsort(owner.ravel(), kind="stable")
-        starts = np.searchsorted(owner.ravel()[order], np.arange(len(vectors) + 1))
+        vectors, first, owner = np.unique(np.array(shard["vector"].tolist(), dtype=np.float64), axis=0,
+                                          return_index=True, return_inverse=True)
+        # Points in the order of their smallest id, which settles ties.
+        place = np.argsort(np.argsort(first))
+        vectors, owner = vectors[np.argsort(first)], place[owner.ravel()]
+        order = np.argsort(owner, kind="stable")
+        starts = np.searchsorted(owner[order], np.arange(len(vectors) + 1))
         ids = shard["id"].to_numpy()
         queries = np.array(asked["vector"].tolist(), dtype=np.float64)
-        rest = np.sqrt(np.maximum(longest ** 2 - (vectors * vectors).sum(axis=1), 0))
-        scaled = queries * (longest / np.linalg.norm(queries, axis=1))[:, None]
-        found = _Tree(np.column_stack([vectors, rest])).search(
-            np.column_stack([scaled, np.zeros(len(queries))]), k + 1, factor)
+        points = vectors / _norms(vectors).max()
+        rest = np.sqrt(np.maximum(1 - (points * points).sum(axis=1), 0))
+        found = _Tree(np.column_stack([points, rest])).search(
+            np.column_stack([queries / _norms(queries)[:, None], np.zeros(len(queries))]), k + 1, factor)
         out = []
         for query, vector, rows in zip(asked["id"], queries, found, strict=True):
             rows = rows[rows >= 0]
-            scores = (vectors[rows] * vector).sum(axis=1)
+            with np.errstate(over="ignore", invalid="ignore"):
+                scores = (vectors[rows] * vector).sum(axis=1)
             near = [(-score, i, query) for row, score in zip(rows, scores, strict=True)
-                    for i in ids[order[starts[row]:starts[row + 1]][:k + 1]] if i != query]
+                    for i in np.unique(ids[order[starts[row]:starts[row + 1]]])[:k + 1] if i != query]
             out += sorted(near)[:k]
         return pd.DataFrame({"query_id": [q for *_, q in out], "vec_id": [i for _, i, _ in out],
                              "score": [-s for s, *_ in out]})
@@ -110,27 +123,35 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     Queries are the rows where ``is_query`` holds, candidates all rows with
     another id. Ties go to the smaller id. Vectors that are null, empty, zero
     or hold a null or non-finite component take no part, nor do null ids;
-    vectors are compared with those of their own length.
+    vectors are compared with those of their own length. Repeated rows count
+    once. Scores beyond the range of doubles are infinite.
     """
     ship_package(vectors.sparkSession)
+    most = F.array_max(F.transform("vector", F.abs))
     usable = stored(
         vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                        is_query.alias("asked"))
         .where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
                                                   & (F.abs(x) < float("inf")))
                & F.exists("vector", lambda x: x != 0))
-        .withColumn("length", F.size("vector"))
-        .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))), "vectors")
-    rows, asked, longest = usable.agg(F.count("*"), F.count_if("asked"), F.max("norm")).first()
-    shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-asked // QUERIES_PER_BLOCK))
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n).cast("long"))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    index = usable.select("id", "vector", "length", part(shards).alias("shard"), every(blocks).alias("block"))
-    queries = (usable.where("asked").select("id", "vector", "length", every(shards).alias("shard"),
-                                            part(blocks).alias("block")))
-    keys = ["length", "shard", "block"]
+        .withColumn("length", F.size("vector")).withColumn("most", most)
+        .withColumn("band", F.round(BANDS_PER_DOUBLING * (F.log2("most") + F.log2(F.aggregate(
+            "vector", F.lit(0.0), lambda s, x: s + (x / F.col("most")) * (x / F.col("most")))) / 2)).cast("int"))
+        .drop("most"), "vectors")
+    # Few rows: the range of doubles bounds the number of bands.
+    bands = usable.groupBy("length", "band").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    blocks = F.lit(max(1, -(-usable.where("asked").count() // QUERIES_PER_BLOCK))).cast("long")
+    part = lambda n: F.pmod(F.xxhash64("id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    index = (usable.join(bands, ["length", "band"])
+             .select("id", "vector", "length", "band", part(F.col("shards")).alias("shard"), every(blocks).alias("block")))
+    queries = (usable.where("asked").dropDuplicates(["id"]).drop("band")
+               .join(bands.select("length", "band", every(F.col("shards")).alias("shard")), "length")
+               .select("band", "shard", part(blocks).alias("block"),
+                       *[F.col(c).alias(c) for c in ("id", "vector", "length")]))   # new columns, apart from the index's
+    keys = ["length", "band", "shard", "block"]
     found = (index.groupBy(*keys).cogroup(queries.groupBy(*keys))
-             .applyInPandas(_search(k, factor, longest or 1.0), "query_id long, vec_id long, score double"))
+             .applyInPandas(_search(k, factor), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
