@@ -14,7 +14,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import load
@@ -43,7 +43,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
     All other columns stay as they are. Defined results for odd rows: a null
     text stays null, a text of fewer than three lines or of blank lines only
     is unchanged, and rows that repeat both id and text get the same result.
-    A null id sorts first.
+    A null id sorts first. An older column ``lines_removed`` is replaced.
     """
     windows = _windows(docs, id_col, text_col)
     repeated = (windows.groupBy("h1", "h2")
@@ -52,16 +52,26 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
     cuts = (windows.join(repeated, ["h1", "h2"]).where(F.col("place") != F.col("first"))
             .groupBy(F.col("place.id").alias("_id"), F.col("place.version").alias("_version"))
             .agg(F.collect_set("place.start").alias("_starts")))
-    covered = F.array_distinct(F.flatten(F.transform(
-        "_starts", lambda s: F.sequence(s, s + WINDOW_LINES - 1))))
     joined = docs.join(cuts, docs[id_col].eqNullSafe(cuts["_id"])
                        & (F.xxhash64(docs[text_col]) == cuts["_version"]), "left")
-    kept = F.expr(f"array_join(filter(split(`{text_col}`, '\n'), (x, i) -> "
-                  "not array_contains(_covered, i)), '\n')")
-    cut = joined.withColumn("_covered", covered)
-    return (cut.select(*[(F.when(F.col("_starts").isNull(), F.col(f"`{c}`")).otherwise(kept).alias(c)
-                          if c == text_col else F.col(f"`{c}`")) for c in docs.columns],
-                       F.coalesce(F.size("_covered"), F.lit(0)).alias("lines_removed")))
+    text, starts = docs[text_col], cuts["_starts"]
+    kept = F.transform(F.array(F.struct(F.split(text, "\n").alias("lines"), F.sort_array(starts).alias("starts"))),
+                       lambda x: _between(x["lines"], x["starts"]))[0]
+    cut = joined.select(*[docs[f"`{c}`"] for c in docs.columns if c != "lines_removed"],
+                        F.when(starts.isNotNull(), kept).alias("_kept_lines"))
+    lines = cut["_kept_lines"]
+    removed = F.size(F.split(cut[text_col], "\n")) - F.size(lines)
+    return cut.select(*[(F.when(lines.isNull(), cut[text_col]).otherwise(F.array_join(lines, "\n")).alias(c)
+                         if c == text_col else cut[f"`{c}`"]) for c in docs.columns if c != "lines_removed"],
+                      F.when(lines.isNull(), 0).otherwise(removed).alias("lines_removed"))
+
+
+def _between(lines: Column, starts: Column) -> Column:
+    """The lines outside of the windows that begin at ``starts`` (sorted): one slice per gap."""
+    begins = lambda i: F.when(i == 0, 0).otherwise(F.get(starts, i - 1) + WINDOW_LINES)
+    ends = lambda i: F.when(i == F.size(starts), F.size(lines)).otherwise(F.get(starts, i))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(starts)), lambda i: F.slice(
+        lines, begins(i) + 1, F.greatest(ends(i) - begins(i), F.lit(0)))))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

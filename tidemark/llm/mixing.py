@@ -143,5 +143,4 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return (words_taken(mix_sources(docs))
-            .select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target",
-                    "taken", "first_slot"))
+            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "first_slot"))

@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import load
 
 
+GROUP = 256
+_NO_SPANS = "cast(array() as array<struct<start:int,order:int,kind:string,end:int>>)"
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: what to look for, and how long the match, or a group of it, has to be."""
@@ -100,19 +104,26 @@ def _spans(rule: Rule, order: int, text: Column) -> Column:
     part = lambda group: F.regexp_extract_all(text, cut, F.lit(group))
     pieces = F.arrays_zip(part(1).alias("gap"), part(2).alias("match"),
                           (part(2 + rule.group) if rule.group else part(2)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(
-        "cast(array() as array<struct<start:int,order:int,kind:string,end:int>>)").alias("spans"))
+    length = lambda piece: F.char_length(piece["gap"]) + F.char_length(piece["match"])
 
     def add(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.char_length(piece["gap"])
-        end = begin + F.char_length(piece["match"])
         span = F.struct(begin.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
-        return F.struct(end.alias("at"), F.when(
+                        (state["at"] + length(piece)).alias("end"))
+        return F.struct((state["at"] + length(piece)).alias("at"), F.when(
             F.char_length(piece["value"]) >= rule.least, F.concat(state["spans"], F.array(span)))
             .otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(pieces, start, add, lambda state: state["spans"])
+    # Appending copies an array, so matches are placed in groups; each group starts where the ones before end.
+    def placed(groups: Column) -> Column:
+        starts = F.aggregate(groups, F.array(F.lit(0)), lambda at, group: F.concat(at, F.array(
+            F.aggregate(group, F.element_at(at, -1), lambda n, piece: n + length(piece)))))
+        return F.flatten(F.zip_with(groups, F.slice(starts, 1, F.size(groups)), lambda group, at: F.aggregate(
+            group, F.struct(at.alias("at"), F.expr(_NO_SPANS).alias("spans")), add, lambda state: state["spans"])))
+
+    grouped = lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / GROUP).cast("int")),
+                                       lambda i: F.slice(all_, i * GROUP + 1, GROUP))
+    return F.transform(F.transform(F.array(pieces), grouped), placed)[0]
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES,
@@ -129,7 +140,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...
     lowered = F.lower(text)
     postings = F.array_compact(F.array(*(F.when(F.contains(lowered, F.lit(t)), F.lit(t)) for t in wanted))) \
         if wanted else F.expr("cast(array() as array<string>)")
-    nothing = F.expr("cast(array() as array<struct<start:int,order:int,kind:string,end:int>>)")
+    nothing = F.expr(_NO_SPANS)
     indexed = docs.withColumn("_postings", postings)
     found = [F.when(_satisfied(rule.pattern, F.col("_postings")) & F.regexp_like(text, F.lit(rule.pattern)),
                     _spans(rule, i, text)).otherwise(nothing) for i, rule in enumerate(rules)]
