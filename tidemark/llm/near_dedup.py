@@ -216,8 +216,8 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .agg(F.min(F.struct("id", "version")).alias("_first")).select("_first.*"))
     stay = first.select(F.col("id").alias("_id"), F.col("version").alias("_version"))
     wordless = F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]")), F.lit(0)) == 0
-    chosen = (docs.join(stay, docs[id_col].eqNullSafe(F.col("_id"))
-                        & (F.xxhash64(docs[text_col]) == F.col("_version")), "left_semi")
+    chosen = (docs.join(stay, docs[id_col].eqNullSafe(stay["_id"])
+                        & (F.xxhash64(docs[text_col]) == stay["_version"]), "left_semi")
               .dropDuplicates([id_col, text_col]))
     return chosen.union(docs.where(wordless))
 
