@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tidemark.llm import decontamination, line_dedup, mixing, near_dedup, quality
 from tidemark.llm.storage import load, stored
 
-LEAST_ITEM_WORDS = 5
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose chance of the top grade, good and clean text, is under a half."""
@@ -37,25 +35,26 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item.
-
-    Items of fewer than five words are common phrases, which don't count as leaks.
-    """
-    hits = (decontamination.benchmark_hits(docs, load(spark, tables_dir, "benchmark"),
-                                           least_words=LEAST_ITEM_WORDS)
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
+    hits = (decontamination.benchmark_hits(docs, load(spark, tables_dir, "benchmark"))
             .where(F.size("spans") > 0).select(F.col("id").alias("_id"), F.col("version").alias("_version")))
     return docs.join(hits, docs["doc_id"].eqNullSafe(hits["_id"])
                      & (F.xxhash64(docs["text"]) == hits["_version"]), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of the mix, with the words it takes of each and the slot where each first stands."""
+    """The documents of the mix, with the words it takes of each and the slot where each first stands.
+
+    Older columns named like the new ones are replaced.
+    """
     taken = (mixing.words_taken(mixing.mix_sources(docs)).where("taken > 0")
              .groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
              .agg(F.first("size").alias("size"), F.first("target").alias("source_target"),
                   F.max("taken").alias("taken"), F.min("first_slot").alias("first_slot")))
+    new = ["size", "source_target", "taken", "first_slot"]
     return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])
-                     & (F.xxhash64(docs["doc_id"], docs["text"]) == taken["_version"])).drop("_id", "_version")
+                     & (F.xxhash64(docs["doc_id"], docs["text"]) == taken["_version"])).select(
+        *[docs[f"`{c}`"] for c in docs.columns if c not in new], *[taken[c] for c in new])
 
 
 STAGES = [
