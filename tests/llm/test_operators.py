@@ -275,7 +275,8 @@ def test_title_and_lead_stay_with_a_long_body():
     parts = '<h1>Title</h1><div class="lead"><p>Lead.</p></div><div class="inner"><div class="body"><p>' + "Long text. " * 20 + "</p></div></div>"
     for page in (f"<body><article>{parts}</article></body>", f'<body><div class="post">{parts}</div></body>'):
         assert extraction.main_text(page).split("\n") == ["Title", "Lead.", ("Long text. " * 20).strip()]
-    assert extraction.best_container(extraction.page_blocks(f"<article>{parts}</article>"))[0] == ("article",)
+    page = extraction.Page(f"<article>{parts}</article>")
+    assert page.path(page.best_container()[0]) == ("article",)
 
 
 def test_grades_are_learnt_and_ordered(spark):
