@@ -16,7 +16,8 @@ typed AS (
     CASE WHEN is_obj THEN json_extract_string(payload, '$.timeStamp') END AS tv,
     CASE WHEN is_obj THEN json_type(payload, '$.moneyCost') END AS mt,
     CASE WHEN is_obj THEN json_extract_string(payload, '$.moneyCost') END AS mv,
-    CASE WHEN is_obj THEN json_type(payload, '$.userId') END AS ut
+    CASE WHEN is_obj THEN json_type(payload, '$.userId') END AS ut,
+    CASE WHEN is_obj THEN json_extract_string(payload, '$.userId') END AS user_id
   FROM obj),
 vals AS (
   SELECT *,
@@ -26,11 +27,12 @@ vals AS (
          THEN try_cast(tv AS BIGINT) END AS time_stamp,
     CASE WHEN mt IS NULL OR mt = 'NULL' THEN 0.0 ELSE try_cast(mv AS DOUBLE) END AS money_cost
   FROM typed),
-parsed AS (
-  SELECT msg_id, kafka_ts, item_id, time_stamp, money_cost, time_stamp * 1000000 AS ts_us FROM vals
+parsed_any_time AS (
+  SELECT msg_id, kafka_ts, item_id, time_stamp, money_cost, CASE WHEN ut = 'VARCHAR' THEN user_id END AS user_id FROM vals
   WHERE is_obj AND item_id IS NOT NULL AND time_stamp IS NOT NULL AND time_stamp <= 100000000000
     AND money_cost IS NOT NULL AND (ut IS NULL OR ut IN ('NULL', 'VARCHAR'))
-    AND (it IS NULL OR it <> 'NULL') AND (tt IS NULL OR tt <> 'NULL'))"""
+    AND (it IS NULL OR it <> 'NULL') AND (tt IS NULL OR tt <> 'NULL')),
+parsed AS (SELECT *, time_stamp * 1000000 AS ts_us FROM parsed_any_time)"""
 
 MALL_MINUTE_TOTALS_SQL = f"""WITH {_MALL_ORDERS_CTE},
 wm AS (
@@ -154,3 +156,29 @@ SELECT t."user", make_timestamp(min(t.ts) * 1000000) AS trip_start, make_timesta
 FROM trips t JOIN addressed a ON a.msg_id = t.msg_id
 LEFT JOIN lengths l ON l."user" = t."user" AND l.trip = t.trip
 GROUP BY t."user", t.trip"""
+
+ENCOUNTERS_SQL = f"""WITH {_POSITIONS_CTE},
+numbers AS (
+  SELECT "user", ts, CAST(lng AS DOUBLE) AS lng, CAST(lat AS DOUBLE) AS lat FROM pos
+  WHERE "user" IS NOT NULL AND ts IS NOT NULL
+    AND regexp_full_match(lng, '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(lat, '-?[0-9]+(\\.[0-9]+)?')),
+fixes AS (
+  SELECT "user", ts, radians(lng) AS x, radians(lat) AS y FROM numbers
+  WHERE lng <> 0 AND lat <> 0 AND lng BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90)
+SELECT a."user" AS user_a, b."user" AS user_b, count(*) AS meetings,
+       min(greatest(a.ts, b.ts)) AS first_met, max(greatest(a.ts, b.ts)) AS last_met
+FROM fixes a JOIN fixes b ON a.ts BETWEEN b.ts - 600 AND b.ts + 600 AND a."user" < b."user"
+WHERE 2 * 6371000 * asin(least(1, sqrt(
+        pow(sin((a.y - b.y) / 2), 2) + cos(a.y) * cos(b.y) * pow(sin((a.x - b.x) / 2), 2)))) <= 100
+GROUP BY user_a, user_b"""
+
+BURSTS_SQL = f"""WITH {_MALL_ORDERS_CTE},
+gaps AS (
+  SELECT *, CASE WHEN kafka_ts - lag(kafka_ts) OVER w < INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS rested
+  FROM parsed_any_time WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY kafka_ts, msg_id)),
+runs AS (SELECT *, sum(rested) OVER (PARTITION BY user_id ORDER BY kafka_ts, msg_id) AS run FROM gaps),
+turns AS (
+  SELECT *, (row_number() OVER (PARTITION BY user_id, run ORDER BY kafka_ts, msg_id) - 1) // 3 AS turn FROM runs)
+SELECT arg_max(msg_id, (kafka_ts, msg_id)) AS msg_id, user_id, min(kafka_ts) AS first_at, max(kafka_ts) AS alert_at,
+       CAST(sum(CAST(money_cost AS DECIMAL(38,6))) AS DOUBLE) AS money_total
+FROM turns GROUP BY user_id, run, turn HAVING count(*) = 3"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timecols import floor_div
 from tidemark.operators.delivery import failure_actions, first_deliveries
 from tidemark.operators.running import Running, id_chunk, running
 from tidemark.session import scratch_dir
@@ -67,3 +68,31 @@ def index_failure_policy(spark: SparkSession, base_dir: str) -> DataFrame:
                          ["reply_id", "write_id", "attempt", "http_status", "causes"])
     return failure_actions(replies.withColumn("error_type", F.array_join("causes", " "))).select(
         "reply_id", "write_id", "attempt", "http_status", "action", "retry_after_s")
+
+
+def index_delivery_report(spark: SparkSession, base_dir: str, percent: int = 95) -> DataFrame:
+    """Per hour, how the document writes that began in it ended, and how long 95 % of the stored ones took at most.
+
+    A write's last reply tells whether it still waits, was dropped or failed.
+    The percentile is exact: equal delays are counted, and the counts added up
+    in order, so no task holds all delays of an hour.
+    """
+    stored = F.col("http_status").between(200, 299)
+    reply = F.struct("reply_id", "replied_at")
+    causes = F.coalesce(F.col("last.causes"), F.array())
+    writes = (read_table(spark, base_dir, "index_write_replies", ["reply_id", "write_id", "replied_at", "http_status", "causes"])
+              .groupBy("write_id").agg(F.min(reply).alias("first"), F.min(F.when(stored, reply)).alias("stored"),
+                                       F.max(F.struct("reply_id", "causes")).alias("last"), F.count("*").alias("replies"))
+              .select(F.date_trunc("hour", "first.replied_at").alias("hour"), "replies",
+                      (F.unix_micros("stored.replied_at") - F.unix_micros("first.replied_at")).alias("delay"),
+                      F.when(F.col("stored").isNotNull(), "stored")
+                      .when(F.array_contains(causes, "es_rejected_execution_exception"), "waiting")
+                      .when(F.array_contains(causes, "parse_exception"), "dropped").otherwise("failed").alias("end")))
+    ends = ("stored", "waiting", "dropped", "failed")
+    hours = writes.groupBy("hour").agg(F.count("*").alias("writes"), *[F.count_if(F.col("end") == e).alias(e) for e in ends],
+                                       F.count_if(F.col("replies") > 1).alias("retried"))
+    delays = writes.where(F.col("delay").isNotNull()).groupBy("hour", "delay").agg(F.count("*").alias("n"))
+    reached = running(delays, ["hour"], ["delay"], floor_div(F.col("delay"), 60_000_000), [Running("so_far", F.col("n"), "sum")])
+    slowest = (reached.join(hours.select("hour", "stored"), "hour").where(F.col("so_far") * 100 >= F.col("stored") * percent)
+               .groupBy("hour").agg((F.min("delay") / 1_000_000).alias(f"delay_p{percent}")))
+    return hours.join(slowest, "hour", "left")

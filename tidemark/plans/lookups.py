@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.formatting import money_total
 from tidemark.operators import lookup
+from tidemark.operators.running import Running, id_chunk, running, running_passes
 from tidemark.plans.orders import orders
 from tidemark.sources.tables import read_table
 
@@ -67,3 +68,24 @@ def csv_side_file_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     probe = spark.range(1, n + 1).withColumnRenamed("id", "_probe")
     joined = probe.join(mapping, probe["_probe"] == mapping["id"], "left")
     return joined.select(F.col("_probe").alias("id"), "name")
+
+
+def city_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which name every city had from when to when, by the polls of the lookup hash.
+
+    A period ends at the first poll with another name or without the city, and
+    is open if it reaches the last poll. The greatest value counts where a poll
+    has several for a city. Polls without any city change nothing.
+    """
+    entries = kv_entries(spark, base_dir).where(F.col("field").isNotNull())
+    polls = running(entries.groupBy("snapshot_id").agg(F.min("polled_at").alias("polled_at")), [], ["snapshot_id"],
+                    id_chunk("snapshot_id"), [Running("poll", F.lit(1), "count")])
+    named = entries.groupBy("snapshot_id", "field").agg(F.max("value").alias("value")).join(polls, "snapshot_id")
+    goes_on = (F.col("_before.poll") == F.col("poll") - 1) & F.col("_before.value").eqNullSafe(F.col("value"))
+    periods = running_passes(named, ["field"], ["poll"], id_chunk("poll"), [
+        ([Running("_before", F.struct("poll", "value"), "last")], False),
+        ([Running("_since", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("poll")), "last")], True),
+    ]).groupBy("field", "_since").agg(F.min("snapshot_id").alias("first_snapshot"), F.first("value").alias("value"),
+                                      F.min_by("polled_at", "poll").alias("valid_from"), (F.max("poll") + 1).alias("poll"))
+    return periods.join(polls.select("poll", F.col("polled_at").alias("valid_to")), "poll", "left").select(
+        "field", "first_snapshot", "value", "valid_from", "valid_to")

@@ -28,3 +28,16 @@ DAILY_NAMED_CITY_REVENUE_SQL = f"""WITH {_CHOSEN}
 SELECT CAST(timezone('UTC', kafka_ts) AS DATE) AS day, city_code, city_name, count(*) AS order_count,
        CAST(coalesce(sum(CAST(money AS DECIMAL(38,6))), 0) AS DOUBLE) AS money_total
 FROM named GROUP BY 1, 2, 3"""
+
+NAME_HISTORY_SQL = """WITH
+polls AS (
+  SELECT snapshot_id, min(polled_at) AS polled_at, row_number() OVER (ORDER BY snapshot_id) AS poll
+  FROM kv_snapshots WHERE field IS NOT NULL GROUP BY snapshot_id),
+named AS (
+  SELECT poll, field, max(value) AS value FROM kv_snapshots JOIN polls USING (snapshot_id)
+  WHERE field IS NOT NULL GROUP BY poll, field),
+runs AS (
+  SELECT *, poll - row_number() OVER (PARTITION BY field, value ORDER BY poll) AS run FROM named),
+periods AS (SELECT field, value, min(poll) AS low, max(poll) AS high FROM runs GROUP BY field, value, run)
+SELECT field, f.snapshot_id AS first_snapshot, value, f.polled_at AS valid_from, t.polled_at AS valid_to
+FROM periods JOIN polls f ON f.poll = low LEFT JOIN polls t ON t.poll = high + 1"""

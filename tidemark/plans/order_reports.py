@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.formatting import exact_money, joint_money, large_money, money_total
 from tidemark.operators import joins
+from tidemark.operators.ranking import ranked
 from tidemark.operators.retries import retried_ids
+from tidemark.operators.running import Running
 from tidemark.plans import lookups
 from tidemark.plans.orders import (index_document_columns, order_json, order_quarantine, orders, parse_orders,
                                    province_totals, wide_column_cells)
@@ -126,3 +128,35 @@ def sink_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     contents = sink_contents(orders(spark, base_dir).checkpoint())
     write_to_stores(contents, lambda: FolderStore(folder))
     return compared(read_store(spark, folder), given_values(contents))
+
+
+def user_spend_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's orders, spend and rank, with what all users up to that rank spent together.
+
+    Equal spenders are ranked by their id. Orders without a user are left out.
+    """
+    money = F.col("money")
+    users = (orders(spark, base_dir).where(F.col("user_id").isNotNull()).groupBy("user_id")
+             .agg(F.count("*").alias("order_count"), F.sum(exact_money(money)).alias("exact"), F.sum(large_money(money)).alias("large"))
+             .withColumn("spend", joint_money(F.col("exact"), F.col("large")))
+             .withColumns({"_most": -F.col("spend"), "_exactly": -F.coalesce("exact", F.lit(0))}))
+    found = ranked(users, ["_most", "_exactly", "user_id"],
+                   [Running("_exact", F.col("exact"), "sum"), Running("_large", F.col("large"), "sum")])
+    return found.select("user_id", "order_count", "spend", "rank",
+                        joint_money(F.col("_exact"), F.col("_large")).alias("spend_so_far"))
+
+
+def province_hourly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of every province in every hour, in the 24 hours up to it, and in the same hour of the day before.
+
+    All provinces have all hours from the first to the last order, quiet ones
+    too. Orders are counted per hour first, so a busy province is as small as any.
+    """
+    counts = (orders(spark, base_dir).groupBy("province_code", F.date_trunc("hour", "kafka_ts").alias("hour"))
+              .agg(F.count("*").alias("n")))
+    first, last = (counts.select(f("hour")).scalar() for f in (F.min, F.max))
+    hours = counts.select("province_code").distinct().withColumn("hour", F.explode(F.sequence(first, last, F.expr("interval 1 hour"))))
+    by_hour = Window.partitionBy("province_code").orderBy("hour")
+    return (hours.join(counts, ["province_code", "hour"], "left").withColumn("order_count", F.coalesce("n", F.lit(0)))
+            .select("province_code", "hour", "order_count", F.sum("order_count").over(by_hour.rowsBetween(-23, 0)).alias("last_24h"),
+                    F.lag("order_count", 24).over(by_hour).alias("day_before")))

@@ -44,3 +44,23 @@ SELECT o.msg_id, 'topic' AS destination, o.province_code, o.city_code, o.user_id
 FROM orders o JOIN named n ON n.msg_id = o.msg_id
 UNION ALL
 SELECT msg_id, 'queue', NULL, NULL, NULL, NULL, NULL, payload FROM rec WHERE msg_id NOT IN (SELECT msg_id FROM orders)"""
+
+SPEND_RANKING_SQL = f"""WITH {parsed_orders_cte()},
+users AS (
+  SELECT user_id, count(*) AS order_count, coalesce(sum(CAST(money AS DECIMAL(38,6))), 0) AS total
+  FROM orders WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, order_count, CAST(total AS DOUBLE) AS spend, row_number() OVER w AS rank,
+       CAST(sum(total) OVER (w ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS spend_so_far
+FROM users WINDOW w AS (ORDER BY total DESC, user_id)"""
+
+HOURLY_TREND_SQL = f"""WITH {parsed_orders_cte()},
+hourly AS (SELECT province_code, date_trunc('hour', kafka_ts) AS hour FROM orders),
+hours AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM hourly),
+counts AS (
+  SELECT p.province_code, h.hour, count(o.hour) AS order_count
+  FROM (SELECT DISTINCT province_code FROM hourly) p CROSS JOIN hours h
+  LEFT JOIN hourly o ON o.province_code = p.province_code AND o.hour = h.hour GROUP BY p.province_code, h.hour)
+SELECT c.province_code, c.hour, c.order_count, CAST(sum(e.order_count) FILTER (WHERE e.hour > c.hour - INTERVAL 24 HOUR) AS BIGINT) AS last_24h,
+       any_value(e.order_count) FILTER (WHERE e.hour = c.hour - INTERVAL 24 HOUR) AS day_before
+FROM counts c JOIN counts e ON e.province_code = c.province_code
+  AND e.hour BETWEEN c.hour - INTERVAL 24 HOUR AND c.hour GROUP BY ALL"""

@@ -111,3 +111,18 @@ def sensor_smoothed_hourly(spark: SparkSession, base_dir: str, seed=None, step=s
                           ["ts", "line_id"], seed, step, "double")
     return folded.select("device", "window_start", F.col("row_count").alias("reading_count"),
                          F.col("result").alias("smoothed"))
+
+
+def sensor_spike_alerts(spark: SparkSession, base_dir: str, before: int = 10, deviation: int = 20) -> DataFrame:
+    """Readings over 20 degrees away from the median of the device's ten readings before.
+
+    ``streaming.alerts.spike_alerts_stream`` raises them live.
+    """
+    r = readings(spark, base_dir).select("line_id", "arrived_at", "device", "temp")
+    clock = read_table(spark, base_dir, "sensor_lines", ["arrived_at"])
+    chunk = time_chunk("arrived_at", rate_chunk_seconds(clock, "arrived_at"))
+    tails = running_tail(r, ["device"], ARRIVAL, chunk, F.col("temp"), before + 1, "_tail")
+    ordered = F.array_sort(F.slice("_tail", 1, before))
+    usual = (F.get(ordered, F.lit((before - 1) // 2)).cast("double") + F.get(ordered, F.lit(before // 2))) / 2
+    return (tails.where(F.size("_tail") > before).withColumn("usual", usual)
+            .where(F.abs(F.col("temp") - F.col("usual")) > deviation).select("line_id", "arrived_at", "device", "temp", "usual"))

@@ -80,3 +80,10 @@ SMOOTHED_HOURS_SQL = f"""WITH {READINGS_CTE}
 SELECT device, date_trunc('hour', ts) AS window_start, count(*) AS reading_count,
        list_reduce(list(CAST(temp AS DOUBLE) ORDER BY ts, line_id), lambda a, t: 0.2 * t + 0.8 * a) AS smoothed
 FROM readings GROUP BY device, window_start"""
+
+SPIKES_SQL = f"""WITH {READINGS_CTE},
+before AS (
+  SELECT *, count(*) OVER w AS n, median(temp) OVER w AS usual FROM readings
+  WINDOW w AS (PARTITION BY device ORDER BY arrived_at, line_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
+SELECT line_id, arrived_at, device, temp, CAST(usual AS DOUBLE) AS usual FROM before
+WHERE n = 10 AND abs(temp - usual) > 20"""
