@@ -132,3 +132,21 @@ class FakeStatement:
             raise OSError("connection lost")
         else:
             self.connection.open_moves.append(self.sql)
+
+
+class FakeColumnStore:
+    """Keeps one file per insert token; ``broken`` names a block whose insert arrives but seems to fail, once."""
+
+    def __init__(self, folder, broken=None):
+        self.folder, self.broken = folder, broken
+
+    def insert(self, table, columns, rows, token):
+        path = os.path.join(self.folder, token)
+        if os.path.exists(path):
+            with open(path) as f:
+                assert json.load(f) == [table, columns, [list(r) for r in rows]]
+            return
+        with open(path, "w") as f:
+            json.dump([table, columns, rows], f)
+        if self.broken and self.broken in token:
+            raise OSError("connection lost")

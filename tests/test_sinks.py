@@ -4,9 +4,12 @@ import functools
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.fakes import FakeConnection, FakeGeocoder, FakeHash, FakeIndex, FakeQueue, FakeWideColumn, read_log
+from tests.fakes import FakeColumnStore, FakeConnection, FakeGeocoder, FakeHash, FakeIndex, FakeQueue, FakeWideColumn, read_log
 from tidemark.operators.geocode import FALLBACK_ADDRESS, enrich_with_client
+from tidemark.plans import orders
+from tidemark.sinks.column_store import block_writer
 from tidemark.sinks.keyvalue import upsert_hash
 from tidemark.sinks.messaging import publish_queue, to_topic
 from tidemark.sinks.relational import move_batch
@@ -85,3 +88,15 @@ def test_live_geocoder_keeps_order_and_falls_back(spark):
     assert [r.msg_id for r in out] == [0, 1, 2, 3, 4]
     assert [r.status for r in out] == ["ok", "http_error", "timeout", "empty", "timeout"]
     assert out[0].address_found == "某市某路1号" and out[1].address_found == FALLBACK_ADDRESS
+
+
+def test_column_store_has_each_row_once_after_a_lost_connection(spark, small_dir, tmp_path):
+    rows = orders.orders_to_clickhouse(spark, small_dir).withColumn("id", F.monotonically_increasing_id()).persist()
+    with pytest.raises(Exception, match="connection lost"):
+        block_writer(functools.partial(FakeColumnStore, str(tmp_path), "-7-3of"), "orders", "live", "id", 200)(rows, 7)
+    write = block_writer(functools.partial(FakeColumnStore, str(tmp_path)), "orders", "live", "id", 200)
+    write(rows.repartition(3), 7)                            # replayed with its rows dealt otherwise
+    write(rows, 7)
+    write(rows.limit(0), 8)
+    stored = [tuple(r) for f in tmp_path.iterdir() for r in json.loads(f.read_text())[2]]
+    assert sorted(map(repr, stored)) == sorted(repr(tuple(r)) for r in rows.collect()) and len(list(tmp_path.iterdir())) > 5
