@@ -37,6 +37,31 @@ def test_tree_equals_scoring_every_point(kind):
             assert found == [(-s, i) for s, i in want[:7]]
 
 
+def test_tree_answers_many_queries_at_once():
+    rng = np.random.default_rng(6)
+    points = np.floor(_points("ties", rng))
+    tree = CoverTree(points, np.arange(900), rng.integers(0, 4, 900))
+    low, high = rng.integers(-9, 3, 900), rng.integers(3, 9, 900)
+    query, scores, ids = tree.search_all(points, 5, lambda asks, ids, labels: ids != asks, low, high)
+    all_scores = points @ points.T
+    want = [(q, s, i) for q in range(900) for s, i in sorted(
+        ((s, i) for i, s in enumerate(all_scores[q]) if i != q and low[q] <= s <= high[q]), key=lambda hit: (-hit[0], hit[1]))[:5]]
+    assert list(zip(query, scores, ids)) == want
+
+
+def test_questions_are_repeated_outside_of_python(spark, monkeypatch):
+    """One question may go to every part of the index; Python workers must not hold all of its copies."""
+    monkeypatch.setattr(mining, "PART_ROWS", 10)
+    rows = spark.range(200).selectExpr("id", "id % 3 AS label_no", "array(double(id % 7), double(id % 5)) AS vector")
+    index = mining._Index(rows, 2, 200)
+    asks = rows.selectExpr("id AS anchor_id", "label_no", "vector", "double('-inf') AS low", "double('inf') AS high",
+                           "array(0L) AS scores")
+    asked = index.asked(asks, None)
+    assert asked.count() == 200 * index.parts.sum() >= 200 * 20
+    plan = asked._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate explode(parts") < plan.index("MapInPandas")
+
+
 def _mined(rows, positives=5, negatives=5):
     """Made-up rows to hard negatives, by scoring all pairs."""
     usable = [(i, label, [math.floor(256 * x) for x in vector]) for i, vector, label in rows

@@ -7,18 +7,18 @@ that no ball gathers are listed in the node itself. On the sphere, the radius
 bounds the angle between a query and all points below a node, hence their
 inner products, from both sides.
 
-The search goes best first: the node that may hold the greatest score inside
-the window comes next. Nodes that lie wholly outside of the window, or can't
-reach the k-th best score, are skipped. Listed points are scored exactly.
+Many queries go down the tree together, each only to the nodes that it needs:
+those that lie wholly outside of its window, or can't reach its k-th best score,
+are skipped. The children most promising to the queries come first. Listed
+points are scored exactly.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 
 LISTED = 64
+SCORED_AT_ONCE = 512
 _TRIES = 16
 _EXACT = 2.0 ** 52
 
@@ -33,6 +33,8 @@ class CoverTree:
         self._lifted = np.column_stack([points, np.sqrt(np.maximum(square.max() - square, 0))])
         self.root = self._node(0, np.arange(len(points)))
         del self._lifted
+        largest = np.abs(points).max(initial=0)
+        self.points = points.astype(np.int16 if largest < 2 ** 15 else np.int32 if largest < 2 ** 31 else np.float64)
 
     def _node(self, centre: int, rows: np.ndarray) -> dict:
         away = self._distance(rows, centre)
@@ -60,46 +62,66 @@ class CoverTree:
         apart = self._lifted[rows] - self._lifted[centre]
         return np.sqrt((apart * apart).sum(axis=1))
 
-    def _bounds(self, query: np.ndarray, length: float, centres: np.ndarray, radii: np.ndarray):
-        """Least and greatest inner product that points within ``radii`` of ``centres`` can have."""
-        scale = length * self.longest
-        if scale == 0:
-            return np.zeros(len(centres)), np.zeros(len(centres))
-        angle = np.arccos(np.clip(self.points[centres] @ query / scale, -1, 1))
-        spread = 2 * np.arcsin(np.minimum(radii / (2 * self.longest), 1)) + 1e-6
+    def _bounds(self, queries: np.ndarray, lengths: np.ndarray, centres: np.ndarray, radii: np.ndarray):
+        """Least and greatest inner product of each query with points within ``radii`` of ``centres``."""
+        scale = lengths[:, None] * self.longest
+        angle = np.arccos(np.clip(queries @ self.points[centres].T.astype(np.float64) / np.maximum(scale, 1e-300), -1, 1))
+        spread = 2 * np.arcsin(np.minimum(radii / max(2 * self.longest, 1e-300), 1)) + 1e-6
         slack = 1 + 1e-9 * scale
         return (scale * np.cos(np.minimum(angle + spread, np.pi)) - slack,
                 scale * np.cos(np.maximum(angle - spread, 0)) + slack)
 
-    def _scores(self, rows: np.ndarray, query: np.ndarray, length: float):
-        if length * self.longest * len(query) < _EXACT:
-            return self.points[rows] @ query
-        whole = np.frompyfunc(int, 1, 1)                     # beyond the exact range of doubles
-        return whole(self.points[rows]) @ whole(query)
-
     def search(self, query: np.ndarray, k: int, wanted, low: float, high: float) -> list[tuple]:
         """The k best ``(score, id)`` with ``low <= score <= high``, ties to the smaller id.
 
         ``wanted`` says, for arrays of ids and labels, which points count.
         """
-        length = float(np.sqrt((query * query).sum()))
-        ceiling = high + 1e-9 * abs(high) if abs(high) < np.inf else high
-        best: list[tuple] = []
-        waiting, turn = [(-np.inf, 0, self.root)], 0
+        _, scores, ids = self.search_all(query[None, :], k, lambda _, ids, labels: wanted(ids, labels),
+                                         np.array([low]), np.array([high]))
+        return [(int(s), int(i)) for s, i in zip(scores, ids)]
+
+    def search_all(self, queries: np.ndarray, k: int, wanted, low: np.ndarray, high: np.ndarray) -> tuple:
+        """The k best points of each query inside its own window, as arrays of query numbers, scores and ids.
+
+        ``wanted`` says, for arrays of query numbers, ids and labels, which pairs count.
+        """
+        lengths = np.sqrt((queries * queries).sum(axis=1))
+        exact = lengths.max(initial=0) * self.longest * queries.shape[1] < _EXACT
+        whole = (lambda x: x.astype(np.float64)) if exact else np.frompyfunc(int, 1, 1)   # beyond the exact range of doubles
+        asked = whole(queries)
+        scores = np.full((len(queries), k), -np.inf, dtype=np.float64 if exact else object)
+        ids = np.full((len(queries), k), -1, dtype=np.int64)
+        waiting = [(self.root, np.arange(len(queries)), np.full(len(queries), np.inf))]
         while waiting:
-            reach, _, node = heapq.heappop(waiting)
-            if len(best) == k and -reach < best[-1][0]:
-                break
-            rows = node["listed"]
-            rows = rows[wanted(self.ids[rows], self.labels[rows])]
-            if len(rows):
-                scores = self._scores(rows, query, length)
-                inside = np.flatnonzero((scores >= max(low, best[-1][0] if len(best) == k else low)) & (scores <= high))
-                found = [(int(scores[i]), int(self.ids[rows[i]])) for i in inside]
-                best = sorted(best + found, key=lambda hit: (-hit[0], hit[1]))[:k]
+            node, asks, most = waiting.pop()
+            asks = asks[most >= scores[asks, -1]]
+            if not len(asks):
+                continue
+            for start in range(0, len(node["listed"]), SCORED_AT_ONCE):
+                rows = node["listed"][start:start + SCORED_AT_ONCE]
+                found = asked[asks] @ whole(self.points[rows]).T
+                least = np.maximum(low[asks], scores[asks, -1])
+                ask, row = np.nonzero((found >= least[:, None]) & (found <= high[asks][:, None]))
+                counts = wanted(asks[ask], self.ids[rows[row]], self.labels[rows[row]])
+                ask, row = ask[counts], row[counts]
+                _keep_best(scores, ids, asks[ask], found[ask, row], self.ids[rows[row]])
             if node["children"]:
-                least, most = self._bounds(query, length, node["centres"], node["radii"])
-                for i in np.flatnonzero((most >= low) & (least <= high)):
-                    turn += 1
-                    heapq.heappush(waiting, (-min(most[i], ceiling), turn, node["children"][i]))
-        return best
+                least, most = self._bounds(queries[asks], lengths[asks], node["centres"], node["radii"])
+                possible = (most >= low[asks][:, None]) & (least <= high[asks][:, None])
+                for i in np.argsort(most.mean(axis=0)):
+                    waiting.append((node["children"][i], asks[possible[:, i]], most[possible[:, i], i]))
+        query, place = np.nonzero(scores > -np.inf)
+        return query, scores[query, place], ids[query, place]
+
+
+def _keep_best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, score: np.ndarray, point: np.ndarray) -> None:
+    """Put new hits among the best of their queries, whose rows stay sorted and as long as they are."""
+    changed = np.unique(query)
+    k = scores.shape[1]
+    query = np.concatenate([np.repeat(changed, k), query])
+    score = np.concatenate([scores[changed].ravel(), score])
+    point = np.concatenate([ids[changed].ravel(), point])
+    order = np.lexsort((point, -score, query))
+    first = np.searchsorted(query[order], changed)
+    best = order[(first[:, None] + np.arange(k)).ravel()]
+    scores[changed], ids[changed] = score[best].reshape(-1, k), point[best].reshape(-1, k)

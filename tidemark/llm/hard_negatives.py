@@ -13,8 +13,8 @@ then only those that could still hold a better one, and for negatives those
 whose scores can fall into a window. A vector that occurs many times is indexed
 with its smallest ids, as many as a result can hold.
 
-A tree streams to its task in front of the anchors that ask it, so a task holds
-one tree and one batch of anchors.
+A tree meets the anchors that ask it in lots of bounded size, so a task holds one
+tree and one lot at a time, however many rows and anchors there are.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ from tidemark.llm.storage import stored
 from tidemark.session import ship_package
 
 PIVOTS = 256
-PART_ROWS = 4096
+PART_ROWS = 8192
 ASKED_PER_TASK = 5_000
+SEARCHED_AT_ONCE = 1_000
+MOST_TASKS = 2_000
 
 _HITS = "anchor_id long, asked int, score long, id long"
 _LONG = 2 ** 63 - 1
@@ -71,7 +73,7 @@ def _tree(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["id", "label_no"])
     tree = CoverTree(_matrix(rows["vector"], len(rows["vector"].iloc[0])), rows["id"].to_numpy(),
                      rows["label_no"].to_numpy())
-    return pd.DataFrame({"pivot": rows["pivot"].iloc[:1], "part": rows["part"].iloc[:1], "tree": [pickle.dumps(tree)]})
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "tree": [pickle.dumps(tree)]})
 
 
 class _Index:
@@ -85,18 +87,19 @@ class _Index:
         covered = {r["pivot"]: r for r in dealt.groupBy("pivot").agg(F.count("*").alias("n"), F.max("away").alias("far"))
                    .collect()}
         self.radii = np.array([covered[p]["far"] if p in covered else -1.0 for p in range(len(pivots))])
-        self.parts = [-(-covered[p]["n"] // PART_ROWS) if p in covered else 0 for p in range(len(pivots))]
-        parts = F.get(F.array(*map(F.lit, self.parts)), F.col("pivot").cast("int"))
-        self.trees = stored(dealt.withColumn("part", F.pmod(F.xxhash64("id"), parts.cast("long")))
-                            .groupBy("pivot", "part").applyInPandas(_tree, "pivot long, part long, tree binary"),
-                            "cover-trees")
+        self.parts = np.array([-(-covered[p]["n"] // PART_ROWS) if p in covered else 0 for p in range(len(pivots))],
+                              dtype=np.int64)
+        self.first_part = np.cumsum(self.parts) - self.parts
+        of_pivot = lambda numbers: F.get(F.array(*map(F.lit, numbers.tolist())), F.col("pivot").cast("int")).cast("long")
+        self.trees = stored(dealt.withColumn("part", of_pivot(self.first_part) + F.pmod(F.xxhash64("id"), of_pivot(self.parts)))
+                            .groupBy("part").applyInPandas(_tree, "part long, tree binary"), "cover-trees")
 
     def asked(self, asks: DataFrame, nearest: bool | None) -> DataFrame:
         """Each question once per part that may answer it.
 
         ``nearest`` limits the pivots to the nearest one, or to the others.
         """
-        pivots, radii, counts = self.pivots, self.radii, self.parts
+        pivots, radii, counts, firsts = self.pivots, self.radii, self.parts, self.first_part
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -109,55 +112,64 @@ class _Index:
                 if nearest is not None and len(batch):
                     first = np.where(radii >= 0, middle, -np.inf).argmax(axis=1)
                     possible &= (np.arange(len(pivots))[None, :] == first[:, None]) == nearest
-                row, pivot = np.nonzero(possible)
-                parts = np.array(counts, dtype=np.int64)[pivot]
-                out = batch.iloc[np.repeat(row, parts)]
-                yield out.assign(pivot=np.repeat(pivot, parts),
-                                 part=np.concatenate([np.arange(n) for n in parts]) if len(parts) else [])
-        return asks.mapInPandas(run, f"{_ASK}, pivot long, part long")
+                yield batch.assign(parts=[[part for pivot in np.flatnonzero(row)
+                                           for part in range(firsts[pivot], firsts[pivot] + counts[pivot])]
+                                          for row in possible])
+        # Spark repeats the questions, row by row; a batch of them repeated in Python would grow with the index.
+        return (asks.mapInPandas(run, f"{_ASK}, parts array<long>")
+                .select("anchor_id", "label_no", "vector", "low", "scores", F.explode("parts").alias("part")))
 
     def answers(self, asks: DataFrame, count: int, search, nearest: bool | None = None) -> DataFrame:
-        """The hits that ``search(tree, ask)`` finds for each question in each part; ``count`` is about how many ask."""
-        lots = F.lit(max(1, -(-count // ASKED_PER_TASK))).cast("long")
-        asked = (self.asked(asks, nearest).withColumn("lot", F.pmod(F.xxhash64("anchor_id"), lots))
-                 .withColumn("tree", F.lit(None).cast("binary")))
-        trees = self.trees.withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), lots - 1)))
-        empty = {name: F.lit(0).cast(kind) for name, kind in map(str.split, _ASK.split(", ")) if name != "vector"}
-        trees = trees.withColumns({**empty, "vector": F.array().cast("array<double>")})
-        together = trees.unionByName(asked).repartition("pivot", "part", "lot")
-        return (together.sortWithinPartitions("pivot", "part", "lot", F.col("tree").isNull(), "anchor_id", "asked")
-                .select("tree", *empty, "vector").mapInPandas(_answers(search), _HITS))
+        """The hits that ``search(tree, asks)`` finds for the questions in each part; ``count`` is about how many ask."""
+        lots = max(1, -(-count // ASKED_PER_TASK))
+        tasks = max(1, min(MOST_TASKS, lots * int(self.parts.sum())))
+        asked = self.asked(asks, nearest).withColumn("lot", F.pmod(F.xxhash64("anchor_id"), F.lit(lots)).cast("long"))
+        trees = self.trees.withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1).cast("long"))))
+        by_lot = lambda df: df.repartition(tasks, "part", "lot").groupBy("part", "lot")
+        return by_lot(trees).cogroup(by_lot(asked)).applyInPandas(_answers(search), _HITS)
 
 
-_ASK = "anchor_id long, label_no long, vector array<double>, asked int, low double, high double, score long"
+_ASK = "anchor_id long, label_no long, vector array<double>, low double, high double, scores array<long>"
 
 
 def _answers(search):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = None
-        for batch in batches:
-            hits = []
-            for ask in batch.itertuples(index=False):
-                if ask.tree is not None:
-                    tree = pickle.loads(ask.tree)
-                else:
-                    hits += [(ask.anchor_id, ask.asked, max(-_LONG, min(_LONG, score)), i)
-                             for score, i in search(tree, ask)]
-            yield pd.DataFrame(hits, columns=["anchor_id", "asked", "score", "id"])
+    def run(trees: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
+        hits = [pd.DataFrame({"anchor_id": [], "asked": [], "score": [], "id": []}, dtype="int64")]
+        if len(asks):
+            tree = pickle.loads(trees["tree"].iloc[0])
+            hits += [search(tree, asks.iloc[start:start + SEARCHED_AT_ONCE]) for start in range(0, len(asks), SEARCHED_AT_ONCE)]
+        return pd.concat(hits)
     return run
 
 
+def _hits(asks: pd.DataFrame, asked: np.ndarray, found: tuple) -> pd.DataFrame:
+    row, scores, ids = found
+    if scores.dtype == object:
+        scores = np.array([max(-_LONG, min(_LONG, s)) for s in scores], dtype=np.int64)
+    return pd.DataFrame({"anchor_id": asks["anchor_id"].to_numpy()[row], "asked": asked[row], "score": scores.astype(np.int64),
+                         "id": ids})
+
+
 def _positives(k: int):
-    def search(tree: CoverTree, ask) -> list[tuple]:
-        return tree.search(np.array(ask.vector), k, lambda ids, labels: (labels == ask.label_no) & (ids != ask.anchor_id),
-                           -np.inf, np.inf)
+    def search(tree: CoverTree, asks: pd.DataFrame) -> pd.DataFrame:
+        anchors, own = asks["anchor_id"].to_numpy(), asks["label_no"].to_numpy()
+        wanted = lambda ask, ids, labels: (labels == own[ask]) & (ids != anchors[ask])
+        found = tree.search_all(_matrix(asks["vector"], tree.points.shape[1]), k, wanted, asks["low"].to_numpy(),
+                                np.full(len(asks), np.inf))
+        return _hits(asks, np.zeros(len(asks), dtype=np.int64), found)
     return search
 
 
 def _negatives(k: int, least_percent: int, most_percent: int):
-    def search(tree: CoverTree, ask) -> list[tuple]:
-        low, high = -(-least_percent * int(ask.score) // 100), most_percent * int(ask.score) // 100
-        return tree.search(np.array(ask.vector), k, lambda ids, labels: labels != ask.label_no, low, high)
+    def search(tree: CoverTree, asks: pd.DataFrame) -> pd.DataFrame:
+        asked = np.concatenate([np.arange(1, len(scores) + 1) for scores in asks["scores"]])
+        asks = asks.explode("scores")
+        own = asks["label_no"].to_numpy()
+        low = np.array([-(-least_percent * int(score) // 100) for score in asks["scores"]])
+        high = np.array([most_percent * int(score) // 100 for score in asks["scores"]])
+        found = tree.search_all(_matrix(asks["vector"], tree.points.shape[1]), k,
+                                lambda ask, ids, labels: labels != own[ask], low, high)
+        return _hits(asks, asked, found)
     return search
 
 
@@ -192,21 +204,22 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
 
     anchors = padded.where("is_anchor").select(
         F.col("id").alias("anchor_id"), "label_no", "vector").dropDuplicates(["anchor_id"])
-    question = lambda rows, asked, low, high, score: rows.select(
-        "anchor_id", "label_no", "vector", asked.cast("int").alias("asked"), low.cast("double").alias("low"),
-        high.cast("double").alias("high"), score.cast("long").alias("score"))
-    none, endless = F.lit(0), F.lit(float("inf"))
-    near = stored(index.answers(question(anchors, none, -endless, endless, none), asking, _positives(positives), True),
+    question = lambda rows, low, high, scores: rows.select(
+        "anchor_id", "label_no", "vector", low.cast("double").alias("low"), high.cast("double").alias("high"),
+        scores.cast("array<long>").alias("scores"))
+    none, endless = F.array(), F.lit(float("inf"))
+    near = stored(index.answers(question(anchors, -endless, endless, none), asking, _positives(positives), True),
                   "near-positives")
     known = _best(near, positives).where(F.col("rank") == positives).select("anchor_id", F.col("score").alias("reach"))
-    further = index.answers(question(anchors.join(known, "anchor_id", "left"), none, F.coalesce("reach", -endless),
-                                     endless, none), asking, _positives(positives), False)
+    further = index.answers(question(anchors.join(known, "anchor_id", "left"), F.coalesce("reach", -endless), endless, none),
+                            asking, _positives(positives), False)
     best = stored(_best(near.unionByName(further), positives), "positives").select(
         "anchor_id", F.col("rank").alias("asked"), F.col("score").alias("positive_score"), F.col("id").alias("positive_id"))
-    share = lambda percent: F.col("positive_score") * (percent / 100)
-    windows = question(anchors.join(best, "anchor_id"), F.col("asked"), share(least_percent), share(most_percent),
-                       F.col("positive_score")).where("low <= high")
-    found = _best(index.answers(windows, asking * positives, _negatives(negatives, least_percent, most_percent)), negatives)
+    ranked = best.groupBy("anchor_id").agg(F.array_sort(F.collect_list(F.struct("asked", "positive_score"))).alias("best"))
+    shares = lambda percent: F.transform("best.positive_score", lambda score: score * (percent / 100))
+    windows = question(anchors.join(ranked, "anchor_id"), F.array_min(shares(least_percent)), F.array_max(shares(most_percent)),
+                       F.col("best.positive_score"))
+    found = _best(index.answers(windows, asking, _negatives(negatives, least_percent, most_percent)), negatives)
     return found.join(best, ["anchor_id", "asked"]).select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score",
         F.col("score").alias("negative_score"))
