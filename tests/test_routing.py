@@ -33,3 +33,9 @@ def test_rescale_shrinks_without_exchange(spark, small_dir):
     df = orders.partition_rescale(spark, small_dir, 2)
     assert df.rdd.getNumPartitions() <= 2
     assert df.count() == orders.parse_orders(spark, small_dir).count()
+
+
+def test_rescale_leaves_earlier_steps_to_all_tasks(spark, small_dir):
+    """Grouping and sorting in the merged tasks would take the memory of all partitions in them."""
+    plan = orders.partition_rescale(spark, small_dir, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce 2" in plan and "Aggregate" not in plan and "Sort" not in plan and "Exchange" not in plan

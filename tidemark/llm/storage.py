@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import checkpoint_dir
+from tidemark.session import checkpoint_dir, written_once
 from tidemark.sources.tables import table_path
 
 
@@ -21,9 +21,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Steps that follow start from the files, so a lost executor costs its own
     tasks and not the steps before, and a table used twice is computed once.
     """
-    path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written_once(df, name)
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
