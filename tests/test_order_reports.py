@@ -56,3 +56,18 @@ def test_lost_foreign_and_repeated_values(spark, small_dir, tmp_path):
     lost = given.unionByName(spark.createDataFrame([("hash", "lost", "f", None)], given.schema))
     wrong = {(r.row_key, r.stored) for r in compared(read_store(spark, folder), lost).where("not matched").collect()}
     assert wrong == {("another hash", "v"), ("lost", None)}
+
+
+def test_a_document_is_stored_and_compared_as_one(spark, tmp_path):
+    store = FolderStore(str(tmp_path))
+    store.bulk("orders", [("1", {"a": "x", "b": None}), ("2", {"a": "old", "b": "y"}), ("3", {"a": "z"})])
+    store.bulk("orders", [("2", {"a": "new", "c": "y"})])
+    store.close()
+    held = read_store(spark, str(tmp_path))
+    assert held.count() == 3
+    given = spark.createDataFrame([("index", "1", "", (None, {"a": "x", "b": None})), ("index", "2", "", (None, {"a": "new", "b": "y"})),
+                                   ("index", "4", "", (None, {"a": "lost"}))], held.schema)
+    assert {tuple(r) for r in compared(held, given).collect()} == {
+        ("index", "1", "a", "x", True), ("index", "1", "b", None, True), ("index", "2", "a", "new", True),
+        ("index", "2", "b", None, False), ("index", "2", "c", "y", False), ("index", "3", "a", "z", False),
+        ("index", "4", "a", None, False)}

@@ -16,7 +16,7 @@ from tidemark.plans import lookups
 from tidemark.plans.orders import (index_document_columns, order_json, order_quarantine, orders, parse_orders,
                                    province_totals, wide_column_cells)
 from tidemark.session import scratch_dir
-from tidemark.sinks.folder_store import FolderStore, compared, read_store
+from tidemark.sinks.folder_store import FolderStore, compared, document_value, read_store, text_value
 from tidemark.sinks.keyvalue import upsert_hash
 from tidemark.sinks.search_index import bulk_index
 from tidemark.sinks.wide_column import put_cells
@@ -107,13 +107,12 @@ def write_to_stores(contents: dict[str, DataFrame], client) -> None:
 
 
 def given_values(contents: dict[str, DataFrame]) -> DataFrame:
-    """The same rows as ``store, row_key, field, stored``, one per value."""
+    """The same rows in the form that ``read_store`` returns."""
     fields = [c for c in contents["index"].columns if c != "msg_id"]
     rows = [
-        contents["hash"].select(F.lit("hash"), F.lit(PROVINCE_HASH), "field", "total_text"),
-        contents["wide_column"].select(F.lit("wide_column"), "row_key", "qualifier", "value"),
-        contents["index"].select(F.lit("index"), F.col("msg_id").cast("string"), F.explode(
-            F.create_map(*[x for c in fields for x in (F.lit(c), F.col(c))]))),
+        contents["hash"].select(F.lit("hash"), F.lit(PROVINCE_HASH), "field", text_value(F.col("total_text"))),
+        contents["wide_column"].select(F.lit("wide_column"), "row_key", "qualifier", text_value(F.col("value"))),
+        contents["index"].select(F.lit("index"), F.col("msg_id").cast("string"), F.lit(""), document_value(fields)),
     ]
     return reduce(DataFrame.union, [r.toDF("store", "row_key", "field", "stored") for r in rows])
 

@@ -38,23 +38,24 @@ def bulk_index(df: DataFrame, client_factory: Callable[[], object], index: str,
 
     Documents are sent in bulk requests flushed at ``max_actions`` documents,
     ``max_bytes`` of payload or ``flush_interval_s`` since the first buffered
-    document. ``client.bulk(index, docs)`` gets (id, document) pairs and
-    returns one (status, error_type) for each. Rejected documents are resent, ``backoff_s`` apart, up to
-    ``max_retries`` times; malformed ones are marked ``dead_letter``; any
+    document, and at the end of each Arrow batch. ``client.bulk(index, docs)``
+    gets (id, document) pairs and returns one (status, error_type) for each.
+    Rejected documents are resent, ``backoff_s`` apart, up to ``max_retries`` times; malformed ones are marked ``dead_letter``; any
     other failure raises ``IndexFailure`` and fails the task.
     The result has the document columns plus ``outcome`` (``indexed``,
     ``dead_letter`` or ``rejected``) and ``attempts``.
     """
     columns = df.columns
+    id_at = columns.index(id_col)
+    encode = json.JSONEncoder(ensure_ascii=False, default=str).encode
 
-    def send(client, docs: list[dict]) -> list[tuple[str, int]]:
+    def send(client, docs: list[tuple[str, dict]]) -> list[tuple[str, int]]:
         outcomes: list[tuple[str, int] | None] = [None] * len(docs)
         pending = list(range(len(docs)))
         attempt = 0
         while pending:
             attempt += 1
-            replies = client.bulk(index, [(str(docs[i][id_col]), {c: v for c, v in docs[i].items() if c != id_col})
-                                          for i in pending])
+            replies = client.bulk(index, [docs[i] for i in pending])
             retry = []
             for i, (status, error) in zip(pending, replies):
                 if 200 <= status < 300:
@@ -75,22 +76,25 @@ def bulk_index(df: DataFrame, client_factory: Callable[[], object], index: str,
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        buffer: list[dict] = []
-        size = 0
-        started = None
         try:
             for batch in batches:
-                for rec in batch.to_dict("records"):
-                    doc = {c: rec[c] for c in columns}
-                    buffer.append(doc)
-                    size += len(json.dumps(doc, ensure_ascii=False, default=str).encode("utf-8"))
-                    started = started or time.monotonic()
+                outcomes: list[tuple[str, int]] = []
+                buffer: list[tuple[str, dict]] = []
+                size, started = 0, time.monotonic()
+                for values in batch.itertuples(index=False, name=None):
+                    doc = dict(zip(columns, values))
+                    size += len(encode(doc).encode("utf-8"))
+                    del doc[id_col]
+                    started = started if buffer else time.monotonic()
+                    buffer.append((str(values[id_at]), doc))
                     if (len(buffer) >= max_actions or size >= max_bytes
                             or time.monotonic() - started >= flush_interval_s):
-                        yield _result(buffer, send(client, buffer), columns)
-                        buffer, size, started = [], 0, None
-            if buffer:
-                yield _result(buffer, send(client, buffer), columns)
+                        outcomes += send(client, buffer)
+                        buffer, size = [], 0
+                if buffer:
+                    outcomes += send(client, buffer)
+                yield batch.assign(outcome=[o[0] for o in outcomes],
+                                   attempts=pd.Series([o[1] for o in outcomes], index=batch.index, dtype="int32"))
         finally:
             close = getattr(client, "close", None)
             if close:
@@ -100,10 +104,3 @@ def bulk_index(df: DataFrame, client_factory: Callable[[], object], index: str,
     ship_package(df.sparkSession)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
     return df.mapInPandas(per_task, schema + ", outcome string, attempts int")
-
-
-def _result(docs: list[dict], outcomes: list[tuple[str, int]], columns: list[str]) -> pd.DataFrame:
-    out = pd.DataFrame(docs, columns=columns)
-    out["outcome"] = [o[0] for o in outcomes]
-    out["attempts"] = pd.Series([o[1] for o in outcomes], dtype="int32")
-    return out
