@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import routing
 from tidemark.plans import orders
 
 
@@ -39,3 +40,37 @@ def test_rescale_leaves_earlier_steps_to_all_tasks(spark, small_dir):
     """Grouping and sorting in the merged tasks would take the memory of all partitions in them."""
     plan = orders.partition_rescale(spark, small_dir, 2)._jdf.queryExecution().executedPlan().toString()
     assert "Coalesce 2" in plan and "Aggregate" not in plan and "Sort" not in plan and "Exchange" not in plan
+
+
+def bytes_of_last_exchange(df):
+    """What the tasks behind the last exchange of an already collected plan read."""
+    node = df._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        elif node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        else:
+            node = node.children().head()
+    return node.metrics().apply("shuffleBytesWritten").value()
+
+
+def test_custom_placement_sends_few_bytes_to_a_crowded_partition(spark):
+    """Nearly all rows go to one task, which takes 22 bytes a row if they travel singly."""
+    rows = spark.range(0, 400_000, 1, 2).selectExpr(
+        "id", "cast(xxhash64(id) % 500 as int) AS place", "concat('U', lpad(abs(xxhash64(id, 1) % 20000), 10, '0')) AS who",
+        "(xxhash64(id, 2) % 30000) / 100 AS money")
+    df = routing.partition_custom(rows, 2, F.when(F.col("place") == 7, 1).otherwise(0))
+    assert len(df.collect()) == 400_000
+    assert bytes_of_last_exchange(df) < 12 * 400_000
+
+
+def test_custom_placement_keeps_every_row_as_it_is(spark):
+    rows = spark.range(0, 300, 1, 3).selectExpr(
+        "id", "id AS `a.b`", "id % 4 AS id", "if(id % 5 = 0, null, array(id, null)) AS many", "map('k', id) AS named",
+        "timestamp_micros(id) AS at", "cast(id AS decimal(20, 3)) AS exact", "double('NaN') AS money", "null AS none")
+    target = F.expr("case when `a.b` % 3 = 0 then null when `a.b` % 3 = 1 then 3 else 1 end")
+    df = routing.partition_custom(rows, 4, target)
+    assert df.rdd.getNumPartitions() == 4 and df.schema[:-1] == rows.schema
+    expected = rows.withColumn("partition_id", F.coalesce(target, F.lit(0)))
+    assert sorted(map(str, df.collect())) == sorted(map(str, expected.collect()))
