@@ -42,6 +42,30 @@ def test_stores_give_back_what_they_were_given(spark, small_dir):
     assert found.count() == found.select("store", "row_key", "field").distinct().count()
 
 
+def order_table(spark, folder, records):
+    """A table of order messages made up for the test, from ``msg_id, kafka_ts, payload``."""
+    df = spark.createDataFrame(records, "msg_id long, kafka_ts timestamp, payload string")
+    df.withColumn("topic", F.lit("orders")).write.parquet(f"{folder}/order_messages.parquet")
+    return str(folder)
+
+
+def test_totals_and_cells_are_grouped_once(spark, tmp_path):
+    at = datetime(2024, 3, 1)
+    table = order_table(spark, tmp_path, [
+        (1, at, '{"provinceCode": 5, "cityCode": 7, "userId": "u", "money": 1.5}'),
+        (1, at, '{"provinceCode": 5, "cityCode": 7, "userId": "u", "money": 1.5}'),
+        (2, at, '{"provinceCode": 5, "cityCode": 7, "money": 2.5}'),
+        (3, at, '{"userId": "u", "money": null}'), (4, at, None), (5, at, "")])
+    found = order_reports.sink_round_trip(spark, table)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1                    # the latest write of each stored value
+    rows = found.collect()
+    assert all(r.matched for r in rows)
+    assert {(r.row_key, r.field, r.stored) for r in rows if r.store != "index"} == {
+        ("province_order_cnt", "5", "4"), ("province_order_cnt", "0", "0"), ("u", "5", "1.5"), ("u", "0", "null")}
+    assert {(r.row_key, r.stored) for r in rows if r.field == "user_id"} == {("1", "u"), ("2", "null"), ("3", "u")}
+
+
 def test_lost_foreign_and_repeated_values(spark, small_dir, tmp_path):
     o = orders(spark, small_dir).where("msg_id % 50 = 0").persist()
     contents = order_reports.sink_contents(o)

@@ -121,10 +121,12 @@ def sink_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the orders' totals, cells and documents, read the stores back and compare.
 
     The stores are log files in the shared checkpoint folder, so nothing needs
-    to be served; see ``sinks.folder_store``.
+    to be served; see ``sinks.folder_store``. Totals and cells are grouped once,
+    for the writers and for the comparison.
     """
     folder = scratch_dir(spark, "stores")
     contents = sink_contents(orders(spark, base_dir).checkpoint())
+    contents |= {store: contents[store].checkpoint() for store in ("hash", "wide_column")}
     write_to_stores(contents, lambda: FolderStore(folder))
     return compared(read_store(spark, folder), given_values(contents))
 
