@@ -15,6 +15,7 @@ from tidemark.plans import orders_sql, state, words, words_sql
 def tiny_chunks(monkeypatch):
     original = R.id_chunk
     monkeypatch.setattr(state, "id_chunk", lambda col, n=50: original(col, n))
+    monkeypatch.setattr(R, "WHOLE_ROWS", 20)
     monkeypatch.setattr(words, "rate_chunk_seconds", lambda df, ts: 900.0)
 
 

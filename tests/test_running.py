@@ -3,11 +3,14 @@
 import random
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tidemark.operators import running as R
 from tidemark.operators.running import Running, running, running_tail
+from tidemark.plans import state
 
 
 def _brute(rows, kinds):
@@ -61,6 +64,28 @@ def test_running_matches_brute_force(spark, rows, chunk_size):
             assert value == want[r.seq][name], (name, r.seq)
 
 
+@pytest.mark.parametrize("include_current", [True, False])
+def test_keys_left_whole_give_the_same(spark, monkeypatch, include_current):
+    monkeypatch.setattr(R, "WHOLE_ROWS", 9)
+    rnd = random.Random(5)
+    keys = [*"aab", *map(str, range(30)), None]              # two busy keys, many small ones, none at all
+    data = [(i, rnd.choice(keys + ["a"] * 15), rnd.choice([None, *range(9)])) for i in range(300)]
+    df = spark.createDataFrame([*data, (None, "a", 1), (None, "7", 1)], "seq long, key string, v long")
+    specs = [Running(n, F.col("v"), k) for n, k in KINDS.items()]
+    whole, cut = (sorted(map(tuple, running(df, ["key"], ["seq"], F.floor(F.col("seq") / 20), specs, include_current, many).collect()))
+                  for many in (True, False))
+    assert repr(whole) == repr(cut)
+    assert len(whole) == sum(k is not None for _, k, _ in data)
+
+
+def test_small_keys_need_one_scan_and_no_totals(spark, small_dir):
+    counted = state.map_state_count(spark, small_dir)
+    counted.collect()
+    plan = counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Scan parquet") == 1
+    assert "Join" not in plan
+
+
 def test_exclusive_running_max_is_strictly_earlier(spark):
     df = spark.createDataFrame([(i, "k", v) for i, v in enumerate([5, 3, 9, 1, 9, 2])], "seq long, key string, v long")
     got = running(df, ["key"], ["seq"], F.floor(F.col("seq") / 2), [Running("m", F.col("v"), "max")],

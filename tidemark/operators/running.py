map_state_count: cut only busy keys into chunks

Symptom: Counting a user's visits to a city shuffled about four times the table's size, although most pairs of user and city have few orders.
Evidence: The totals per pair and chunk had almost as many rows as the orders (1,689,074 of 2.15 million) and were exchanged three times; the orders were also read and parsed twice, as the join put a filter on one of its sides only.
Fix: running() has a mode for keys with very many values. It counts rows in groups of keys and cuts only keys of groups with over 131,072 rows into chunks; the others are one window each, with no totals and no join. The broadcast table has at most 16,384 rows at any data size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 516 s, shuffle 2.17 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 4221 -> 2214 s, shuffle 13.40 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.15 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 738 -> 407 MB; with hot keys, at 1 GB of input CPU 907 -> 555 s, shuffle 2.17 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -13,6 +13,11 @@ the order (``chunk``), and the running value is computed in two phases:
    inside the chunk, which is the one exchange of the rows, by (key, chunk).
 
 The largest task is bounded by the chunk size, not by the hottest key.
+Where a key has very many values (``many_keys``), a table of one row per
+(key, chunk) is about as large as the rows. There only keys that may have more
+than ``WHOLE_ROWS`` rows are cut; the others are one window each, without
+totals of earlier chunks.
+
 Supported kinds are associative: ``sum``, ``count``, ``max``, ``min``,
 ``last`` (last non-null value so far), ``first`` (value of the key's first
 row, null included) and ``first_nonnull`` (earliest non-null value so far).
@@ -26,6 +31,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys are counted in groups by their hash, so that the counts stay small for any
+# number of keys. All keys of a group with more than WHOLE_ROWS rows are cut.
+KEY_GROUPS = 1 << 14
+WHOLE_ROWS = 1 << 17
+
 KINDS = ("sum", "count", "max", "min", "last", "first", "first_nonnull")
 
 
@@ -88,19 +98,28 @@ def _finish(kind: str, v: Column, p: Column, w) -> Column:
     return p
 
 
-def running(df: DataFrame, key: Sequence[str | Column], order: Sequence[str],
-            chunk: Column, aggs: Sequence[Running], include_current: bool = True) -> DataFrame:
+def _cut_busy_keys(d: DataFrame, knames: list[str]) -> DataFrame:
+    """Leave the chunk of a row, ``_rc``, only where its key may have many rows; ``_rb`` is null elsewhere."""
+    d = d.withColumn("_rg", F.pmod(F.hash(*knames), F.lit(KEY_GROUPS)))
+    busy = d.groupBy("_rg").agg(F.count("*").alias("_rb")).where(F.col("_rb") > WHOLE_ROWS)
+    return (d.join(F.broadcast(busy), "_rg", "left").drop("_rg")
+            .withColumn("_rc", F.when(F.col("_rb").isNotNull(), F.col("_rc"))))
+
+
+def running(df: DataFrame, key: Sequence[str | Column], order: Sequence[str], chunk: Column,
+            aggs: Sequence[Running], include_current: bool = True, many_keys: bool = False) -> DataFrame:
     """Add one column per ``Running`` spec: its running value at each row.
 
     ``key`` columns must be non-null; ``order`` must be unique within a key and
     ``chunk`` must not decrease along it. With ``include_current=False`` the
-    value covers strictly earlier rows only.
+    value covers strictly earlier rows only. Set ``many_keys`` where most keys
+    have few rows; the result is the same.
     """
-    return running_passes(df, key, order, chunk, [(list(aggs), include_current)])
+    return running_passes(df, key, order, chunk, [(list(aggs), include_current)], many_keys)
 
 
 def running_passes(df: DataFrame, key: Sequence[str | Column], order: Sequence[str], chunk: Column,
-                   passes: Sequence[tuple[Sequence[Running], bool]]) -> DataFrame:
+                   passes: Sequence[tuple[Sequence[Running], bool]], many_keys: bool = False) -> DataFrame:
     """Several dependent running passes over one partitioning.
 
     Each pass is (specs, include_current); a pass's expressions may use the
@@ -121,23 +140,30 @@ def running_passes(df: DataFrame, key: Sequence[str | Column], order: Sequence[s
         "_rc": chunk,
         "_ro": F.struct(*[F.col(c) for c in order]),
     })
+    if many_keys:
+        d = _cut_busy_keys(d.dropna(subset=knames), knames)
     wc = Window.partitionBy(*knames).orderBy("_rc")
     prev = wc.rowsBetween(Window.unboundedPreceding, -1)
     upto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for aggs, include_current in passes:
         vnames = {a.name: f"_rv_{a.name}" for a in aggs}
         d = d.withColumns({vnames[a.name]: a.expr for a in aggs})
-        per_chunk = d.groupBy(*knames, "_rc").agg(
+        per_chunk = (d.where(F.col("_rb").isNotNull()) if many_keys else d).groupBy(*knames, "_rc").agg(
             *[_chunk_agg(a.kind, F.col(vnames[a.name]), F.col("_ro")).alias(f"_ra_{a.name}") for a in aggs])
         prefix = per_chunk.select(*knames, "_rc", *[
             _prefix(a.kind, F.col(f"_ra_{a.name}"), prev, upto).alias(f"_rp_{a.name}") for a in aggs])
-        joined = d.join(prefix, on=[*knames, "_rc"], how="inner")
-        wr = Window.partitionBy(*knames, "_rc").orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow if include_current else -1)
+        joined = d.join(prefix, on=[*knames, "_rc"], how="left" if many_keys else "inner")
+        in_chunk = Window.partitionBy(*knames, "_rc").orderBy(*order)
+        wr = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+        if many_keys:
+            joined = joined.withColumns({f"_rp_{a.name}": F.when(F.col("_rb").isNotNull(), F.col(f"_rp_{a.name}")).otherwise(
+                F.first(vnames[a.name]).over(in_chunk)) for a in aggs if a.kind == "first"})
         d = joined.withColumns({
             a.name: _finish(a.kind, F.col(vnames[a.name]), F.col(f"_rp_{a.name}"), wr) for a in aggs})
         d = d.drop(*vnames.values(), *[f"_rp_{a.name}" for a in aggs])
-    return d.drop(*knames, "_rc", "_ro")
+    if many_keys:                        # a row without a place in the order counts for the others only
+        d = d.where(chunk.isNotNull())
+    return d.drop(*knames, "_rc", "_ro", "_rb")
 
 
 def id_chunk(col: str, ids_per_chunk: int = 1 << 20) -> Column:

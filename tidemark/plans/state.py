@@ -63,7 +63,7 @@ def map_state_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, how often the user has touched the order's city so far."""
     o = _orders(spark, base_dir).filter(F.col("user_id").isNotNull())
     out = running(o, ["user_id", "city_code"], ORDER, id_chunk("msg_id"),
-                  [Running("entry_count", F.lit(1), "count")])
+                  [Running("entry_count", F.lit(1), "count")], many_keys=True)
     return out.select("msg_id", "user_id", "city_code", "entry_count")
 
 
