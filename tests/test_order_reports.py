@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tidemark.operators.retries import retried_ids
+from tidemark.operators.retries import close_copies, retried_ids
 from tidemark.plans import order_reports, order_reports_sql
 from tidemark.plans.orders import orders
 from tidemark.sinks.folder_store import FolderStore, compared, read_store
@@ -24,6 +24,23 @@ def test_retries_equal_comparing_all_pairs(spark):
         assert {r.id for r in retried_ids(df, "id", "ts", "body", within * 1_000_000).collect()} == want
 
 
+def test_only_records_with_a_close_copy_are_compared(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.choice([-1, 1]) * rng.randrange(900), rng.choice("abcdefgh")) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, _at long, _content string")
+    want = {i for i, t, c in rows if any(i != j and c == d and abs(t - u) <= 5 for j, u, d in rows)}
+    found = [r.id for r in close_copies(df, 5).collect()]
+    assert sorted(found) == sorted(want)
+    assert 0 < len(want) < len(rows)
+
+
+def test_retries_without_a_time(spark):
+    at = datetime(2024, 3, 1)
+    df = spark.createDataFrame([(1, None, "a"), (2, None, "a"), (3, at, "a"), (4, None, "b"), (5, at, ""), (6, at, "")],
+                               "id long, ts timestamp, body string")
+    assert {r.id for r in retried_ids(df, "id", "ts", "body", 1_000_000).collect()} == {2, 6}
+
+
 def test_relay_gives_each_record_one_message(spark, mid_dir):
     relayed = order_reports.order_event_relay(spark, mid_dir)
     members = F.from_json("body", "provinceCode int, cityCode int, userId string, money double, cityName string")

orders_without_retries: leave out records without a close copy first

Symptom: Finding repeated orders shuffled about nine times the table's size, although few records are ever sent again.
Evidence: Every record was turned into three rows before the exchange by content and time; 6.5 million rows and 258 MB were written for 2.2 million records, 47 MB more to bring each record's two answers together.
Fix: Each record is first compared with the nearest ones of the same content in time. Only those with one within the retry time get the three rows; on this table that is 1 in 95. Contents are compared by the 16 bytes of their MD5 sum, not by its 32 characters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 840 -> 693 s, shuffle 4.80 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 3734 -> 2782 s, shuffle 29.48 -> 14.94 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.69 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 808 -> 598 s, shuffle 4.80 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -1,10 +1,13 @@
 """Find records that a producer sent again under a new id.
 
 A record is a retry if a record with the same content and a smaller id lies
-within ``within_us`` of it, earlier or later. Time is cut into blocks of twice
-that length. Then the span around a record reaches from somewhere in one block
-to somewhere in the next, so the smallest id in it is the lesser of two running
-minima: one from the end of the first block, one from the start of the second.
+within ``within_us`` of it, earlier or later. Most records have no copy that
+close and are left out first, by the time to the nearest one.
+
+For the others, time is cut into blocks of twice that length. Then the span
+around a record reaches from somewhere in one block to somewhere in the next,
+so the smallest id in it is the lesser of two running minima: one from the end
+of the first block, one from the start of the second.
 Each block of a content is a group of its own. The work grows with the rows,
 however many copies lie close together, and a content that holds a large share
 of all records is spread over time.
@@ -17,17 +20,37 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import floor_div
 
+# ``close_copies`` compares times within periods of so many times ``within_us``.
+# About an eighth of the records reach into two periods and are exchanged twice.
+PERIOD = 16
+
+
+def close_copies(rows: DataFrame, within_us: int) -> DataFrame:
+    """The rows with another row of the same ``_content`` at most ``within_us`` from their ``_at``.
+
+    A row counts in every period that the span around it reaches into, so all
+    its neighbours are in its own period. Rows without a time are all kept.
+    """
+    at = F.col("_at")
+    period = lambda time: floor_div(time, PERIOD * within_us)
+    in_time = Window.partitionBy("_content", "_period").orderBy("_at")
+    close = (at - F.lag("_at").over(in_time) <= within_us) | (F.lead("_at").over(in_time) - at <= within_us)
+    return (rows.withColumn("_period", F.explode(F.array_distinct(F.array(period(at - within_us), period(at + within_us)))))
+            .withColumn("_close", at.isNull() | close)
+            .where(F.col("_close") & F.col("_period").eqNullSafe(period(at))).select(*rows.columns))
+
 
 def retried_ids(records: DataFrame, id_col: str, ts_col: str, content_col: str, within_us: int) -> DataFrame:
     """``id_col`` of every retry. Rows without content are none; ids must be unique."""
-    at = F.unix_micros(ts_col)
+    sent = (records.where(F.col(content_col).isNotNull())
+            .select(F.col(id_col).cast("long").alias(id_col), F.unix_micros(ts_col).alias("_at"),
+                    F.unhex(F.md5(content_col)).alias("_content")))
+    at = F.col("_at")
     entry = lambda when, kind, value: F.struct(when.alias("_at"), F.lit(kind).alias("_kind"), value.alias("_value"))
     entries = F.explode(F.array(
         entry(at, 0, F.col(id_col)), entry(at - within_us, 1, F.lit(None).cast("long")),
         entry(at + within_us, 2, F.lit(None).cast("long"))))
-    rows = (records.where(F.col(content_col).isNotNull())
-            .select(F.col(id_col).cast("long").alias(id_col), F.col(ts_col), F.md5(content_col).alias("_content"))
-            .select(id_col, "_content", entries.alias("_e")).select(id_col, "_content", "_e.*")
+    rows = (close_copies(sent, within_us).select(id_col, "_content", entries.alias("_e")).select(id_col, "_content", "_e.*")
             .withColumn("_block", floor_div(F.col("_at"), 2 * within_us)))
     block = Window.partitionBy("_content", "_block")
     up_to, from_on = (block.orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
