@@ -76,6 +76,7 @@ def test_totals_and_cells_are_grouped_once(spark, tmp_path):
     found = order_reports.sink_round_trip(spark, table)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [") == 1                    # the latest write of each stored value
+    assert "kafka_ts" not in plan                            # only what a store is given is kept
     rows = found.collect()
     assert all(r.matched for r in rows)
     assert {(r.row_key, r.field, r.stored) for r in rows if r.store != "index"} == {

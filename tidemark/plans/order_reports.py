@@ -13,8 +13,8 @@ from tidemark.operators.ranking import ranked
 from tidemark.operators.retries import retried_ids
 from tidemark.operators.running import Running
 from tidemark.plans import lookups
-from tidemark.plans.orders import (index_document_columns, order_json, order_quarantine, orders, parse_orders,
-                                   province_totals, wide_column_cells)
+from tidemark.plans.orders import (ORDER_COLUMNS, index_document_columns, order_json, order_quarantine, orders,
+                                   parse_orders, province_totals, wide_column_cells)
 from tidemark.session import scratch_dir
 from tidemark.sinks.folder_store import FolderStore, compared, document_value, read_store, text_value
 from tidemark.sinks.keyvalue import upsert_hash
@@ -125,7 +125,7 @@ def sink_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     for the writers and for the comparison.
     """
     folder = scratch_dir(spark, "stores")
-    contents = sink_contents(orders(spark, base_dir).checkpoint())
+    contents = sink_contents(orders(spark, base_dir).select(*ORDER_COLUMNS).checkpoint())
     contents |= {store: contents[store].checkpoint() for store in ("hash", "wide_column")}
     write_to_stores(contents, lambda: FolderStore(folder))
     return compared(read_store(spark, folder), given_values(contents))
