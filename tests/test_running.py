@@ -84,6 +84,8 @@ def test_small_keys_need_one_scan_and_no_totals(spark, small_dir):
     plan = counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert plan.count("Scan parquet") == 1
     assert "Join" not in plan
+    dealt = next(line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line)
+    assert "city_code" in dealt                              # by the columns themselves, not by copies of them
 
 
 def test_exclusive_running_max_is_strictly_earlier(spark):

map_state_count: exchange user and city once per row

Symptom: The exchange of the orders by user and city carried both columns twice.
Evidence: running() copied its key columns under names of its own, and both the copies and the originals were written: 66 MB for 2.15 million orders.
Fix: In the mode for keys with very many values, keys given by name are used as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 516 s, shuffle 2.17 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 4221 -> 2214 s, shuffle 13.40 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 2.15 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 738 -> 407 MB; with hot keys, at 1 GB of input CPU 907 -> 555 s, shuffle 2.17 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -130,7 +130,8 @@ def running_passes(df: DataFrame, key: Sequence[str | Column], order: Sequence[s
     passes (k is at most 3 here): CPU traded for row shuffles.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in key] or [F.lit(0)]
-    knames = [f"_rk{i}" for i in range(len(key_cols))]
+    # With many keys the rows are most of what is exchanged, so keys given by name are not copied.
+    knames = [k if many_keys and isinstance(k, str) else f"_rk{i}" for i, k in enumerate(key or [None])]
     # No explicit exchange: the per-chunk aggregate shuffles only its partial
     # results, the small prefix table is joined (broadcast once measured), and
     # the in-chunk window exchanges the rows by (key, chunk). Later passes keep
@@ -162,8 +163,8 @@ def running_passes(df: DataFrame, key: Sequence[str | Column], order: Sequence[s
             a.name: _finish(a.kind, F.col(vnames[a.name]), F.col(f"_rp_{a.name}"), wr) for a in aggs})
         d = d.drop(*vnames.values(), *[f"_rp_{a.name}" for a in aggs])
     if many_keys:                        # a row without a place in the order counts for the others only
-        d = d.where(chunk.isNotNull())
-    return d.drop(*knames, "_rc", "_ro", "_rb")
+        return d.where(chunk.isNotNull()).select(*dict.fromkeys([*df.columns, *(a.name for aggs, _ in passes for a in aggs)]))
+    return d.drop(*knames, "_rc", "_ro")
 
 
 def id_chunk(col: str, ids_per_chunk: int = 1 << 20) -> Column:
